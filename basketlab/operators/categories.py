@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketlab.functions.labels import bucket_flags, category_label
+from basketlab.operators.keys import assign_keys
 from basketlab.rules import DEFAULT_BUCKETS, BucketRules
 
 QTY = "add_to_cart_order"
@@ -86,3 +87,20 @@ def user_category_changes(stored: DataFrame, labels: DataFrame) -> DataFrame:
     return old.join(new, "user_id", "full_outer").select(
         "user_id", "old_category", "new_category",
         (~F.col("old_category").eqNullSafe(F.col("new_category"))).alias("changed"))
+
+
+def category_upsert(stored: DataFrame, updates: DataFrame, key_start_after: int) -> DataFrame:
+    """Insert new customers and relabel known ones, keeping their keys.
+
+    Matching is plain equality on user_id, so NULL users never match: stored
+    NULL-user rows stay as they are and a NULL-user update is inserted.
+    """
+    upd = updates.select(F.col("user_id").alias("u_user"), F.col("user_category").alias("u_label"))
+    joined = stored.join(upd, stored["user_id"] == upd["u_user"], "full_outer")
+    known = (joined.filter(F.col("user_category_key").isNotNull())
+             .select("user_category_key", "user_id",
+                     F.coalesce(F.col("u_label"), F.col("user_category")).alias("user_category")))
+    fresh = (joined.filter(F.col("user_category_key").isNull())
+             .select(F.col("u_user").alias("user_id"), F.col("u_label").alias("user_category")))
+    added = assign_keys(fresh, "user_category_key", key_start_after)
+    return known.unionByName(added.select("user_category_key", "user_id", "user_category"))
