@@ -5,10 +5,13 @@ matching blocks found by repeatedly taking the longest common block (ties to
 the earliest in c, then in n) and recursing left and right of it. This is
 ``difflib.SequenceMatcher(None, c, n, autojunk=False).ratio()``.
 
-Two upper bounds never cut a true match: the length bound
-2 * min(len) / (len sum), and the character-count bound
-2 * sum(min(counts)) / (len sum). A ``CandidateIndex`` applies both with numpy
-over all candidate names at once and scores only the survivors exactly.
+Three upper bounds never cut a true match: the length bound
+2 * min(len) / (len sum), the character-count bound
+2 * sum(min(counts)) / (len sum), and the longest-common-subsequence bound
+2 * LCS / (len sum), since the matching blocks form a common subsequence.
+A ``CandidateIndex`` applies them with numpy over all candidate names at once
+(the LCS with the bit-parallel recurrence of Allison and Dix / Hyyro, one
+64-bit word per candidate) and scores only the survivors exactly.
 """
 
 from __future__ import annotations
@@ -41,6 +44,14 @@ class CandidateIndex:
             for ch in n:
                 counts[row, self.code[ch]] += 1
         self.counts = counts
+        # Bit masks of each character's positions, for candidates of up to 64 characters.
+        masks = np.zeros((len(names), max(1, len(alphabet))), dtype=np.uint64)
+        for row, n in enumerate(names):
+            if len(n) <= 64:
+                for pos, ch in enumerate(n):
+                    masks[row, self.code[ch]] |= np.uint64(1) << np.uint64(pos)
+        self.masks = masks
+        self.short = self.lengths <= 64
 
     def __len__(self) -> int:
         return len(self.names)
@@ -73,6 +84,9 @@ class CandidateIndex:
         shared = np.minimum(self.counts[start:stop], self._profile(name)).sum(axis=1)
         keep = 2.0 * np.minimum(shared, np.minimum(lengths, ln)) >= (cutoff - _SLACK) * total
         idx = np.nonzero(keep)[0]
+        if idx.size == 0:
+            return
+        idx = self._lcs_filter(name, start, idx, total, cutoff)
         if idx.size == 0:
             return
         sm = SequenceMatcher(None, "", name, autojunk=False)
@@ -83,6 +97,31 @@ class CandidateIndex:
             if score >= cutoff:
                 yield cand, score
 
+    def _lcs_filter(self, name: str, start: int, idx: np.ndarray, total: np.ndarray,
+                    cutoff: float) -> np.ndarray:
+        """Drop survivors whose LCS bound is below the cutoff (short candidates only)."""
+        rows = start + idx
+        short = self.short[rows]
+        if not short.any():
+            return idx
+        srows = rows[short]
+        m = self.lengths[srows].astype(np.uint64)
+        full = np.where(m == 64, np.uint64(0xFFFFFFFFFFFFFFFF),
+                        (np.uint64(1) << (m % np.uint64(64))) - np.uint64(1))
+        v = full.copy()
+        with np.errstate(over="ignore"):
+            for ch in name:
+                col = self.code.get(ch)
+                if col is None:
+                    continue
+                u = v & self.masks[srows, col]
+                v = ((v + u) | (v - u)) & full
+        lcs = self.lengths[srows] - np.bitwise_count(v).astype(np.int32)
+        ok = 2.0 * lcs >= (cutoff - _SLACK) * total[idx[short]]
+        keep = np.ones(idx.size, dtype=bool)
+        keep[np.nonzero(short)[0]] = ok
+        return idx[keep]
+
     def best(self, name: str, cutoff: float):
         """The (candidate, score) of highest score, ties to the greatest candidate."""
         best = None

@@ -16,6 +16,7 @@ from basketlab.functions.text import char_len, strip_ws
 from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY
 from basketlab.sources.exports import EXPORT_FIELDS, export_records
 from basketlab.sources.store import store_orders_scan
+from basketlab.sources.tables import spread
 
 ITEM_SEP = "~"
 FIELD_SEP = "|"
@@ -43,7 +44,7 @@ def raw_orders(store: DataFrame | None, exports: DataFrame | None) -> DataFrame:
     """
     parts = []
     if store is not None:
-        s = store_orders_scan(store)
+        s = store_orders_scan(spread(store))
         parts.append(s.select(
             "source", "order_id", "user_id", "order_number", "order_dow",
             F.col("order_hour_of_day").cast("string").alias("hour"),
@@ -51,7 +52,7 @@ def raw_orders(store: DataFrame | None, exports: DataFrame | None) -> DataFrame:
             "order_detail", F.lit(False).alias("malformed"),
             F.lit(None).cast("string").alias("line_text")))
     if exports is not None:
-        e = export_records(exports)
+        e = export_records(spread(exports))
         parts.append(e.select(
             "source", *EXPORT_FIELDS[:4],
             F.col("order_hour_of_day").alias("hour"),

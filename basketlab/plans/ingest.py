@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators import baskets, catalog as cat, fuzzy
+from basketlab.operators import baskets, catalog as cat, fuzzy, similarity_join
 from basketlab.operators.ingest import ingest
 from basketlab.sources import exports as ex, feed as fd, store as st
 from basketlab.sources.tables import (CATALOG_FEED, ORDER_EXPORTS, PRODUCT_CATALOG, STORE_ORDERS,
@@ -194,3 +194,16 @@ def discover_products(spark: SparkSession, base: str) -> DataFrame:
     staged = cat.dedupe_feed(fd.catalog_feed_scan(cat.latest_document(feed)))
     pairs = _lines(spark, base).select("product", "aisle").distinct()
     return cat.discover_products(pairs, staged)
+
+
+def approx_fuzzy_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Fuzzy candidates of unmatched names found through a trigram index."""
+    catalog = _catalog(spark, base)
+    unmatched = cat.lines_not_in_catalog(_lines(spark, base), catalog)
+    return similarity_join.approx_fuzzy_candidates(fuzzy.unmatched_names(unmatched),
+                                                   fuzzy.candidate_names(catalog))
+
+
+def product_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Families of near-identical catalog product names."""
+    return similarity_join.product_name_variants(_catalog(spark, base))

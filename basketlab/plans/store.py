@@ -72,10 +72,10 @@ SELECT {_STORE_COLS}, max(modified_at) OVER () AS new_watermark FROM (
 ORDER_VERSION_CONFLICTS_SQL = f"""
 SELECT order_id, count(*) AS versions, min(modified_at) AS first_modified,
        max(modified_at) AS last_modified,
-       arg_min(order_detail, modified_at) IS DISTINCT FROM arg_max(order_detail, modified_at)
-         AS basket_changed,
-       arg_min(user_id, modified_at) IS DISTINCT FROM arg_max(user_id, modified_at)
-         AS user_changed
+       first(order_detail ORDER BY modified_at) IS DISTINCT FROM
+         last(order_detail ORDER BY modified_at) AS basket_changed,
+       first(user_id ORDER BY modified_at) IS DISTINCT FROM
+         last(user_id ORDER BY modified_at) AS user_changed
 FROM (SELECT DISTINCT {_STORE_COLS} FROM store_orders)
 GROUP BY order_id HAVING count(*) >= 2
 """

@@ -20,3 +20,17 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it arrives in too few partitions.
+
+    A file with one Parquet row group is read by one task, and the CPU-heavy
+    parsing that follows would run in that task alone. When the scan has fewer
+    partitions than the cluster has cores, a round-robin repartition spreads
+    it; large inputs already have many splits and are left as they are.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

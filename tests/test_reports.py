@@ -42,3 +42,35 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[:3], ids=[q.__name__ for q, _ in CASES[:3]])
 def test_matches_sql_on_small_tables(spark, small_dir, query, sql):
     assert_same(query(spark, small_dir), small_dir, sql)
+
+
+
+from basketlab.plans import catalog as catalog_plans, ingest as ingest_plans, store
+
+STATE_CASES = [
+    (ingest_plans.catalog_name_collisions, catalog_plans.CATALOG_NAME_COLLISIONS_SQL),
+    (catalog_plans.check_constraints, catalog_plans.CHECK_CONSTRAINTS_SQL),
+    (store.latest_store_orders, store.LATEST_STORE_ORDERS_SQL),
+    (store.store_orders_changed_since, store.STORE_ORDERS_CHANGED_SINCE_SQL),
+    (store.order_version_conflicts, store.ORDER_VERSION_CONFLICTS_SQL),
+    (store.late_export_files, store.LATE_EXPORT_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STATE_CASES, ids=[q.__name__ for q, _ in STATE_CASES])
+def test_store_and_catalog_match_sql(spark, odd_dir, query, sql):
+    assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+from basketlab.plans import mining
+
+MINING_CASES = [
+    (mining.product_pair_cooccurrence, mining.PRODUCT_PAIR_COOCCURRENCE_SQL),
+    (mining.association_rules, mining.ASSOCIATION_RULES_SQL),
+    (mining.reorder_rate_by_product, mining.REORDER_RATE_BY_PRODUCT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MINING_CASES, ids=[q.__name__ for q, _ in MINING_CASES])
+def test_mining_matches_sql(spark, odd_dir, query, sql):
+    assert_same(query(spark, odd_dir), odd_dir, sql)
