@@ -293,3 +293,15 @@ def replay_safe_load(spark: SparkSession, base: str) -> DataFrame:
     for _ in range(2):
         replay_safe_run(spark, wh, state.facts, store, exports, state.catalog)
     return loaded_batches(wh)
+
+
+def state_after(wh: Warehouse, before: State) -> State:
+    """The state a next run starts from: committed snapshots over the initial tables."""
+    catalog = wh.snapshot(CATALOG_TABLE)
+    labels = wh.snapshot(LABELS)
+    facts = wh.facts()
+    all_facts = before.facts.select(*FACT_COLUMNS)
+    if facts is not None:
+        all_facts = all_facts.unionByName(facts.select(*FACT_COLUMNS))
+    return State(catalog if catalog is not None else before.catalog, all_facts,
+                 labels if labels is not None else before.labels)
