@@ -50,14 +50,15 @@ def raw_orders(store: DataFrame | None, exports: DataFrame | None) -> DataFrame:
             F.col("order_hour_of_day").cast("string").alias("hour"),
             F.col("days_since_prior_order").cast("string").alias("gap"),
             "order_detail", F.lit(False).alias("malformed"),
-            F.lit(None).cast("string").alias("line_text")))
+            F.lit(None).cast("string").alias("line_text"),
+            F.lit(None).cast("timestamp_ntz").alias("landed_at")))
     if exports is not None:
         e = export_records(spread(exports))
         parts.append(e.select(
             "source", *EXPORT_FIELDS[:4],
             F.col("order_hour_of_day").alias("hour"),
             F.col("days_since_prior_order").alias("gap"),
-            "order_detail", "malformed", F.col("text").alias("line_text")))
+            "order_detail", "malformed", F.col("text").alias("line_text"), "landed_at"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -105,7 +106,7 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
         F.when(F.col("unit_reason").isNull(), F.col("item_pos").cast("int")).alias("item_pos"),
         product.alias("product"), aisle.alias("aisle"),
         qty.try_cast("decimal(6,2)").alias("add_to_cart_order"),
-        reason.alias("reason"), raw_text.alias("raw"))
+        reason.alias("reason"), raw_text.alias("raw"), "landed_at")
 
 
 def _regex_quote(sep: str) -> str:

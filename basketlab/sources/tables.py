@@ -34,3 +34,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def table_glob(base: str, name: str) -> str:
+    """A glob naming exactly one table, usable as a streaming file source path."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"

@@ -66,14 +66,34 @@ class Warehouse:
         """Write a complete new version of a table (truncate-and-load semantics)."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
 
-    def snapshot(self, table: str) -> DataFrame | None:
-        """The table as of the last committed run that wrote it, or None."""
-        last = (self.log().filter(F.col("table") == table)
-                .agg(F.max(F.struct("committed_at", "run_id")).alias("m")).first()["m"])
+    def snapshot(self, table: str, before: str | None = None) -> DataFrame | None:
+        """The table as of the last committed run that wrote it, or None.
+
+        With ``before``, only runs whose id sorts below it count, so a replayed
+        run reads the state its first attempt started from.
+        """
+        log = self.log().filter(F.col("table") == table)
+        if before is not None:
+            log = log.filter(F.col("run_id") < before)
+        last = log.agg(F.max(F.struct("run_id", "committed_at")).alias("m")).first()["m"]
         if last is None:
             return None
         return self.spark.read.parquet(f"{self.path(table)}/run_id={last['run_id']}")
 
+    def append(self, df: DataFrame, table: str, run_id: str) -> None:
+        """Write one run's slice of an append-only table."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
+
+    def appended(self, table: str, before: str | None = None) -> DataFrame | None:
+        """Every committed slice of an append-only table, optionally before a run."""
+        runs = self.log().filter(F.col("table") == table).select("run_id").distinct()
+        if before is not None:
+            runs = runs.filter(F.col("run_id") < before)
+        if runs.limit(1).count() == 0:
+            return None
+        rows = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        return rows.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
+
     # -- the fact table -------------------------------------------------------
     def append_facts(self, df: DataFrame, run_id: str) -> None:
         """Write a run's fact lines under its run, partitioned by ``batch_id``."""
@@ -82,7 +102,7 @@ class Warehouse:
 
     def committed_batches(self) -> DataFrame:
         return (self.log().filter((F.col("table") == FACTS) & F.col("batch_id").isNotNull())
-                .select("run_id", "batch_id"))
+                .select("run_id", "batch_id").distinct())
 
     def facts(self) -> DataFrame | None:
         """Every committed fact line, with its run_id and batch_id."""
