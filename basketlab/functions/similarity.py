@@ -30,6 +30,12 @@ def ratio(candidate: str, name: str) -> float:
     return SequenceMatcher(None, candidate, name, autojunk=False).ratio()
 
 
+def trigrams(text: str) -> list[str]:
+    """Character trigrams of the text padded with start and end marks."""
+    padded = "\x02" + text + "\x03"
+    return [padded[i:i + 3] for i in range(max(1, len(padded) - 2))]
+
+
 class CandidateIndex:
     """Candidate names sorted by length, with per-name character counts."""
 
@@ -64,8 +70,36 @@ class CandidateIndex:
                 h[i] += 1
         return h
 
-    def matches(self, name: str, cutoff: float):
-        """Yield (candidate, score) for every candidate scoring at least ``cutoff``."""
+    def _build_postings(self) -> None:
+        postings: dict[str, list[int]] = {}
+        for row, n in enumerate(self.names):
+            for g in set(trigrams(n)):
+                postings.setdefault(g, []).append(row)
+        self.postings = {g: np.array(r, dtype=np.int64) for g, r in postings.items()}
+
+    def shortlist(self, name: str, share: float, min_shared: int = 1) -> np.ndarray:
+        """Rows sharing at least ``min_shared`` of the name's rarest trigrams.
+
+        The rarest ``share`` of the name's trigrams (by how many candidates
+        hold them) are looked up in the trigram postings; a close candidate
+        shares most trigrams, so it is very likely among the rows returned.
+        """
+        if not hasattr(self, "postings"):
+            self._build_postings()
+        grams = sorted(set(trigrams(name)),
+                       key=lambda g: (len(self.postings.get(g, ())), g))
+        keep = grams[:max(1, int(np.ceil(len(grams) * share)))]
+        lists = [self.postings[g] for g in keep if g in self.postings]
+        if not lists:
+            return np.zeros(0, dtype=np.int64)
+        counts = np.bincount(np.concatenate(lists), minlength=len(self.names))
+        return np.nonzero(counts >= min_shared)[0]
+
+    def matches(self, name: str, cutoff: float, rows: np.ndarray | None = None):
+        """Yield (candidate, score) for every candidate scoring at least ``cutoff``.
+
+        With ``rows``, only those candidate rows are considered.
+        """
         if not self.names:
             return
         ln = len(name)
@@ -77,30 +111,33 @@ class CandidateIndex:
             lo, hi = 0, 1 << 30
         start = int(np.searchsorted(self.lengths, lo, side="left"))
         stop = int(np.searchsorted(self.lengths, hi, side="right"))
-        if start >= stop:
+        window = np.arange(start, stop)
+        if rows is not None:
+            window = window[np.isin(window, rows, assume_unique=True)]
+        if window.size == 0:
             return
-        lengths = self.lengths[start:stop]
+        lengths = self.lengths[window]
         total = lengths + ln
-        shared = np.minimum(self.counts[start:stop], self._profile(name)).sum(axis=1)
+        shared = np.minimum(self.counts[window], self._profile(name)).sum(axis=1)
         keep = 2.0 * np.minimum(shared, np.minimum(lengths, ln)) >= (cutoff - _SLACK) * total
         idx = np.nonzero(keep)[0]
         if idx.size == 0:
             return
-        idx = self._lcs_filter(name, start, idx, total, cutoff)
+        idx = self._lcs_filter(name, window, idx, total, cutoff)
         if idx.size == 0:
             return
         sm = SequenceMatcher(None, "", name, autojunk=False)
         for i in idx:
-            cand = self.names[start + i]
+            cand = self.names[window[i]]
             sm.set_seq1(cand)
             score = sm.ratio()
             if score >= cutoff:
                 yield cand, score
 
-    def _lcs_filter(self, name: str, start: int, idx: np.ndarray, total: np.ndarray,
+    def _lcs_filter(self, name: str, window: np.ndarray, idx: np.ndarray, total: np.ndarray,
                     cutoff: float) -> np.ndarray:
         """Drop survivors whose LCS bound is below the cutoff (short candidates only)."""
-        rows = start + idx
+        rows = window[idx]
         short = self.short[rows]
         if not short.any():
             return idx

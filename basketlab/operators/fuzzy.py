@@ -50,12 +50,14 @@ GRID_CANDIDATES_PER_SHARD = 50_000
 _INDEX_CACHE: dict[str, CandidateIndex] = {}
 
 
-def _score_frame(names: pd.Series, index: CandidateIndex, cutoff: float) -> pd.DataFrame:
+def _score_frame(names: pd.Series, index: CandidateIndex, cutoff: float,
+                 shortlist: tuple[float, int] | None = None) -> pd.DataFrame:
     out_n, out_c, out_s = [], [], []
     for name in names:
         if name is None:
             continue
-        for cand, score in index.matches(name, cutoff):
+        rows = index.shortlist(name, *shortlist) if shortlist else None
+        for cand, score in index.matches(name, cutoff, rows):
             out_n.append(name)
             out_c.append(cand)
             out_s.append(score)
@@ -76,21 +78,26 @@ def candidate_names(catalog: DataFrame) -> DataFrame:
 
 def fuzzy_candidates(names: DataFrame, candidates: DataFrame, cutoff: float = FUZZY_CUTOFF,
                      broadcast_max_names: int = INDEX_BROADCAST_MAX_NAMES,
-                     broadcast_max_chars: int = INDEX_BROADCAST_MAX_CHARS) -> DataFrame:
+                     broadcast_max_chars: int = INDEX_BROADCAST_MAX_CHARS,
+                     shortlist: tuple[float, int] | None = None) -> DataFrame:
     """Every (name, candidate, score) with score >= cutoff.
 
     ``names`` has a ``name`` column (distinct), ``candidates`` a ``candidate``
     column (distinct). The plan is picked from the measured candidate size.
+    With ``shortlist=(share, min_shared)`` each name only considers
+    candidates sharing its rarest trigrams: faster, and it may miss a few
+    distant pairs, but every pair it reports carries its exact score.
     """
     stats = candidates.agg(F.count(F.lit(1)).alias("n"),
                            F.coalesce(F.sum(F.char_length("candidate")), F.lit(0)).alias("chars")
                            ).first()
     if stats["n"] <= broadcast_max_names and stats["chars"] <= broadcast_max_chars:
-        return _broadcast_index_plan(names, candidates, cutoff)
-    return _grid_plan(names, candidates, cutoff, stats["n"])
+        return _broadcast_index_plan(names, candidates, cutoff, shortlist)
+    return _grid_plan(names, candidates, cutoff, stats["n"], shortlist)
 
 
-def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, cutoff: float) -> DataFrame:
+def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
+                          shortlist: tuple[float, int] | None) -> DataFrame:
     sc = names.sparkSession.sparkContext
     # Size-checked above: at most the broadcast limits of distinct names.
     values = [r[0] for r in candidates.toLocalIterator()]
@@ -103,14 +110,14 @@ def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, cutoff: float
             _INDEX_CACHE.clear()
             index = _INDEX_CACHE[bid] = CandidateIndex(shared.value)
         for batch in batches:
-            yield _score_frame(batch["name"], index, cutoff)
+            yield _score_frame(batch["name"], index, cutoff, shortlist)
 
     spread = names.select("name").repartition(_parallelism(names), "name")
     return spread.mapInPandas(score, CANDIDATE_SCHEMA)
 
 
 def _grid_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
-               n_candidates: int) -> DataFrame:
+               n_candidates: int, shortlist: tuple[float, int] | None) -> DataFrame:
     n_names = names.count()
     buckets = max(1, math.ceil(n_names / GRID_NAMES_PER_BUCKET))
     shards = max(1, math.ceil(n_candidates / GRID_CANDIDATES_PER_SHARD))
@@ -126,7 +133,7 @@ def _grid_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
             return pd.DataFrame({"name": [], "candidate": [], "score": []}).astype(
                 {"name": object, "candidate": object, "score": "float64"})
         index = CandidateIndex(right_pdf["candidate"].tolist())
-        return _score_frame(left_pdf["name"], index, cutoff)
+        return _score_frame(left_pdf["name"], index, cutoff, shortlist)
 
     return (left.groupBy("bucket", "shard")
             .cogroup(right.groupBy("bucket", "shard"))

@@ -1,68 +1,32 @@
 """Index-based similarity joins: an approximate candidate join and name families.
 
-The approximate join is a prefix-filtered q-gram join: every name keeps only
-its rarest character trigrams (by frequency among the catalog names), the
-names and catalog names meet on shared prefix trigrams with an ordinary equi
-join, and each distinct meeting pair is then scored exactly. Pairs it reports
-always carry their true score; pairs it misses are those sharing none of
-their rarest trigrams, which a close pair almost never does.
+The approximate join is a prefix-filtered trigram search: every name keeps
+only its rarest character trigrams (by how many catalog names hold them),
+looks them up in the index's trigram postings, and scores exactly only the
+candidates found there. Pairs it reports always carry their true score; pairs
+it misses share none of the name's rarest trigrams, which a close pair almost
+never does.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from basketlab.functions import similarity
 from basketlab.functions.text import strip_ws
 from basketlab.operators.fuzzy import fuzzy_candidates
 from basketlab.session import materialize
 
-cloudpickle.register_pickle_by_value(similarity)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-GRAM = 3
-
-
-def _grams(col: str) -> F.Column:
-    """Distinct character trigrams of a padded string (short strings give one gram)."""
-    padded = F.concat(F.lit("\u0002"), F.col(col), F.lit("\u0003"))
-    n = F.greatest(F.length(padded) - GRAM + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n),
-                                        lambda i: F.substring(padded, i, GRAM)))
-
-
-@F.pandas_udf(DoubleType())
-def exact_score(candidate: pd.Series, name: pd.Series) -> pd.Series:
-    """Exact Ratcliff/Obershelp score of each (candidate, name) pair, in Arrow batches."""
-    return pd.Series([similarity.ratio(c, n) for c, n in zip(candidate, name)], dtype="float64")
-
 
 def approx_fuzzy_candidates(names: DataFrame, candidates: DataFrame, cutoff: float = 0.6,
-                            prefix_share: float = 0.4) -> DataFrame:
-    """(name, candidate, score) pairs found through shared rare trigrams, scored exactly."""
-    cg = candidates.select("candidate", F.explode(_grams("candidate")).alias("gram"))
-    freq = cg.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+                            prefix_share: float = 0.4, min_shared: int = 1) -> DataFrame:
+    """(name, candidate, score) pairs found through shared rare trigrams, scored exactly.
 
-    def prefix(df: DataFrame, col: str) -> DataFrame:
-        g = df.select(col, F.explode(_grams(col)).alias("gram")).join(freq, "gram", "left")
-        ranked = (g.groupBy(col)
-                  .agg(F.array_sort(F.collect_list(
-                      F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram"))).alias("gs")))
-        keep = F.greatest(F.lit(1), F.ceil(F.size("gs") * F.lit(prefix_share)).cast("int"))
-        return ranked.select(col, F.explode(F.slice("gs", 1, keep)).alias("g")).select(
-            col, F.col("g.gram").alias("gram"))
-
-    pairs = (prefix(names, "name").join(prefix(candidates, "candidate"), "gram")
-             .select("name", "candidate").distinct())
-    pairs = materialize(pairs)
-    scored = pairs.withColumn("score", exact_score("candidate", "name"))
-    return scored.filter(F.col("score") >= cutoff)
+    Runs the fuzzy join's plan with a trigram shortlist: each name looks up
+    its rarest ``prefix_share`` of trigrams in the index's postings and only
+    candidates sharing ``min_shared`` of them are bounded and scored.
+    """
+    return fuzzy_candidates(names, candidates, cutoff, shortlist=(prefix_share, min_shared))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:

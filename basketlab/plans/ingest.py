@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, catalog as cat, fuzzy, similarity_join
-from basketlab.operators.ingest import ingest
+from basketlab.plans.jobs import ingest_step
+from basketlab.session import materialize, scratch_path
 from basketlab.sources import exports as ex, feed as fd, store as st
 from basketlab.sources.tables import (CATALOG_FEED, ORDER_EXPORTS, PRODUCT_CATALOG, STORE_ORDERS,
                                       read_table)
+from basketlab.sources.warehouse import Warehouse
 
 
 def _sources(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +77,8 @@ def enrich_exact(spark: SparkSession, base: str) -> DataFrame:
 
 def _fuzzy_parts(spark: SparkSession, base: str):
     catalog = _catalog(spark, base)
-    unmatched = cat.lines_not_in_catalog(_lines(spark, base), catalog)
+    # The unmatched lines feed both the fuzzy join and the join back to it.
+    unmatched = materialize(cat.lines_not_in_catalog(_lines(spark, base), catalog))
     candidates = fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
                                         fuzzy.candidate_names(catalog))
     return catalog, unmatched, candidates
@@ -98,10 +101,17 @@ def enrich_repaired(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Staged lines: exact matches plus repaired lines, from both sources."""
-    classified = _classified(spark, base)
-    return ingest(baskets.order_lines(classified), baskets.order_line_rejects(classified),
-                  _catalog(spark, base)).staged
+    """Staged lines: exact matches plus repaired lines, from both sources.
+
+    Runs the ingestion step of the batch job: the staged lines and the rejects
+    are written as this batch's tables, and the staged lines are returned.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "ingest"))
+    run_id = wh.new_run_id()
+    store, exports = _sources(spark, base)
+    staged, _ = ingest_step(wh, run_id, store, exports, _catalog(spark, base))
+    wh.commit(run_id, [("staging_order_details", None), ("order_rejects", None)])
+    return staged
 
 
 def fuzzy_repair_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +142,7 @@ def unmatched_product_report(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_coverage_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Per source kind: items matched exactly, repaired, unmatched or rejected."""
-    classified = _classified(spark, base)
+    classified = materialize(_classified(spark, base))
     catalog = _catalog(spark, base)
     lines = baskets.order_lines(classified)
     keys = cat.catalog_keys(catalog).withColumn("hit", F.lit(True))

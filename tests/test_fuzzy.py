@@ -72,3 +72,24 @@ def test_plan_candidates_match_difflib_on_small_tables(spark, small_dir):
     cands = [r.candidate for r in fuzzy.candidate_names(catalog).collect()]
     want = sorted((nm, cd, s) for nm in names for cd, s in brute(nm, cands, 0.6))
     assert sorted(tuple(r) for r in candidates.collect()) == want
+
+
+def test_shortlist_never_invents_pairs(spark, small_dir):
+    from basketlab.plans import ingest
+
+    catalog, unmatched, candidates = ingest._fuzzy_parts(spark, small_dir)
+    exact = {(r.name, r.candidate): r.score for r in candidates.collect()}
+    approx = ingest.approx_fuzzy_candidates(spark, small_dir).collect()
+    assert all(exact.get((r.name, r.candidate)) == r.score for r in approx)
+    close = {k for k, s in exact.items() if s >= 0.8}
+    found = {(r.name, r.candidate) for r in approx}
+    assert len(close & found) >= 0.95 * len(close)
+
+
+@settings(max_examples=100, deadline=None)
+@given(name=words, candidates=st.lists(words, min_size=0, max_size=30))
+def test_shortlisted_matches_are_exact(name, candidates):
+    idx = CandidateIndex(candidates)
+    full = dict(idx.matches(name, 0.6))
+    short = dict(idx.matches(name, 0.6, idx.shortlist(name, 0.4, 1)))
+    assert all(full[c] == s for c, s in short.items())
