@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, catalog as cat, fuzzy
 from basketlab.rules import FUZZY_CUTOFF
+from basketlab.session import materialize
 
 LINE_COLUMNS = baskets.LINE_COLUMNS
 
@@ -38,8 +39,9 @@ def ingest(lines: DataFrame, item_rejects: DataFrame, catalog: DataFrame,
     matched = cat.match_lines(lines, catalog)
     exact = matched.filter(F.col("matched")).select(*cat.ENRICHED_COLUMNS)
     unmatched = matched.filter(~F.col("matched")).select(*LINE_COLUMNS)
-    candidates = fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
-                                        fuzzy.candidate_names(catalog), cutoff)
+    # Scored once: the staged lines and the rejects both depend on the matches.
+    candidates = materialize(fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
+                                                    fuzzy.candidate_names(catalog), cutoff))
     best = fuzzy.fuzzy_best_match(candidates)
     repaired = cat.enrich_repaired(unmatched, best, catalog)
     no_match = (unmatched.join(best.select(F.col("name").alias("product")), "product",

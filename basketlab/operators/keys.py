@@ -1,7 +1,7 @@
 """Surrogate keys: unique, increasing keys without a single-task row number.
 
 The rows are first checkpointed to the shared folder, which fixes their
-partitions. Each partition's row count (one small aggregate) gives it an
+partitions (rows read straight from files already have fixed partitions). Each partition's row count (one small aggregate) gives it an
 offset, and a row's key is the start plus its partition's offset plus its
 position inside the partition. Both passes read the same checkpoint, so the
 keys are stable even if a task is retried.
@@ -21,9 +21,14 @@ def max_key(df: DataFrame, key: str) -> int:
     return df.agg(F.max(key)).first()[0] or 0
 
 
-def assign_keys(rows: DataFrame, key: str, start_after: int) -> DataFrame:
-    """Add ``key``: distinct bigints above ``start_after``, dense per run."""
-    fixed = materialize(rows)
+def assign_keys(rows: DataFrame, key: str, start_after: int, stable: bool = False) -> DataFrame:
+    """Add ``key``: distinct bigints above ``start_after``, dense per run.
+
+    ``stable=True`` says the rows come straight from a file scan (projections
+    and filters only), whose splits and row order are already the same on
+    every read, so the checkpoint can be skipped.
+    """
+    fixed = rows if stable else materialize(rows)
     pid = F.spark_partition_id()
     located = fixed.withColumn("_pid", pid).withColumn("_rid", F.monotonically_increasing_id())
     counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -90,11 +90,15 @@ def ingest_step(wh: Warehouse, run_id: str, store: DataFrame | None, exports: Da
 
 def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame,
                  batch: F.Column, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Append staged lines to the facts under new keys, partitioned by batch."""
+    """Append staged lines to the facts under new keys, partitioned by batch.
+
+    ``staged`` is the staged-lines table as read back from its files.
+    """
     start = max_key(facts, FACT_KEY)
     lines = (staged.withColumn("batch_id", batch).drop("source")
              .withColumn("loaded_at", F.lit(run_time).cast("timestamp_ntz")))
-    keyed = assign_keys(lines, FACT_KEY, start)
+    # Staged lines are read back from their files, so their partitions are stable.
+    keyed = assign_keys(lines, FACT_KEY, start, stable=True)
     wh.append_facts(keyed.select(*FACT_COLUMNS, "batch_id"), run_id)
     last = max_key(_run_table(wh, FACTS, run_id), FACT_KEY) or start
     wh.write_snapshot(wh.spark.createDataFrame([(FACTS, int(last))], "table string, last_key long"),

@@ -74,3 +74,36 @@ MINING_CASES = [
 @pytest.mark.parametrize("query,sql", MINING_CASES, ids=[q.__name__ for q, _ in MINING_CASES])
 def test_mining_matches_sql(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_approx_distinct_users_is_exact_when_small_and_close_otherwise(spark, odd_dir):
+    from basketlab.operators import reports as rep
+    from basketlab.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    facts = read_table(spark, odd_dir, "order_history")
+    got = {r.department_key: r.users
+           for r in reports.approx_distinct_users_by_department(spark, odd_dir).collect()}
+    exact = {r[0]: r[1] for r in facts.filter(F.col("user_id").isNotNull())
+             .groupBy(rep.department_key("department")).agg(F.countDistinct("user_id"))
+             .collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+    sketched = {r.department_key: r.users for r in rep.approx_distinct_users_by_department(
+        facts, exact_below=0).collect()}
+    assert all(abs(sketched[k] - n) <= 0.05 * n + 1 for k, n in exact.items())
+
+
+def test_heavy_hitters_are_exact_sums(spark, odd_dir):
+    from basketlab.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    facts = read_table(spark, odd_dir, "order_history")
+    total = float(facts.agg(F.sum("add_to_cart_order")).first()[0])
+    per = {r[0]: float(r[1]) for r in facts.groupBy(
+        F.upper(reports.strip_ws("product"))).agg(F.sum("add_to_cart_order")).collect()
+        if r[0] is not None and r[1] is not None}
+    got = {r.product_key: r.quantity for r in reports.heavy_hitter_products(spark, odd_dir)
+           .collect()}
+    assert set(got) == {k for k, q in per.items() if q >= 0.01 * total}
