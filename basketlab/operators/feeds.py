@@ -2,7 +2,8 @@
 
 Feed documents are few (one per fetch) and each carries the whole catalog, so
 document order is computed over the small document table and joined back as
-a broadcast; everything per listing is keyed by the listing itself.
+a broadcast after a size check; everything per listing is keyed by the
+listing itself, and nothing is grouped by document alone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketlab.operators import catalog as cat
+from basketlab.operators.joins import broadcast_if_small
+from basketlab.operators.keys import assign_ordered_keys
 from basketlab.sources.feed import catalog_feed_scan
 
 TRIPLE = ["product_name", "aisle", "department"]
@@ -25,7 +28,7 @@ def document_order(feed: DataFrame) -> DataFrame:
 
 def staged_feed(feed: DataFrame) -> DataFrame:
     """dedupe_feed rows of every document, with the document's idx."""
-    docs = F.broadcast(document_order(feed))
+    docs = broadcast_if_small(document_order(feed))
     return cat.dedupe_feed(catalog_feed_scan(feed)).join(docs, "feed_id")
 
 
@@ -39,7 +42,7 @@ def listings(feed: DataFrame) -> DataFrame:
 
 def catalog_versions(feed: DataFrame) -> DataFrame:
     """One row per listing and maximal run of consecutive documents holding it."""
-    docs = F.broadcast(document_order(feed))
+    docs = broadcast_if_small(document_order(feed))
     keys = ["product_key", "aisle_key", "department_key"]
     w = Window.partitionBy(*keys).orderBy("idx")
     runs = (listings(feed).withColumn("run", F.col("idx") - F.row_number().over(w))
@@ -54,7 +57,7 @@ def catalog_versions(feed: DataFrame) -> DataFrame:
 
 def catalog_changes_by_fetch(feed: DataFrame) -> DataFrame:
     """Per document: listings, added, dropped, and products whose departments changed."""
-    docs = F.broadcast(document_order(feed))
+    docs = broadcast_if_small(document_order(feed))
     lst = listings(feed)
     keys = ["product_key", "aisle_key", "department_key"]
     prev = lst.withColumn("idx", F.col("idx") + 1)
@@ -96,14 +99,9 @@ def refresh(catalog: DataFrame, feed: DataFrame, max_key: int | None = None) ->
     staged, rejects = cat.split_over_long(staged_all)
     if max_key is None:
         max_key = catalog.agg(F.max(cat.CATALOG_KEY)).first()[0] or 0
-    per_doc = staged.groupBy("idx").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_doc.withColumn(
-        "offset", F.coalesce(F.sum("n").over(
-            Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    in_doc = Window.partitionBy("idx").orderBy("pos")
-    keyed = (staged.join(F.broadcast(offsets.select("idx", "offset")), "idx")
-             .withColumn(cat.CATALOG_KEY,
-                         F.lit(max_key) + F.col("offset") + F.row_number().over(in_doc)))
+    # Keys follow (document, position) order. Range partitioning spreads even one
+    # document that carries the whole catalog over many tasks.
+    keyed = assign_ordered_keys(staged, cat.CATALOG_KEY, max_key, ["idx", "pos"])
     # A staged row survives when its document is the last one staging that triple.
     last = Window.partitionBy(*TRIPLE)
     survivors = (keyed.withColumn("last_idx", F.max("idx").over(last))

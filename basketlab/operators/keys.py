@@ -38,3 +38,16 @@ def assign_keys(rows: DataFrame, key: str, start_after: int, stable: bool = Fals
     return (located.join(F.broadcast(offsets), "_pid")
             .withColumn(key, (F.lit(start_after) + F.col("_off") + position + 1).cast("bigint"))
             .drop("_pid", "_rid", "_off"))
+
+
+def assign_ordered_keys(rows: DataFrame, key: str, start_after: int,
+                        order_by: list[str]) -> DataFrame:
+    """Like ``assign_keys``, with keys increasing in ``order_by`` order.
+
+    ``order_by`` must identify a row. The rows are range-partitioned on it (a
+    hot leading value still splits over many tasks) and sorted inside each
+    partition; the checkpoint keeps both, so partition offset plus position
+    is the row's rank.
+    """
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return assign_keys(ordered, key, start_after)

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from basketlab.functions.labels import recency_band
 from basketlab.functions.text import department_key, product_key, strip_ws
+from basketlab.operators.joins import broadcast_if_small
 
 QTY = "add_to_cart_order"
 DEC = "decimal(38,2)"
@@ -134,8 +135,8 @@ def approx_distinct_users_by_department(facts: DataFrame, rsd: float = 0.01,
     Sketches (one pass, partial aggregation) answer large departments within a
     few percent. A sketch can be off by one even for a handful of customers,
     so departments whose estimate is under ``exact_below`` are recounted
-    exactly; only their rows are read again, through a broadcast list of the
-    small departments.
+    exactly; only their rows are read again, through a (size-checked)
+    broadcast list of the small departments.
     """
     users = facts.filter(F.col("user_id").isNotNull()).select(
         department_key("department").alias("department_key"), "user_id")
@@ -143,7 +144,7 @@ def approx_distinct_users_by_department(facts: DataFrame, rsd: float = 0.01,
         F.approx_count_distinct("user_id", rsd).alias("estimate"))
     small = est.filter(F.col("estimate") < exact_below).select(
         F.col("department_key").alias("small_key"))
-    exact = (users.join(F.broadcast(small),
+    exact = (users.join(broadcast_if_small(small),
                         users["department_key"].eqNullSafe(small["small_key"]), "left_semi")
              .groupBy(F.col("department_key").alias("exact_key"))
              .agg(F.countDistinct("user_id").alias("exact")))

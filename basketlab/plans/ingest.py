@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, catalog as cat, fuzzy, similarity_join
+from basketlab.operators.joins import broadcast_if_small
 from basketlab.plans.jobs import ingest_step
 from basketlab.session import materialize, scratch_path
 from basketlab.sources import exports as ex, feed as fd, store as st
@@ -147,7 +148,7 @@ def catalog_coverage_by_source(spark: SparkSession, base: str) -> DataFrame:
     lines = baskets.order_lines(classified)
     keys = cat.catalog_keys(catalog).withColumn("hit", F.lit(True))
     marked = (lines.withColumn("pk", F.upper("product")).withColumn("ak", F.upper("aisle"))
-              .join(F.broadcast(keys), ["pk", "ak"], "left"))
+              .join(broadcast_if_small(keys), ["pk", "ak"], "left"))
     unmatched = marked.filter(F.col("hit").isNull()).select(*baskets.LINE_COLUMNS)
     best = fuzzy.fuzzy_best_match(fuzzy.fuzzy_candidates(
         fuzzy.unmatched_names(unmatched), fuzzy.candidate_names(catalog)))

@@ -92,6 +92,7 @@ class Warehouse:
         if runs.limit(1).count() == 0:
             return None
         rows = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        # One row per committed run: the run log stays small as the data grows.
         return rows.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
 
     # -- the fact table -------------------------------------------------------
@@ -110,4 +111,5 @@ class Warehouse:
         if batches.limit(1).count() == 0:
             return None
         lines = self.spark.read.option("basePath", self.path(FACTS)).parquet(self.path(FACTS))
+        # One row per committed batch, read from the small run log.
         return lines.join(F.broadcast(batches), ["run_id", "batch_id"], "left_semi")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlab.operators.categories import category_upsert
-from basketlab.operators.keys import assign_keys
+from basketlab.operators.keys import assign_keys, assign_ordered_keys
 from basketlab.plans import jobs
 from basketlab.sources.tables import read_table
 from basketlab.sources.warehouse import Warehouse
@@ -36,6 +36,15 @@ def test_keys_are_unique_and_above_start(spark):
     assert len(out) == 5000 and len(set(keys)) == 5000 and min(keys) == 42
 
 
+def test_ordered_keys_follow_the_order_even_with_one_hot_value(spark):
+    # Two thirds of the rows share one leading value; positions arrive shuffled.
+    rows = [(0 if i % 3 else 1 + i % 5, (i * 7919) % 6000) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc int, pos int").repartition(9)
+    out = assign_ordered_keys(df, "k", 100, ["doc", "pos"]).collect()
+    got = sorted((r.doc, r.pos, r.k) for r in out)
+    assert [k for _, _, k in got] == list(range(101, 101 + len(rows)))
+
+
 def test_upsert_keeps_keys_and_null_users(spark):
     stored = spark.createDataFrame(
         [(1, "a", "Mom"), (2, None, "Single"), (3, "b", "Single")], LABEL_SCHEMA)
