@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketlab.functions.text import char_len, match_key, strip_ws
 from basketlab.operators.joins import broadcast_if_small
+from basketlab.operators.keys import assign_ordered_keys
 from basketlab.rules import MAX_AISLE_LEN, MAX_DEPARTMENT_LEN, MAX_PRODUCT_LEN
 
 CATALOG_KEY = "prod_product_details_key"
@@ -132,19 +132,17 @@ def latest_document(feed: DataFrame) -> DataFrame:
     return feed.join(F.broadcast(last), "feed_id", "left_semi")
 
 
-def merge_catalog(catalog: DataFrame, staged: DataFrame, first_new_key: F.Column) -> DataFrame:
+def merge_catalog(catalog: DataFrame, staged: DataFrame, start_after: int) -> DataFrame:
     """Delete catalog rows equal to a staged row (NULL-safe), then insert all staged rows.
 
-    ``first_new_key`` is a column with the first key to use for inserted
-    rows; keys are then dense in a deterministic order of the staged rows.
-    The catalog is bounded in size, so the ordering window is cheap.
+    Inserted rows get keys above ``start_after``, increasing in (feed_id, pos)
+    order; numbering goes by range partition, never through one task.
     """
     cond = [catalog[c].eqNullSafe(staged[c]) for c in ("product_name", "aisle", "department")]
     kept = (catalog.join(staged.select("product_name", "aisle", "department").distinct(),
                          cond[0] & cond[1] & cond[2], "left_anti")
             .select(*CATALOG_COLUMNS).withColumn("is_new", F.lit(False)))
-    w = Window.orderBy(F.col("feed_id").asc_nulls_first(), F.col("pos"))
-    added = (staged.withColumn(CATALOG_KEY, first_new_key + F.row_number().over(w) - 1)
+    added = (assign_ordered_keys(staged, CATALOG_KEY, start_after, ["feed_id", "pos"])
              .select(*CATALOG_COLUMNS).withColumn("is_new", F.lit(True)))
     return kept.unionByName(added)
 

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from basketlab.functions.labels import recency_band
 from basketlab.functions.text import department_key, product_key, strip_ws
 from basketlab.operators.joins import broadcast_if_small
+from basketlab.session import materialize
 
 QTY = "add_to_cart_order"
 DEC = "decimal(38,2)"
@@ -157,12 +158,17 @@ def heavy_hitter_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all quantity.
 
     Per-product sums are combined map-side, so the shuffle carries one row per
-    product and partition; the grand total is a window over those sums.
+    product and partition. The sums are checkpointed (the facts are read
+    once); the grand total, one number, comes from that small table, and the
+    share filter runs in parallel over it.
     """
-    per_product = facts.groupBy(product_key("product").alias("product_key")).agg(
-        F.sum(F.col(QTY).cast("double")).alias("quantity"))
-    total = F.sum("quantity").over(Window.partitionBy())
-    return (per_product.withColumn("share", F.col("quantity") / total)
+    per_product = materialize(facts.groupBy(product_key("product").alias("product_key")).agg(
+        F.sum(F.col(QTY).cast("double")).alias("quantity")))
+    total = per_product.agg(F.sum("quantity")).first()[0]
+    if not total:
+        return per_product.limit(0).select("product_key", "quantity",
+                                           F.lit(None).cast("double").alias("share"))
+    return (per_product.withColumn("share", F.col("quantity") / F.lit(total))
             .filter(F.col("product_key").isNotNull() & (F.col("share") >= share))
             .select("product_key", "quantity", "share"))
 

@@ -113,3 +113,17 @@ def test_catalog_versions_runs(spark):
     assert changes[100] == (2, 2, 0, 0)
     assert changes[101] == (2, 1, 1, 1)
     assert changes[102] == (1, 1, 2, 1)
+
+
+def test_merge_catalog_keys_new_rows_in_feed_order(spark):
+    catalog = spark.createDataFrame(
+        [(3, "Milk", "dairy", None), (4, "Tea", "drinks", "beverages")], CAT_SCHEMA)
+    staged = spark.createDataFrame(
+        [(2, 0, "Milk", "dairy", None), (1, 5, "Bread", "bakery", "bakery"),
+         (1, 2, "Tea", "drinks", "pantry")],
+        "feed_id long, pos int, product_name string, aisle string, department string")
+    out = cat.merge_catalog(catalog, staged, 10).collect()
+    assert sorted((r.prod_product_details_key, r.product_name, r.department, r.is_new)
+                  for r in out) == [
+        (4, "Tea", "beverages", False), (11, "Tea", "pantry", True),
+        (12, "Bread", "bakery", True), (13, "Milk", None, True)]
