@@ -29,26 +29,32 @@ def approx_fuzzy_candidates(names: DataFrame, candidates: DataFrame, cutoff: flo
     return fuzzy_candidates(names, candidates, cutoff, shortlist=(prefix_share, min_shared))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex of each component, by min-label propagation over the edges.
+def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest vertex of each component, by min-label propagation with pointer jumping.
 
     ``edges`` has (src, dst) in both directions; ``vertices`` a ``v`` column.
-    Each round is one join and one aggregation; the labels are checkpointed
-    every round so the lineage stays short. Stops when no label changes.
+    Each round takes the smallest label among a vertex and its neighbours,
+    then replaces every label by its own label's label, which roughly halves
+    the longest label chain, so a path of n names needs about log n rounds
+    rather than n. Labels are checkpointed every round so the lineage stays
+    short; the loop ends when no label changes. ``max_rounds`` is only a
+    guard: reaching it raises instead of returning unfinished labels.
     """
-    labels = vertices.select("v", F.col("v").alias("label"))
+    labels = materialize(vertices.select("v", F.col("v").alias("label")))
     for _ in range(max_rounds):
         proposals = (edges.join(labels.withColumnRenamed("v", "src"), "src")
                      .select(F.col("dst").alias("v"), "label"))
-        updated = (labels.unionByName(proposals).groupBy("v")
-                   .agg(F.min("label").alias("label")))
-        updated = materialize(updated)
+        propagated = (labels.unionByName(proposals).groupBy("v")
+                      .agg(F.min("label").alias("label")))
+        parents = propagated.select(F.col("v").alias("label"), F.col("label").alias("grand"))
+        updated = materialize(propagated.join(parents, "label", "left")
+                              .select("v", F.least("label", "grand").alias("label")))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "v")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def product_name_variants(catalog: DataFrame, cutoff: float = 0.9) -> DataFrame:
