@@ -166,8 +166,9 @@ def heavy_hitter_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
         F.sum(F.col(QTY).cast("double")).alias("quantity")))
     total = per_product.agg(F.sum("quantity")).first()[0]
     if not total:
-        return per_product.limit(0).select("product_key", "quantity",
-                                           F.lit(None).cast("double").alias("share"))
+        # No quantity at all: no product holds a share of it.
+        return per_product.filter(F.lit(False)).select(
+            "product_key", "quantity", F.lit(None).cast("double").alias("share"))
     return (per_product.withColumn("share", F.col("quantity") / F.lit(total))
             .filter(F.col("product_key").isNotNull() & (F.col("share") >= share))
             .select("product_key", "quantity", "share"))
