@@ -64,3 +64,45 @@ def test_user_id_conflicts(spark, base):
     want = {oid: sorted(u) for oid, u in users.items() if len(u) >= 2}
     got = {r.order_id: list(r.user_ids) for r in store.user_id_conflicts(spark, base).collect()}
     assert got == want
+
+
+def test_resent_export_files(spark, base):
+    files = defaultdict(list)
+    landed = {}
+    for r in _rows(base, "order_exports", ["file_name", "landed_at", "line_no", "line"]):
+        files[r["file_name"]].append((r["line_no"], r["line"]))
+        landed[r["file_name"]] = max(landed.get(r["file_name"], r["landed_at"]), r["landed_at"])
+    by_content = defaultdict(list)
+    for name, lines in files.items():
+        by_content[tuple(line for _, line in sorted(lines))].append(name)
+    want = {}
+    for names in by_content.values():
+        original = min(names, key=lambda n: (landed[n], n))
+        for n in names:
+            if n != original:
+                want[n] = (original, landed[n], len(files[n]))
+    got = {r.file_name: (r.original_file, r.landed_at, r.lines)
+           for r in store.resent_export_files(spark, base).collect()}
+    assert got == want
+
+
+def _value(v):
+    # NaN compares unequal to itself in Python; Spark counts it as one value.
+    return "nan" if isinstance(v, float) and v != v else v
+
+
+def test_data_quality_profile(spark, base):
+    from basketlab.plans import reports
+
+    want = {}
+    for table in ("store_orders", "order_history"):
+        t = pq.read_table(os.path.join(base, f"{table}.parquet"))
+        for name in t.column_names:
+            values = t.column(name).to_pylist()
+            present = [v for v in values if v is not None]
+            blanks = sum(1 for v in present if isinstance(v, str) and v.strip(bf.WS) == "")
+            want[(table, name)] = (len(values), len(values) - len(present), blanks,
+                                   len({_value(v) for v in present}))
+    got = {(r.table_name, r.column_name): (r.rows, r.nulls, r.blanks, r.distinct_values)
+           for r in reports.data_quality_profile(spark, base).collect()}
+    assert got == want
