@@ -106,3 +106,38 @@ def test_data_quality_profile(spark, base):
     got = {(r.table_name, r.column_name): (r.rows, r.nulls, r.blanks, r.distinct_values)
            for r in reports.data_quality_profile(spark, base).collect()}
     assert got == want
+
+
+def test_export_file_summary(spark, base):
+    from basketlab.plans import ingest
+
+    rows = _rows(base, "order_exports", ["file_name", "landed_at", "line_no", "line"])
+    triples = [(r["file_name"], r["line_no"], r["line"]) for r in rows]
+    records, malformed = bf.export_records(triples)
+    lines, rejects = bf.unpack(bf.export_raw(triples))
+    want = {}
+    for r in rows:
+        f = r["file_name"]
+        landed, n = want.get(f, (r["landed_at"], 0))[:2]
+        want[f] = (max(landed, r["landed_at"]), n + 1)
+    orders = defaultdict(set)
+    for f, _, rec, _ in records:
+        if rec["order_id"] is not None:
+            orders[f].add(rec["order_id"])
+
+    def per_file(items):
+        counts = defaultdict(int)
+        for f in items:
+            counts[f] += 1
+        return counts
+
+    n_records = per_file(f for f, *_ in records)
+    n_malformed = per_file(f for f, *_ in malformed)
+    n_items = per_file(line[0] for line in lines)
+    n_rejected = per_file(rej[0] for rej in rejects if rej[3] != "malformed_line")
+    want = {f: (landed, n, n_records[f], n_malformed[f], len(orders[f]), n_items[f],
+                n_rejected[f]) for f, (landed, n) in want.items()}
+    got = {r.file_name: (r.landed_at, r.lines, r.records, r.malformed, r.orders, r.items,
+                         r.rejected_items)
+           for r in ingest.export_file_summary(spark, base).collect()}
+    assert got == want
