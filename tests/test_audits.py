@@ -141,3 +141,28 @@ def test_export_file_summary(spark, base):
                          r.rejected_items)
            for r in ingest.export_file_summary(spark, base).collect()}
     assert got == want
+
+
+def test_discover_products(spark, base):
+    from basketlab.plans import ingest
+    from tests.test_catalog import py_dedupe
+
+    store_rows = _rows(base, "store_orders", None)
+    export_rows = [(r["file_name"], r["line_no"], r["line"])
+                   for r in _rows(base, "order_exports", ["file_name", "line_no", "line"])]
+    lines, _ = bf.unpack(bf.store_raw(store_rows) + bf.export_raw(export_rows))
+    pairs = {(line[8], line[9]) for line in lines}
+    feed = _rows(base, "catalog_feed", None)
+    latest = max(feed, key=lambda d: (d["fetched_at"], d["feed_id"]))
+    first = latest["results"][0]["items"] if latest["results"] else []
+    items = [(p, *((None, None, None) if it is None else
+                   (it["product_name"], it["aisle"], it["department"])))
+             for p, it in enumerate(first or [])]
+    staged = {(n.upper(), a.upper()) for _, n, a, _ in py_dedupe(items)
+              if n is not None and a is not None}
+    want = {(p, a) for p, a in pairs
+            if p is None or a is None or (p.upper(), a.upper()) not in staged}
+    got = [(r.product_name, r.aisle, r.department)
+           for r in ingest.discover_products(spark, base).collect()]
+    assert all(d is None for _, _, d in got)
+    assert len(got) == len(want) and {(p, a) for p, a, _ in got} == want
