@@ -8,10 +8,12 @@ very frequent shingles last; it decides only how fast the join is.
 Set relations keep the join far from all pairs:
 
 * equal sets are one node from the start;
-* each index list first links its sets to the list's smallest set, a linear
-  number of pairs. A set found similar there takes over what is known of that
-  smallest set: its group. Inside a group nothing is compared again;
-* lists that still hold several groups are cut into blocks by set size. A set
+* each index list names a hub, the set with the largest share of frequent
+  shingles. Sets that meet the same hub in most of their lists are its family.
+  They are highly similar, so a family is answered as a whole: its overlaps
+  come from matrix products over the shingles that any two members share, and
+  a member takes over the answers (the group) of those it is linked with;
+* lists that hold several families are cut into blocks by set size. A set
   reads only the blocks that can hold partners, and skips positions from which
   the needed overlap is out of reach. Shared prefix tokens are counted, and
   only pairs whose count leaves the threshold reachable are compared in full.
@@ -22,10 +24,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlab.llm.links import smallest_reachable
 from basketlab.llm.words import shingle_sets
 from basketlab.operators.joins import broadcast_if_small
 from basketlab.operators.similarity_join import connected_components
@@ -34,6 +38,8 @@ from basketlab.session import materialize
 COUNT_WINDOW = 4_000_000   # shingles counted together while looking for frequent ones
 FREQUENT_IN_WINDOW = 4     # documents of a window that make a shingle worth reporting
 ORDERED_LAST = 200_000     # most frequent shingles whose order is by count
+FAMILY_BLOCK = 1_000       # members of a family compared at once
+TOKEN_BLOCK = 4_096        # shingles multiplied at once
 
 
 def _signature(tokens: np.ndarray) -> int:
@@ -88,7 +94,7 @@ def _prefixes(size: int, percent: int, last):
             for _, tokens in shingle_sets(batch.column(0), size):
                 if not len(tokens):
                     continue
-                name = _signature(tokens)
+                name, common = _signature(tokens), 0
                 if name in seen:
                     continue
                 seen.add(name)
@@ -96,43 +102,93 @@ def _prefixes(size: int, percent: int, last):
                     at = np.minimum(np.searchsorted(tokens_last, tokens), len(tokens_last) - 1)
                     rank = np.where(tokens_last[at] == tokens, ranks[at], 0)
                     tokens = tokens[np.argsort(rank, kind="stable")]
+                    common = int(1_000 * np.count_nonzero(rank) / len(rank))
                 n = len(tokens)
-                out.append((tokens[:n - -(-percent * n // 100) + 1], name, n))
+                out.append((tokens[:n - -(-percent * n // 100) + 1], name, n, common))
             if not out:
                 continue
-            lengths = [len(t) for t, _, _ in out]
+            lengths = [len(t) for t, *_ in out]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([t for t, _, _ in out]).view(np.int64)),
-                 pa.array(np.repeat(np.array([s for _, s, _ in out], np.int64), lengths)),
-                 pa.array(np.repeat(np.array([n for _, _, n in out], np.int32), lengths)),
-                 pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in lengths]))],
-                names=["token", "name", "n", "pos"])
+                [pa.array(np.concatenate([t for t, *_ in out]).view(np.int64)),
+                 pa.array(np.repeat(np.array([s for _, s, *_ in out], np.int64), lengths)),
+                 pa.array(np.repeat(np.array([n for *_, n, _ in out], np.int32), lengths)),
+                 pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in lengths])),
+                 pa.array(np.repeat(np.array([c for *_, c in out], np.int32), lengths))],
+                names=["token", "name", "n", "pos", "common"])
     return run
 
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [t.view(np.int64) for _, t in shingle_sets(batch.column(1), size)]
+            rows = [t for _, t in shingle_sets(batch.column(0), size)]
+            names = [_signature(t) for t in rows]
             at = np.concatenate([[0], np.cumsum([len(t) for t in rows])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(at), pa.array(
-                    np.concatenate(rows) if rows else np.zeros(0, np.int64)))],
+                [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(at), pa.array(
+                    np.concatenate([*rows, np.zeros(0, np.uint64)]).view(np.int64)))],
                 names=["name", "tokens"])
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, profile: DataFrame, size: int,
-            percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose sets reach the threshold, by their full intersection."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    holders = (profile.filter("doc_id is not null").join(wanted, "name", "left_semi")
-               .groupBy("name").agg(F.min("doc_id").alias("doc_id")))
-    texts = docs.join(broadcast_if_small(materialize(holders)), "doc_id")
-    # rows that repeat an id may carry another text, so the set's own name decides
-    sets = materialize(texts.select("name", "text")
-                       .mapInArrow(_sets(size), "name long, tokens array<long>")
+def _sets_of(wanted: DataFrame, docs: DataFrame, profile: DataFrame, size: int) -> DataFrame:
+    """name and tokens of the sets in ``wanted``, read from one document each."""
+    holders = (profile.join(wanted, "name", "left_semi").groupBy("name")
+               .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    holders = broadcast_if_small(materialize(holders))
+    texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi")
+    # rows that repeat an id may hold further sets, which no join asks for
+    return materialize(texts.select("text").mapInArrow(_sets(size), "name long, tokens array<long>")
                        .dropDuplicates(["name"]))
+
+
+def _overlaps(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections of two lists of sets, by matrix products."""
+    tokens, at, times = np.unique(np.concatenate([*x, *y]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(x) + len(y)), [len(t) for t in (*x, *y)])
+    shared = times > 1
+    column = (np.cumsum(shared) - 1)[at]
+    owner, column = owner[shared[at]], column[shared[at]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(x), len(y)), np.float32)
+    for first in range(0, int(shared.sum()), TOKEN_BLOCK):
+        a, b = np.searchsorted(column, [first, first + TOKEN_BLOCK])
+        inside = np.zeros((len(x) + len(y), TOKEN_BLOCK), np.float32)
+        inside[owner[a:b], column[a:b] - first] = 1
+        total += inside[:len(x)] @ inside[len(x):].T
+    return total
+
+
+def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the members of each family as all its links would."""
+    blocks = families.groupBy("family").agg((F.floor(F.count("*") / FAMILY_BLOCK) + 1).alias("blocks"))
+    own = F.pmod("name", "blocks")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = (families.join(blocks, "family").withColumn("own", own).select("*", every.alias("other"))
+               .select("family", "name", "own", F.least("own", "other").alias("i"),
+                       F.greatest("own", "other").alias("j"))
+               .join(sets, "name"))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        first = part["own"] == part["i"]
+        x = part[first]
+        y = x if part["i"].iloc[0] == part["j"].iloc[0] else part[~first]
+        a, b = x["name"].to_numpy(), y["name"].to_numpy()
+        if not len(a) or not len(b):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        sizes = x["tokens"].map(len).to_numpy()[:, None] + y["tokens"].map(len).to_numpy()[None, :]
+        shared = _overlaps(list(x["tokens"]), list(y["tokens"]))
+        i, j = np.nonzero((shared * (100 + percent) >= sizes * percent) & (a[:, None] != b[None, :]))
+        nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+        label = smallest_reachable(at[i], at[len(a) + j], nodes)
+        return pd.DataFrame({"a": nodes[label != nodes], "b": label[label != nodes]})
+
+    return materialize(members.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose sets reach the threshold, by their full intersection."""
     both = (pairs.join(sets.select(F.col("name").alias("a"), F.col("tokens").alias("x")), "a")
             .join(sets.select(F.col("name").alias("b"), F.col("tokens").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -166,43 +222,44 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     last = spark.sparkContext.broadcast((tokens[order], len(tokens) - order))
 
     entries = docs.select("text").mapInArrow(
-        _prefixes(size, percent, last), "token long, name long, n int, pos int")
-    by_size = Window.partitionBy("token").orderBy("n", "name")
+        _prefixes(size, percent, last), "token long, name long, n int, pos int, common int")
+    alike = Window.partitionBy("token").orderBy(F.desc("common"), "name")
     index = materialize(
-        entries.withColumns({"before": F.lag("name").over(by_size),
-                             "after": F.lead("name").over(by_size),
-                             "hub": F.first("name").over(by_size),
-                             "hub_n": F.first("n").over(by_size)})
+        entries.withColumns({"before": F.lag("name").over(alike), "after": F.lead("name").over(alike),
+                             "hub": F.first("name").over(alike)})
         .filter("(before is null or before != name) and (before is not null or after != name)")
-        .drop("before", "after"))
+        .drop("before", "after", "common"))
 
-    # a set and the smallest set of its lists: compared if they meet in many of them
+    # the hub that a set meets in most lists, if those are a good part of its lists
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    near = (index.filter((F.col("hub") != F.col("name"))
-                         & (F.col("hub_n") * 100 >= F.col("n") * percent))
-            .groupBy(F.col("hub").alias("a"), F.col("name").alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.max(prefix).alias("p"))
-            .filter("c * 4 >= p").select("a", "b"))
-    links = _linked(materialize(near), docs, profile, size, percent)
-    groups = _groups(links)
-
-    named = (index.select("token", "name", "n", "pos")
-             .join(groups.withColumnRenamed("v", "name"), "name", "left")
-             .withColumn("label", F.coalesce("label", "name")))
-    mixed = (named.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .filter("low != high").select("token"))
+    met = (index.groupBy("name", "hub").agg(F.count("*").alias("c"), F.max(prefix).alias("p"))
+           .filter("hub != name and c * 4 >= p").groupBy("name")
+           .agg(F.max_by("hub", F.struct("c", "hub")).alias("family")))
+    met = materialize(met)
+    families = materialize(met.unionByName(met.select(F.col("family").alias("name"), "family")).distinct())
+    links = _family_links(families, _sets_of(families.select("name"), docs, profile, size), percent)
+    groups = _groups(links).withColumnRenamed("v", "name")
+
+    # a hub that belongs to another family as well stays with its own here
+    one = families.groupBy("name").agg(F.max_by("family", F.col("family") == F.col("name")).alias("family"))
+    known = materialize(one.join(groups, "name", "left"))
+    named = (index.select("token", "name", "n", "pos").join(broadcast_if_small(known), "name", "left")
+             .withColumns({"label": F.coalesce("label", "name"), "family": F.coalesce("family", "name")}))
+    whole = Window.partitionBy("token")
+    named = (named.withColumns({"low": F.min("family").over(whole), "high": F.max("family").over(whole)})
+             .filter("low != high").drop("low", "high"))
     step = float(np.log(100 / percent))
     block = F.floor(F.log(F.col("n").cast("double")) / step + 1e-9).cast("int")
-    blocks = materialize(named.join(mixed, "token", "left_semi").withColumn("block", block))
+    blocks = materialize(named.withColumn("block", block))
     left = blocks.select("token", F.explode(F.array(F.col("block"), F.col("block") + 1))
                          .alias("block"), *[F.col(c).alias(f"{c}_a") for c in
-                                            ("name", "n", "pos", "label")])
+                                            ("name", "n", "pos", "label", "family")])
     need = (F.col("n_a") + F.col("n")) * percent / (100 + percent) - 1e-6
     reach = F.least("pos_a", "pos") + F.least(F.col("n_a") - F.col("pos_a"),
                                               F.col("n") - F.col("pos"))
     beyond = F.greatest(*[F.ceil(F.col(c) * percent / 100) - 1 for c in ("n_a", "n")])
     rest = (left.join(blocks, ["token", "block"])
-            .filter((F.col("label_a") != F.col("label"))
+            .filter((F.col("label_a") != F.col("label")) & (F.col("family_a") != F.col("family"))
                     & ((F.col("n_a") < F.col("n"))
                        | ((F.col("n_a") == F.col("n")) & (F.col("name_a") < F.col("name"))))
                     & (F.col("n_a") * 100 >= F.col("n") * percent) & (reach >= need))
@@ -210,7 +267,9 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
             .agg(F.count(F.lit(1)).alias("c"), F.first(need).alias("need"),
                  F.first(beyond).alias("beyond"))
             .filter("c + beyond >= need").select("a", "b"))
-    more = _linked(materialize(rest), docs, profile, size, percent)
+    rest = materialize(rest)
+    ends = rest.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    more = _linked(rest, _sets_of(ends, docs, profile, size), percent)
     labels = _groups(links.unionByName(more))
 
     grouped = (profile.join(labels.withColumnRenamed("v", "name"), "name", "left")

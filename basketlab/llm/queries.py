@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlab.llm import jaccard_join, packing, quality, secrets, toxicity
+from basketlab.llm import (bpe, embedding_dedup, jaccard_join, language_model, nearest, packing,
+                           pseudonyms, quality, secrets, toxicity)
 from basketlab.sources.tables import read_table
 
 
@@ -33,3 +37,42 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passwords, keys and linked credential parts in every document."""
     return secrets.secret_report(read_table(spark, base_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(read_table(spark, base_dir, "embeddings"))
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms.
+
+    The key is the session setting ``spark.basketlab.pseudonymKey``.
+    """
+    key = spark.conf.get("spark.basketlab.pseudonymKey", "unset")
+    return pseudonyms.pseudonymize(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``tokenizer`` is the path of the vocabulary file; by default
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(texts, tokenizer).drop("text")
+    return bpe.decode(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the corpus."""
+    return language_model.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest.nearest(read_table(spark, base_dir, "embeddings"))
