@@ -40,6 +40,11 @@ def parse_number(text: Column) -> Column:
     )
 
 
+def does_not_fit(text: Column, limit: float) -> Column:
+    """True when the text is a number whose rounded absolute value reaches ``limit``."""
+    return F.coalesce(F.round(parse_number(text), 2) >= limit, F.lit(False))
+
+
 def round_int(value: Column) -> Column:
     """Round a non-negative double half up to an int; NULL when it does not fit."""
     return F.round(value, 0).try_cast("int")

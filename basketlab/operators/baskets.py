@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.measures import is_bad_number, parse_number, round_int, round_quantity
+from basketlab.functions.measures import (does_not_fit, is_bad_number, parse_number, round_int,
+                                         round_quantity)
 from basketlab.functions.text import char_len, strip_ws
 from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY
 from basketlab.sources.exports import EXPORT_FIELDS, export_records
@@ -90,8 +91,9 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
     reason = (F.when(F.col("unit_reason").isNotNull(), F.col("unit_reason"))
               .when(product.isNull() | (product == ""), F.lit(EMPTY_PRODUCT))
               .when(is_bad_number(F.col("hour")) | is_bad_number(F.col("gap"))
-                    | is_bad_number(qty_text), F.lit(BAD_NUMBER))
-              .when(qty >= MAX_QUANTITY, F.lit(TOO_LARGE))
+                    | is_bad_number(qty_text) | does_not_fit(F.col("hour"), 2**31 - 0.5)
+                    | does_not_fit(F.col("gap"), 2**31 - 0.5), F.lit(BAD_NUMBER))
+              .when(does_not_fit(qty_text, MAX_QUANTITY), F.lit(TOO_LARGE))
               .when(F.coalesce(too_long, F.lit(False)), F.lit(TOO_LONG)))
     raw_text = (F.when(F.col("unit_reason") == MALFORMED_LINE, F.col("line_text"))
                 .when(F.col("unit_reason") == NULL_BASKET, detail)

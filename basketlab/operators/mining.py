@@ -1,9 +1,8 @@
 """Market-basket analysis over the fact table.
 
-Baskets are the sets of normalized product keys per order. Frequent sets and
-rules come from Spark ML's FPGrowth (parallel FP-growth: each transaction is
-split into group-dependent conditional transactions, so no job ever lists all
-item pairs of a basket). Supports are counted as ceil(min_support * N).
+Baskets are the sets of normalized product keys per order. Frequent sets come
+from Spark ML's FPGrowth, with supports counted as ceil(min_support * N).
+Pairs and one-to-one rules are counted directly.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.labels import recency_band
 from basketlab.functions.text import product_key
+from basketlab.operators.joins import broadcast_if_small
+from basketlab.session import materialize
 
 QTY = "add_to_cart_order"
 
@@ -41,7 +42,7 @@ def _fp_model(basket_df: DataFrame, min_count: int, n: int, min_confidence: floa
 
 def frequent_itemsets(facts: DataFrame, min_support: float = 0.002) -> DataFrame:
     """Every product set in at least ceil(min_support * N) baskets, any size."""
-    b = baskets(facts).select("items").cache()
+    b = materialize(baskets(facts).select("items"))
     n = b.count()
     min_count = max(1, math.ceil(min_support * n))
     model = _fp_model(b, min_count, n)
@@ -51,31 +52,39 @@ def frequent_itemsets(facts: DataFrame, min_support: float = 0.002) -> DataFrame
     return out
 
 
+def _pair_counts(facts: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame, int]:
+    """Products and product pairs in at least ``min_orders`` baskets, and the number of baskets.
+
+    Rare products leave the baskets first: no pair with one can be frequent.
+    The pairs of each basket are counted where they are made, so only one row
+    per pair and task is shuffled.
+    """
+    b = materialize(baskets(facts).select("order_id", "items"))
+    singles = materialize(b.select(F.explode("items").alias("p")).groupBy("p")
+                          .agg(F.count("*").alias("f")).filter(F.col("f") >= min_orders))
+    kept = (b.select("order_id", F.explode("items").alias("p"))
+            .join(broadcast_if_small(singles), "p", "left_semi")
+            .groupBy("order_id").agg(F.array_sort(F.collect_list("p")).alias("items")))
+    pairs = F.flatten(F.transform("items", lambda x, i: F.transform(
+        F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias("a"), y.alias("b")))))
+    counted = (kept.select(F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b")
+               .agg(F.count("*").alias("freq")).filter(F.col("freq") >= min_orders))
+    return singles, counted, b.count()
+
+
 def product_pair_cooccurrence(facts: DataFrame, min_orders: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
-    b = baskets(facts).select("items").cache()
-    n = b.count()
-    model = _fp_model(b, min_orders, n)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    sorted_items = F.array_sort("items")
-    return pairs.select(sorted_items[0].alias("product_a"), sorted_items[1].alias("product_b"),
-                        F.col("freq").alias("orders"),
-                        (F.col("freq") / F.lit(n)).alias("support"))
+    _, pairs, n = _pair_counts(facts, min_orders)
+    return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"),
+                        F.col("freq").alias("orders"), (F.col("freq") / F.lit(n)).alias("support"))
 
 
 def association_rules(facts: DataFrame, min_orders: int = 20,
                       min_confidence: float = 0.1) -> DataFrame:
     """One-to-one rules between products of frequent pairs, with confidence and lift."""
-    b = baskets(facts).select("items").cache()
-    n = b.count()
-    model = _fp_model(b, min_orders, n)
-    items = model.freqItemsets
-    pairs = items.filter((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    singles = items.filter(F.size("items") == 1).select(F.col("items")[0].alias("p"),
-                                                        F.col("freq").alias("f"))
-    rules = (pairs.select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), "freq")
-             .unionByName(pairs.select(F.col("items")[1].alias("x"),
-                                       F.col("items")[0].alias("y"), "freq")))
+    singles, pairs, n = _pair_counts(facts, min_orders)
+    rules = (pairs.select(F.col("a").alias("x"), F.col("b").alias("y"), "freq")
+             .unionByName(pairs.select(F.col("b").alias("x"), F.col("a").alias("y"), "freq")))
     fx = singles.select(F.col("p").alias("x"), F.col("f").alias("fx"))
     fy = singles.select(F.col("p").alias("y"), F.col("f").alias("fy"))
     out = (rules.join(fx, "x").join(fy, "y")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _duplicates(df: DataFrame, table: str, constraint: str, key: F.Column,
+def _duplicates(df: DataFrame, table: str, constraint: str, key: list[str],
                 include_null: bool) -> DataFrame:
-    grouped = df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    # grouped by the columns themselves: joined text could be the same for different keys
+    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    text = F.concat_ws("|", *key) if len(key) > 1 else F.col(key[0]).cast("string")
+    grouped = grouped.select(text.alias("key_value"), "rows")
     bad = F.col("rows") > 1
     if include_null:
         bad = bad | F.col("key_value").isNull()
@@ -25,14 +28,14 @@ def check_constraints(catalog: DataFrame, facts: DataFrame, labels: DataFrame) -
                  & F.col("department").isNotNull())
     parts = [
         _duplicates(catalog, "product_catalog", "pk",
-                    F.col("prod_product_details_key").cast("string"), True),
+                    ["prod_product_details_key"], True),
         _duplicates(facts, "order_history", "pk",
-                    F.col("prod_order_details_key").cast("string"), True),
+                    ["prod_order_details_key"], True),
         _duplicates(labels, "user_categories", "pk",
-                    F.col("user_category_key").cast("string"), True),
+                    ["user_category_key"], True),
         _duplicates(catalog.filter(triple_ok), "product_catalog", "unique_product",
-                    F.concat_ws("|", "product_name", "aisle", "department"), False),
-        _duplicates(labels, "user_categories", "unique_user", F.col("user_id"), False),
+                    ["product_name", "aisle", "department"], False),
+        _duplicates(labels, "user_categories", "unique_user", ["user_id"], False),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -129,29 +129,18 @@ def duplicate_fact_lines(facts: DataFrame) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
-def approx_distinct_users_by_department(facts: DataFrame, rsd: float = 0.01,
-                                        exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per department from HyperLogLog++ sketches.
-
-    Sketches (one pass, partial aggregation) answer large departments within a
-    few percent. A sketch can be off by one even for a handful of customers,
-    so departments whose estimate is under ``exact_below`` are recounted
-    exactly; only their rows are read again, through a (size-checked)
-    broadcast list of the small departments.
+def approx_distinct_users_by_department(facts: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct customers per department from one theta sketch each.
+
+    The sketches are built in one pass and merged across partitions. A theta
+    sketch keeps every hash until it holds ``2 ** log_entries`` of them, so
+    smaller departments are counted exactly; above, the relative error is about
+    one percent.
     """
-    users = facts.filter(F.col("user_id").isNotNull()).select(
-        department_key("department").alias("department_key"), "user_id")
-    est = users.groupBy("department_key").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select(
-        F.col("department_key").alias("small_key"))
-    exact = (users.join(broadcast_if_small(small),
-                        users["department_key"].eqNullSafe(small["small_key"]), "left_semi")
-             .groupBy(F.col("department_key").alias("exact_key"))
-             .agg(F.countDistinct("user_id").alias("exact")))
-    return (est.join(exact, est["department_key"].eqNullSafe(exact["exact_key"]), "left")
-            .select("department_key",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("users")))
+    return (facts.filter(F.col("user_id").isNotNull())
+            .groupBy(department_key("department").alias("department_key"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+                 .cast("bigint").alias("users")))
 
 
 def heavy_hitter_products(facts: DataFrame, share: float = 0.01) -> DataFrame:

@@ -1,11 +1,10 @@
 """Index-based similarity joins: an approximate candidate join and name families.
 
-The approximate join is a prefix-filtered trigram search: every name keeps
-only its rarest character trigrams (by how many catalog names hold them),
-looks them up in the index's trigram postings, and scores exactly only the
-candidates found there. Pairs it reports always carry their true score; pairs
-it misses share none of the name's rarest trigrams, which a close pair almost
-never does.
+The approximate join is a trigram search: every name looks its character
+trigrams up in the index's postings, and only the candidates found there are
+scored exactly. Pairs it reports always carry their true score; pairs it
+misses share no trigram at all, which a close pair almost never does. The
+answer doesn't depend on how the catalog is split over tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from basketlab.session import materialize
 
 
 def approx_fuzzy_candidates(names: DataFrame, candidates: DataFrame, cutoff: float = 0.6,
-                            prefix_share: float = 0.4, min_shared: int = 1) -> DataFrame:
+                            prefix_share: float = 1.0, min_shared: int = 1) -> DataFrame:
     """(name, candidate, score) pairs found through shared rare trigrams, scored exactly.
 
     Runs the fuzzy join's plan with a trigram shortlist: each name looks up
-    its rarest ``prefix_share`` of trigrams in the index's postings and only
+    its trigrams (by default all of them) in the index's postings and only
     candidates sharing ``min_shared`` of them are bounded and scored.
     """
     return fuzzy_candidates(names, candidates, cutoff, shortlist=(prefix_share, min_shared))

@@ -45,6 +45,15 @@ def user_id_conflicts(history: DataFrame, store: DataFrame, exports: DataFrame)
             .filter(F.size("user_ids") >= 2))
 
 
+def _utc_micros(table: DataFrame, column: str) -> F.Column:
+    """Microseconds since 1970 of a UTC time, whatever the session's time zone."""
+    time = F.col(column)
+    if dict(table.dtypes)[column] != "timestamp_ntz":
+        return F.unix_micros(time)
+    seconds = F.extract(F.lit("SECOND"), time).cast("decimal(18,6)") + F.minute(time) * 60 + F.hour(time) * 3600
+    return F.unix_date(F.to_date(time)) * 86_400_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def late_export_files(exports: DataFrame, max_delay_days: int = 3) -> DataFrame:
     """Files that landed more than ``max_delay_days`` after the order day in their name."""
     files = exports.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
@@ -53,8 +62,8 @@ def late_export_files(exports: DataFrame, max_delay_days: int = 3) -> DataFrame:
     out = (files.withColumn("file_day", F.to_date(file_day))
            .filter(F.col("file_day").isNotNull())
            .withColumn("delay_hours",
-                       (F.unix_micros(F.col("landed_at").cast("timestamp"))
-                        - F.unix_micros(F.col("file_day").cast("timestamp"))) / 3.6e9))
+                       (_utc_micros(exports, "landed_at")
+                        - F.unix_date("file_day") * 86_400_000_000) / 3.6e9))
     return (out.filter(F.col("delay_hours") > max_delay_days * 24)
             .select("file_name", "file_day", "landed_at", "delay_hours"))
 

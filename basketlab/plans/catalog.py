@@ -12,25 +12,12 @@ from basketlab.sources.tables import (CATALOG_FEED, ORDER_HISTORY, PRODUCT_CATAL
                                       USER_CATEGORIES, read_table)
 
 
-def catalog_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The stored catalog after merging the latest feed document."""
-    feed = read_table(spark, base, CATALOG_FEED)
-    latest = cat.latest_document(feed)
-    result = feeds.refresh(read_table(spark, base, PRODUCT_CATALOG), latest)
-    return result["catalog"].select(*cat.CATALOG_COLUMNS, "is_new")
-
-
 def refresh_catalog_result(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Final catalog, staged rows and rejects after applying every feed document."""
     return feeds.refresh(read_table(spark, base, PRODUCT_CATALOG),
                          read_table(spark, base, CATALOG_FEED))
 
 
-def catalog_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Version history of every catalog listing across fetches."""
-    return feeds.catalog_versions(read_table(spark, base, CATALOG_FEED))
-
-
 def catalog_changes_by_fetch(spark: SparkSession, base: str) -> DataFrame:
     """Listings added, dropped and moved per fetch."""
     return feeds.catalog_changes_by_fetch(read_table(spark, base, CATALOG_FEED))
@@ -64,7 +51,7 @@ SELECT 'product_catalog', 'unique_product', product_name || '|' || aisle || '|'
        count(*)
 FROM product_catalog
 WHERE product_name IS NOT NULL AND aisle IS NOT NULL AND department IS NOT NULL
-GROUP BY 3 HAVING count(*) > 1
+GROUP BY product_name, aisle, department HAVING count(*) > 1
 UNION ALL
 SELECT 'user_categories', 'unique_user', user_id, count(*)
 FROM user_categories WHERE user_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1

@@ -51,11 +51,6 @@ def unpack_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return _lines(spark, base)
 
 
-def order_line_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Raw lines and items that cannot be loaded, one reason each."""
-    return baskets.order_line_rejects(_classified(spark, base))
-
-
 def distinct_products(spark: SparkSession, base: str) -> DataFrame:
     """Distinct ordered (product, aisle) pairs, case-sensitive, with line counts."""
     return _lines(spark, base).groupBy("product", "aisle").agg(F.count(F.lit(1)).alias("lines"))

@@ -39,6 +39,7 @@ BUCKET_HISTORY = "staging_user_category"
 LABELS = "user_category"
 SEGMENTS = "user_segmentation"
 KEYS = "_keys"
+LISTING_HISTORY = "product_listing_history"
 
 
 @dataclass
@@ -59,6 +60,22 @@ def _run_table(wh: Warehouse, table: str, run_id: str) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.path(table)}/run_id={run_id}")
 
 
+def last_key(wh: Warehouse, facts: DataFrame) -> int:
+    """The greatest fact key given out so far, by the facts or by an earlier run's record."""
+    stored = wh.snapshot(KEYS)
+    given = 0 if stored is None else stored.filter(F.col("table") == FACTS).agg(F.max("last_key")).first()[0]
+    return max(max_key(facts, FACT_KEY), given or 0)
+
+
+def stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write a result as a committed table of a warehouse and return it as stored."""
+    wh = _fresh_warehouse(spark, table)
+    run_id = wh.new_run_id()
+    wh.write_snapshot(rows, table, run_id)
+    wh.commit(run_id, [(table, None)])
+    return wh.snapshot(table)
+
+
 # -- steps --------------------------------------------------------------------
 
 def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame) -> DataFrame:
@@ -94,16 +111,16 @@ def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame
 
     ``staged`` is the staged-lines table as read back from its files.
     """
-    start = max_key(facts, FACT_KEY)
+    start = last_key(wh, facts)
     lines = (staged.withColumn("batch_id", batch).drop("source")
              .withColumn("loaded_at", F.lit(run_time).cast("timestamp_ntz")))
     # Staged lines are read back from their files, so their partitions are stable.
     keyed = assign_keys(lines, FACT_KEY, start, stable=True)
     wh.append_facts(keyed.select(*FACT_COLUMNS, "batch_id"), run_id)
-    last = max_key(_run_table(wh, FACTS, run_id), FACT_KEY) or start
+    last = max_key(wh.run_facts(run_id), FACT_KEY) or start
     wh.write_snapshot(wh.spark.createDataFrame([(FACTS, int(last))], "table string, last_key long"),
                       KEYS, run_id)
-    return _run_table(wh, FACTS, run_id).select(*FACT_COLUMNS)
+    return wh.run_facts(run_id).select(*FACT_COLUMNS)
 
 
 def categorize_step(wh: Warehouse, run_id: str, history_lines: DataFrame, batch_lines: DataFrame,
@@ -226,10 +243,15 @@ def refresh_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys above the largest fact key for every store-order line of a new batch."""
-    wh = _fresh_warehouse(spark, "keys")
-    run_id = wh.new_run_id()
-    lines = baskets.unpack_order_lines(read_table(spark, base, STORE_ORDERS), None)
-    start = max_key(read_table(spark, base, ORDER_HISTORY), FACT_KEY)
+    return key_lines(_fresh_warehouse(spark, "keys"), read_table(spark, base, ORDER_HISTORY),
+                     read_table(spark, base, STORE_ORDERS))
+
+
+def key_lines(wh: Warehouse, facts: DataFrame, store: DataFrame) -> DataFrame:
+    """Give the store-order lines keys that no earlier run has given; record the last one."""
+    spark, run_id = wh.spark, wh.new_run_id()
+    lines = baskets.unpack_order_lines(store, None)
+    start = last_key(wh, facts)
     keyed = assign_keys(lines.select("source", "order_id", "item_pos", "product"), FACT_KEY, start)
     wh.write_snapshot(keyed, "_keyed_lines", run_id)
     out = _run_table(wh, "_keyed_lines", run_id)
@@ -240,6 +262,39 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def segment_users(spark: SparkSession, base: str) -> DataFrame:
+    """Recompute every customer's segmentation rows and replace the stored ones."""
+    wh = _fresh_warehouse(spark, "segments")
+    run_id = wh.new_run_id()
+    segment_step(wh, run_id, read_table(spark, base, ORDER_HISTORY))
+    wh.commit(run_id, [(SEGMENTS, None)])
+    return wh.snapshot(SEGMENTS)
+
+
+def order_line_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines and items that cannot be loaded, one reason each, kept as a table."""
+    rejected = baskets.rejects(read_table(spark, base, STORE_ORDERS), read_table(spark, base, ORDER_EXPORTS))
+    return stored(spark, LINE_REJECTS, rejected)
+
+
+def catalog_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Version history of every catalog listing across fetches, kept as a table."""
+    return stored(spark, LISTING_HISTORY, feeds.catalog_versions(read_table(spark, base, CATALOG_FEED)))
+
+
+def catalog_merge(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog after merging the latest feed document, as the new stored version."""
+    wh = _fresh_warehouse(spark, "merge")
+    run_id = wh.new_run_id()
+    result = feeds.refresh(read_table(spark, base, PRODUCT_CATALOG),
+                           cat.latest_document(read_table(spark, base, CATALOG_FEED)))
+    wh.write_snapshot(result["rejects"].select("feed_id", "pos", *feeds.TRIPLE, "reason"),
+                      CATALOG_REJECTS, run_id)
+    wh.write_snapshot(result["catalog"].select(*cat.CATALOG_COLUMNS, "is_new"), CATALOG_TABLE, run_id)
+    wh.commit(run_id, [(CATALOG_TABLE, None), (CATALOG_REJECTS, None)])
+    return wh.snapshot(CATALOG_TABLE)
+
+
 def promote_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after appending this batch's staged lines."""
     wh = _fresh_warehouse(spark, "promote")

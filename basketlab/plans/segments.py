@@ -45,11 +45,6 @@ def attach_thresholds(spark: SparkSession, base: str) -> DataFrame:
                                  seg.basket_quartiles(seg.order_totals_by_band(banded)))
 
 
-def segment_users(spark: SparkSession, base: str) -> DataFrame:
-    """Every customer's segmentation rows from the whole fact table."""
-    return seg.segment_users(_facts(spark, base))
-
-
 def segment_label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Segmentation rows and customers per band and label."""
     return seg.segment_label_counts(_facts(spark, base))

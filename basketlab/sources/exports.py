@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.text import strip_ws
+from basketlab.operators.joins import broadcast_if_small
 
 # The seven fields of an export record, as the rest of the job names them.
 EXPORT_FIELDS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
@@ -36,8 +37,9 @@ def _cp1252_c1_table() -> tuple[str, str]:
 _C1_SRC, _C1_DST = _cp1252_c1_table()
 
 # One CSV field, preceded by its comma: a quoted field (quotes doubled inside)
-# that ends at a comma or the end of the line, or an unquoted run of text.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# that ends at a comma or the end of the line, or an unquoted run of text. The
+# possessive runs keep the matcher from recursing, however long the field is.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def decode_cp1252(raw: Column) -> Column:
@@ -68,8 +70,8 @@ def export_records(exports: DataFrame) -> DataFrame:
 
     Columns: source (the file name), landed_at, line_no, text, fields,
     malformed (field count differs from the header's) and the seven export
-    fields as written. The header side holds one row per file; adaptive
-    execution broadcasts it when it is small and splits skewed files otherwise.
+    fields as written. The header side holds one row per file and is broadcast
+    after a check of its size, so that lines aren't shuffled by file.
     """
     lines = decoded_export_lines(exports)
     headers = (lines.filter(F.col("line_no") == 0)
@@ -78,7 +80,7 @@ def export_records(exports: DataFrame) -> DataFrame:
                                    lambda h: F.lower(strip_ws(h))).alias("header")))
     body = (lines.filter((F.col("line_no") != 0) & (F.col("text") != ""))
             .withColumn("fields", split_csv_line(F.col("text"))))
-    joined = body.join(headers, "file_name", "left")
+    joined = body.join(broadcast_if_small(headers), "file_name", "left")
     malformed = F.col("header").isNull() | (F.size("fields") != F.size("header"))
     bound = [F.when(~malformed,
                     F.get(F.col("fields"), F.array_position(F.col("header"), name) - 1))

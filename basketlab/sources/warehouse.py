@@ -22,11 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from basketlab.operators.joins import broadcast_if_small
+
 FACTS = "order_details"
 RUN_LOG = "_runs"
 LOG_SCHEMA = StructType([StructField("run_id", StringType()), StructField("table", StringType()),
                          StructField("batch_id", StringType()),
                          StructField("committed_at", TimestampNTZType())])
+# Fact lines with the run and batch that wrote them. The schema is given on every
+# read: a batch may hold no lines, and a batch named 0012 must stay text.
+FACT_SCHEMA = ("prod_order_details_key long, order_id string, user_id string, order_number string, "
+               "order_dow string, order_hour_of_day int, days_since_prior_order int, product string, "
+               "aisle string, department string, add_to_cart_order decimal(6,2), "
+               "loaded_at timestamp_ntz, run_id string, batch_id string")
 
 
 class Warehouse:
@@ -92,8 +100,7 @@ class Warehouse:
         if runs.limit(1).count() == 0:
             return None
         rows = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
-        # One row per committed run: the run log stays small as the data grows.
-        return rows.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
+        return rows.join(broadcast_if_small(runs), "run_id", "left_semi").drop("run_id")
 
     # -- the fact table -------------------------------------------------------
     def append_facts(self, df: DataFrame, run_id: str) -> None:
@@ -110,6 +117,12 @@ class Warehouse:
         batches = self.committed_batches()
         if batches.limit(1).count() == 0:
             return None
-        lines = self.spark.read.option("basePath", self.path(FACTS)).parquet(self.path(FACTS))
-        # One row per committed batch, read from the small run log.
-        return lines.join(F.broadcast(batches), ["run_id", "batch_id"], "left_semi")
+        lines = (self.spark.read.schema(FACT_SCHEMA).option("basePath", self.path(FACTS))
+                 .parquet(self.path(FACTS)))
+        return lines.join(broadcast_if_small(batches), ["run_id", "batch_id"], "left_semi")
+
+    def run_facts(self, run_id: str) -> DataFrame:
+        """The fact lines that one run wrote; none if its batches held no good lines."""
+        path = self.path(FACTS)
+        return (self.spark.read.schema(FACT_SCHEMA).option("basePath", path)
+                .parquet(f"{path}/run_id={run_id}"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, catalog as cat
-from basketlab.plans import ingest
+from basketlab.plans import ingest, jobs
 from basketlab.sources.exports import decode_cp1252, export_records, split_csv_line
 from basketlab.sources.tables import read_table
 from tests import bruteforce as bf
@@ -45,7 +45,7 @@ def test_unpacking_matches_python_rules(spark, base):
                             for r in _rows(base, "order_exports")]))
     want_lines, want_rejects = bf.unpack(raw)
     got_lines = [_norm(tuple(r)) for r in ingest.unpack_order_lines(spark, base).collect()]
-    got_rejects = [tuple(r) for r in ingest.order_line_rejects(spark, base).collect()]
+    got_rejects = [tuple(r) for r in jobs.order_line_rejects(spark, base).collect()]
     assert Counter(got_lines) == Counter(_norm(t) for t in want_lines)
     assert Counter(got_rejects) == Counter(want_rejects)
 

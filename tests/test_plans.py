@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlab.plans import categories, ingest, mining, reports, segments, store
+from basketlab.plans import categories, ingest, jobs, mining, reports, segments, store
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapCoGroupsInPandas",
                 "FlatMapGroupsInPandas", "PythonUDF")
@@ -16,11 +16,11 @@ def plan(df) -> str:
 
 
 JVM_ONLY = [
-    segments.segment_users, segments.segment_label_counts, categories.category_labels,
+    jobs.segment_users, segments.segment_label_counts, categories.category_labels,
     categories.category_distribution, categories.user_category_changes,
     reports.weekday_hour_heatmap, reports.top_products_by_department, reports.top_users_by_volume,
     reports.user_order_profile, reports.heavy_hitter_products, reports.data_quality_profile,
-    ingest.unpack_order_lines, ingest.order_line_rejects, ingest.lines_in_catalog,
+    ingest.unpack_order_lines, jobs.order_line_rejects, ingest.lines_in_catalog,
     ingest.enrich_exact, ingest.export_file_summary, store.latest_store_orders,
     store.orders_in_multiple_sources, store.resent_export_files, mining.reorder_rate_by_product,
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketlab.plans import categories, reports, segments
+from basketlab.plans import categories, jobs, reports, segments
 from tests.oracle import assert_same
 
 CASES = [
@@ -13,7 +13,7 @@ CASES = [
     (segments.user_totals_by_band, segments.USER_TOTALS_BY_BAND_SQL),
     (segments.basket_quartiles, segments.BASKET_QUARTILES_SQL),
     (segments.attach_thresholds, segments.ATTACH_THRESHOLDS_SQL),
-    (segments.segment_users, segments.SEGMENT_USERS_SQL),
+    (jobs.segment_users, segments.SEGMENT_USERS_SQL),
     (segments.segment_label_counts, segments.SEGMENT_LABEL_COUNTS_SQL),
     (categories.department_buckets, categories.DEPARTMENT_BUCKETS_SQL),
     (categories.user_department_totals, categories.USER_DEPARTMENT_TOTALS_SQL),
@@ -90,9 +90,9 @@ def test_approx_distinct_users_is_exact_when_small_and_close_otherwise(spark, od
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
-    sketched = {r.department_key: r.users for r in rep.approx_distinct_users_by_department(
-        facts, exact_below=0).collect()}
-    assert all(abs(sketched[k] - n) <= 0.05 * n + 1 for k, n in exact.items())
+    small = {r.department_key: r.users for r in rep.approx_distinct_users_by_department(
+        facts, log_entries=10).collect()}
+    assert all(small[k] == n if n < 1_000 else abs(small[k] - n) <= 0.15 * n for k, n in exact.items())
 
 
 def test_heavy_hitters_are_exact_sums(spark, odd_dir):
