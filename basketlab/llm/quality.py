@@ -28,7 +28,7 @@ from basketlab.llm.words import blocks, mix, word_hashes
 BUCKETS = 1 << 17        # hashed n-gram vectors
 DIMENSIONS = 8
 CHAR_SIZES = (2, 4)
-PER_CLASS = 2_000        # labelled rows of each class that the model is fitted on
+PER_CLASS = 1_000        # labelled rows of each class that the model is fitted on
 EPOCHS = 4
 THRESHOLD = 0.3          # a text with at least this score counts as good
 

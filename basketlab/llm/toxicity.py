@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from basketlab.llm.labelled import held_out, training_sample
 from basketlab.llm.quality import score_texts
 
-PER_CLASS = 1_500       # labelled rows of each class that the model is fitted on
+PER_CLASS = 600         # labelled rows of each class that the model is fitted on
 THRESHOLD = 0.5         # a text with at least this score counts as toxic
 LANDMARKS = 64
 DECAY = 0.7             # weight of every character a subsequence is stretched over
