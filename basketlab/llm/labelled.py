@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+import pickle
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +42,16 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str,
     # at most 2 * per_class ids by construction
     return (texts.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
             .select("doc_id", "text", "y"))
+
+
+def fit_on_worker(sample: DataFrame, model: type, fit: Callable[[list[str], np.ndarray], object]):
+    """Fit a model (a dataclass) on a bounded sample in one task, to spare the driver's memory."""
+    names = [f.name for f in dataclasses.fields(model)]
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "y": []}), *parts]).sort_values("doc_id")
+        fitted = fit(rows["text"].tolist(), rows["y"].to_numpy(np.int64))
+        yield pd.DataFrame({"state": [pickle.dumps({n: getattr(fitted, n) for n in names})]})
+
+    state = sample.select("doc_id", "text", "y").repartition(1).mapInPandas(run, "state binary").first()
+    return model(**pickle.loads(state[0])) if state else fit([], np.zeros(0, np.int64))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from basketlab.llm.labelled import held_out, training_sample
+from basketlab.llm.labelled import fit_on_worker, held_out, training_sample
 from basketlab.llm.words import blocks, mix, word_hashes
 
 BUCKETS = 1 << 17        # hashed n-gram vectors
@@ -117,8 +117,8 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, rate: float =
 def fit_labelled(documents: DataFrame, labels: DataFrame, label: str = "quality",
                  per_class: int = PER_CLASS) -> Classifier:
     """A classifier from a bounded sample of the rows of ``labels`` that aren't held out."""
-    rows = training_sample(documents, labels, label, per_class).toPandas().sort_values("doc_id")
-    return fit(pa.array(rows["text"], pa.large_string()), rows["y"].to_numpy(np.int64))
+    return fit_on_worker(training_sample(documents, labels, label, per_class), Classifier,
+                         lambda texts, known: fit(pa.array(texts, pa.large_string()), known))
 
 
 def score_texts(documents: DataFrame, model, column: str = "score") -> DataFrame:

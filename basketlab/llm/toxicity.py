@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.labelled import held_out, training_sample
+from basketlab.llm.labelled import fit_on_worker, held_out, training_sample
 from basketlab.llm.quality import score_texts
 
 PER_CLASS = 600         # labelled rows of each class that the model is fitted on
@@ -220,8 +220,7 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 400) -> ToxicityModel
 
 def fit_labelled(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a bounded sample of the rows of ``labels`` that aren't held out."""
-    rows = training_sample(documents, labels, "toxic", PER_CLASS).toPandas().sort_values("doc_id")
-    return fit(rows["text"].tolist(), rows["y"].to_numpy(np.int64))
+    return fit_on_worker(training_sample(documents, labels, "toxic", PER_CLASS), ToxicityModel, fit)
 
 
 def civil_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

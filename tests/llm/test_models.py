@@ -100,3 +100,14 @@ def test_pipeline_keeps_columns_and_packs(spark, small_dir):
         assert 0 < kept.count() <= docs.count()
     packed = corpus_pipeline.run(spark, small_dir)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_scores_without_labels_or_texts(spark):
+    docs = spark.createDataFrame([(1, None, 2.0), (2, "", 2.0), (None, "some words", 2.0)],
+                                 "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(1, None, None), (9, 1, 0)], "doc_id long, quality int, toxic int")
+    for scores in (quality.quality_scores(docs, labels), toxicity.toxicity_scores(docs, labels)):
+        rows = scores.collect()
+        assert len(rows) == 3 and all(0 <= r.score <= 1 for r in rows)
+    assert quality.good_documents(docs, labels).collect() == docs.collect()
+    assert quality.quality_scores(docs.limit(0), labels).count() == 0
