@@ -242,7 +242,9 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
 
     # a hub that belongs to another family as well stays with its own here
     one = families.groupBy("name").agg(F.max_by("family", F.col("family") == F.col("name")).alias("family"))
-    known = materialize(one.join(groups, "name", "left"))
+    # how many of a set's prefix tokens any other set has, which bounds what a pair can share
+    met_by_any = index.groupBy("name").agg(F.count("*").alias("met"))
+    known = materialize(met_by_any.join(one, "name", "left").join(groups, "name", "left"))
     named = (index.select("token", "name", "n", "pos").join(broadcast_if_small(known), "name", "left")
              .withColumns({"label": F.coalesce("label", "name"), "family": F.coalesce("family", "name")}))
     whole = Window.partitionBy("token")
@@ -253,7 +255,7 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
     blocks = materialize(named.withColumn("block", block))
     left = blocks.select("token", F.explode(F.array(F.col("block"), F.col("block") + 1))
                          .alias("block"), *[F.col(c).alias(f"{c}_a") for c in
-                                            ("name", "n", "pos", "label", "family")])
+                                            ("name", "n", "pos", "label", "family", "met")])
     need = (F.col("n_a") + F.col("n")) * percent / (100 + percent) - 1e-6
     reach = F.least("pos_a", "pos") + F.least(F.col("n_a") - F.col("pos_a"),
                                               F.col("n") - F.col("pos"))
@@ -262,7 +264,8 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
             .filter((F.col("label_a") != F.col("label")) & (F.col("family_a") != F.col("family"))
                     & ((F.col("n_a") < F.col("n"))
                        | ((F.col("n_a") == F.col("n")) & (F.col("name_a") < F.col("name"))))
-                    & (F.col("n_a") * 100 >= F.col("n") * percent) & (reach >= need))
+                    & (F.col("n_a") * 100 >= F.col("n") * percent) & (reach >= need)
+                    & (F.least("met_a", "met") + beyond >= need))
             .groupBy(F.col("name_a").alias("a"), F.col("name").alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.first(need).alias("need"),
                  F.first(beyond).alias("beyond"))
