@@ -8,7 +8,6 @@ from pyspark.sql.window import Window
 
 from basketlab.functions.labels import recency_band
 from basketlab.functions.text import department_key, product_key, strip_ws
-from basketlab.operators.joins import broadcast_if_small
 from basketlab.session import materialize
 
 QTY = "add_to_cart_order"

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketlab.operators import catalog as cat, feeds
+from basketlab.operators import feeds
 from basketlab.operators.quality import check_constraints as check
-from basketlab.sources.feed import catalog_feed_scan
 from basketlab.sources.tables import (CATALOG_FEED, ORDER_HISTORY, PRODUCT_CATALOG,
                                       USER_CATEGORIES, read_table)
 
