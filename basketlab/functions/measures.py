@@ -8,6 +8,8 @@ number, and its absolute value is rounded half up.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def is_bad_number(text: Column) -> Column:
     return ~is_missing(text) & ~t.rlike(NUMBER_PATTERN)
 
 
+def wall_time(t: dt.datetime | None) -> Column:
+    """A literal timestamp without time zone, whatever the session's zone."""
+    return F.lit(None if t is None else t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_number(text: Column) -> Column:
     """The absolute value of the text as a double, NULL when missing or bad."""
     t = strip_ws(text)

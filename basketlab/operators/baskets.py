@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.measures import (does_not_fit, is_bad_number, parse_number, round_int,
                                          round_quantity)
 from basketlab.functions.text import char_len, strip_ws
-from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY
+from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY, STORE_SOURCE
 from basketlab.sources.exports import EXPORT_FIELDS, export_records
 from basketlab.sources.store import store_orders_scan
 from basketlab.sources.tables import spread
@@ -41,7 +41,9 @@ def raw_orders(store: DataFrame | None, exports: DataFrame | None) -> DataFrame:
     """Both sources as one table of raw records, all fields as text.
 
     Columns: source, order_id, user_id, order_number, order_dow, hour, gap,
-    order_detail, malformed, line_text (the decoded export line, else NULL).
+    order_detail, malformed, line_text (the decoded export line, else NULL),
+    landed_at and line_no (exports only), and sent_at, when this version of the
+    order was written or landed.
     """
     parts = []
     if store is not None:
@@ -52,20 +54,38 @@ def raw_orders(store: DataFrame | None, exports: DataFrame | None) -> DataFrame:
             F.col("days_since_prior_order").cast("string").alias("gap"),
             "order_detail", F.lit(False).alias("malformed"),
             F.lit(None).cast("string").alias("line_text"),
-            F.lit(None).cast("timestamp_ntz").alias("landed_at")))
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+            F.lit(None).cast("int").alias("line_no"), F.col("modified_at").alias("sent_at")))
     if exports is not None:
         e = export_records(spread(exports))
         parts.append(e.select(
             "source", *EXPORT_FIELDS[:4],
             F.col("order_hour_of_day").alias("hour"),
             F.col("days_since_prior_order").alias("gap"),
-            "order_detail", "malformed", F.col("text").alias("line_text"), "landed_at"))
+            "order_detail", "malformed", F.col("text").alias("line_text"), "landed_at",
+            "line_no", F.col("landed_at").alias("sent_at")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def newest_orders(raw: DataFrame) -> DataFrame:
+    """The newest record of every order id, compared as stripped text.
+
+    The latest sent wins; ties go to the store, then to the greatest file name
+    and line. Malformed lines and records without an id are left out. ``max``
+    of a struct combines before the shuffle, however often an order was sent.
+    """
+    rank = ["sent_at", "from_store", "source", "line_no"]
+    rest = [c for c in raw.columns if c not in rank]
+    return (raw.filter(~F.col("malformed") & (strip_ws("order_id") != ""))
+            .withColumn("from_store", F.col("source") == STORE_SOURCE)
+            .groupBy(strip_ws("order_id").alias("id"))
+            .agg(F.max(F.struct(*rank, *rest)).alias("newest"))
+            .select(*[F.col(f"newest.{c}").alias(c) for c in raw.columns]))
+
+
 def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
                    field_sep: str = FIELD_SEP) -> DataFrame:
     """One row per rejected unit or basket item, with ``reason`` NULL for good lines."""

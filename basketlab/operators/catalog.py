@@ -142,7 +142,8 @@ def merge_catalog(catalog: DataFrame, staged: DataFrame, start_after: int) -> Da
     kept = (catalog.join(staged.select("product_name", "aisle", "department").distinct(),
                          cond[0] & cond[1] & cond[2], "left_anti")
             .select(*CATALOG_COLUMNS).withColumn("is_new", F.lit(False)))
-    added = (assign_ordered_keys(staged, CATALOG_KEY, start_after, ["feed_id", "pos"])
+    added = (assign_ordered_keys(staged, CATALOG_KEY, start_after,
+                                 ["feed_id", "pos", "product_name", "aisle"])
              .select(*CATALOG_COLUMNS).withColumn("is_new", F.lit(True)))
     return kept.unionByName(added)
 

@@ -31,11 +31,12 @@ def user_department_totals(facts: DataFrame) -> DataFrame:
         F.sum(QTY).cast(DEC).alias("quantity"), F.count(F.lit(1)).alias("lines"))
 
 
-def user_bucket_totals(lines: DataFrame, rules: BucketRules = DEFAULT_BUCKETS) -> DataFrame:
-    """Per customer: the sum of each bucket (NULL when empty) and the total."""
+def user_bucket_totals(lines: DataFrame, rules: BucketRules = DEFAULT_BUCKETS,
+                       by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Per customer (or other group): the sum of each bucket (NULL when empty) and the total."""
     flags = bucket_flags(F.col("department"), rules)
     q = F.col(QTY)
-    return lines.groupBy("user_id").agg(
+    return lines.groupBy(*by).agg(
         F.sum(F.when(flags["mom"], q)).cast(DEC).alias("mom_qty"),
         F.sum(F.when(flags["single"], q)).cast(DEC).alias("single_qty"),
         F.sum(F.when(flags["pet"], q)).cast(DEC).alias("pet_qty"),
@@ -66,6 +67,26 @@ def category_labels(totals: DataFrame, rules: BucketRules = DEFAULT_BUCKETS) ->
                        F.col("total"), rules).alias("user_category"))
 
 
+def category_history(facts: DataFrame, rules: BucketRules = DEFAULT_BUCKETS) -> DataFrame:
+    """Each customer's labels over the load days, with the days between which each held.
+
+    Lines are summed per customer and day first, so the running totals order a
+    few rows per customer, however many lines one of them has.
+    """
+    daily = user_bucket_totals(facts.withColumn("day", F.to_date("loaded_at")), rules,
+                               ("user_id", "day"))
+    days = Window.partitionBy("user_id").orderBy("day")
+    so_far = daily.select("user_id", "day", *[
+        F.sum(c).over(days).cast(DEC).alias(c) for c in ("mom_qty", "single_qty", "pet_qty", "total")])
+    labelled = so_far.select("user_id", "day", category_label(
+        F.col("mom_qty"), F.col("single_qty"), F.col("pet_qty"), F.col("total"), rules)
+        .alias("user_category"))
+    changed = (labelled.withColumn("previous", F.lag("user_category").over(days))
+               .filter(~F.col("user_category").eqNullSafe(F.col("previous"))))
+    return changed.select("user_id", "user_category", F.col("day").alias("valid_from"),
+                          F.lead("day").over(days).alias("valid_to"))
+
+
 def category_distribution(labels: DataFrame) -> DataFrame:
     """Customers per label and their share of all labelled rows.
 

@@ -33,12 +33,12 @@ class Ingested:
     best: DataFrame
 
 
-def ingest(lines: DataFrame, item_rejects: DataFrame, catalog: DataFrame,
-           cutoff: float = FUZZY_CUTOFF) -> Ingested:
-    """Match typed order lines to the catalog, repairing misses by fuzzy name."""
+def ingest(items: DataFrame, catalog: DataFrame, cutoff: float = FUZZY_CUTOFF) -> Ingested:
+    """Match classified basket items to the catalog, repairing misses by fuzzy name."""
+    lines = items.filter(F.col("reason").isNull()).select(*LINE_COLUMNS, "raw")
     matched = cat.match_lines(lines, catalog)
     exact = matched.filter(F.col("matched")).select(*cat.ENRICHED_COLUMNS)
-    unmatched = matched.filter(~F.col("matched")).select(*LINE_COLUMNS)
+    unmatched = matched.filter(~F.col("matched")).select(*LINE_COLUMNS, "raw")
     # Scored once: the staged lines and the rejects both depend on the matches.
     candidates = materialize(fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
                                                     fuzzy.candidate_names(catalog), cutoff))
@@ -47,8 +47,7 @@ def ingest(lines: DataFrame, item_rejects: DataFrame, catalog: DataFrame,
     no_match = (unmatched.join(best.select(F.col("name").alias("product")), "product",
                                "left_anti")
                 .select("source", "order_id", "item_pos",
-                        F.lit(baskets.NO_MATCH).alias("reason"),
-                        F.concat_ws("|", "product", "aisle").alias("raw")))
+                        F.lit(baskets.NO_MATCH).alias("reason"), "raw"))
     staged = exact.unionByName(repaired)
-    rejects = item_rejects.unionByName(no_match)
+    rejects = baskets.order_line_rejects(items).unionByName(no_match)
     return Ingested(staged, rejects, exact, repaired, unmatched, candidates, best)

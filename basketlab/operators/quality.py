@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _duplicates(df: DataFrame, table: str, constraint: str, key: list[str],
@@ -41,3 +42,15 @@ def check_constraints(catalog: DataFrame, facts: DataFrame, labels: DataFrame) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def first_loads(facts: DataFrame) -> DataFrame:
+    """Fact lines loaded on the first day that their content was; later repeats are dropped.
+
+    Content is every column but the key and the load time. Equal lines of one
+    day all stay, such as a product listed twice in a basket.
+    """
+    content = [c for c in facts.columns if c not in ("prod_order_details_key", "loaded_at")]
+    first = F.min(F.to_date("loaded_at")).over(Window.partitionBy(*content))
+    return (facts.withColumn("first_day", first)
+            .filter(F.to_date("loaded_at") == F.col("first_day")).drop("first_day"))

@@ -6,10 +6,13 @@ three bands are grouped together, instead of one filtered pass per band.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.labels import recency_band, segment_label
+from basketlab.functions.measures import wall_time
 from basketlab.rules import DEFAULT_SEGMENTS, SegmentRules
 
 QTY = "add_to_cart_order"
@@ -100,6 +103,26 @@ def segment_users(facts: DataFrame, rules: SegmentRules = DEFAULT_SEGMENTS) -> D
     return label_segments(attached, rules).select("user_id", "user_segmentation")
 
 
+def segment_changes(facts: DataFrame, earlier: dt.datetime,
+                    rules: SegmentRules = DEFAULT_SEGMENTS) -> DataFrame:
+    """Customers and labels whose row counts differ between an earlier run and one over all facts."""
+    before = segment_users(facts.filter(F.col("loaded_at") < wall_time(earlier)), rules)
+    after = segment_users(facts, rules)
+    both = before.withColumn("late", F.lit(0)).unionByName(after.withColumn("late", F.lit(1)))
+    return (both.groupBy("user_id", "user_segmentation")
+            .agg(F.sum(1 - F.col("late")).alias("rows_before"), F.sum("late").alias("rows_after"))
+            .filter(F.col("rows_before") != F.col("rows_after")))
+
+
+def campaign_list(labels: DataFrame, segmentation: DataFrame) -> DataFrame:
+    """Every customer with an id once: their category and the segments they qualify for."""
+    mine = (segmentation.filter(F.col("user_segmentation") != "").groupBy("user_id")
+            .agg(F.array_sort(F.collect_set("user_segmentation")).alias("segments")))
+    return (labels.filter(F.col("user_id").isNotNull()).join(mine, "user_id", "left")
+            .select("user_id", "user_category",
+                    F.coalesce("segments", F.array().cast("array<string>")).alias("segments")))
+
+
 def segment_label_counts(facts: DataFrame, rules: SegmentRules = DEFAULT_SEGMENTS) -> DataFrame:
     """Rows and distinct customers per (band, label)."""
     banded = recency_bands(facts, rules)

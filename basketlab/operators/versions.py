@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.functions.measures import wall_time
+
 STORE_COLUMNS = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
                  "days_since_prior_order", "order_detail", "modified_at"]
 
@@ -31,9 +33,9 @@ def store_orders_changed_since(store: DataFrame, watermark) -> DataFrame:
     ``new_watermark`` is the greatest selected modified_at; it is one scalar,
     computed by its own small aggregation and attached as a literal.
     """
-    changed = latest_store_orders(store.filter(F.col("modified_at") > F.lit(watermark)))
+    changed = latest_store_orders(store.filter(F.col("modified_at") > wall_time(watermark)))
     new_mark = changed.agg(F.max("modified_at")).first()[0]
-    return changed.withColumn("new_watermark", F.lit(new_mark).cast("timestamp_ntz"))
+    return changed.withColumn("new_watermark", wall_time(new_mark))
 
 
 def order_version_conflicts(store: DataFrame) -> DataFrame:

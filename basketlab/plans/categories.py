@@ -37,6 +37,11 @@ def category_labels(spark: SparkSession, base: str) -> DataFrame:
     return cat.category_labels(cat.user_bucket_totals(_facts(spark, base)))
 
 
+def customer_category_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's labels over the fact loads, and when each held."""
+    return cat.category_history(_facts(spark, base))
+
+
 def category_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Customers per category label."""
     return cat.category_distribution(category_labels(spark, base))

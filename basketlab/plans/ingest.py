@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, catalog as cat, fuzzy, similarity_join
 from basketlab.operators.joins import broadcast_if_small
-from basketlab.plans.jobs import ingest_step
+from basketlab.plans.jobs import ingest_step, stored
 from basketlab.session import materialize, scratch_path
 from basketlab.sources import exports as ex, feed as fd, store as st
-from basketlab.sources.tables import (CATALOG_FEED, ORDER_EXPORTS, PRODUCT_CATALOG, STORE_ORDERS,
-                                      read_table)
+from basketlab.sources.tables import (CATALOG_FEED, FEED_DOCUMENTS, ORDER_EXPORTS, PRODUCT_CATALOG,
+                                      STORE_ORDERS, read_table)
 from basketlab.sources.warehouse import Warehouse
 
 
@@ -36,6 +36,21 @@ def catalog_feed_scan(spark: SparkSession, base: str) -> DataFrame:
     return fd.catalog_feed_scan(read_table(spark, base, CATALOG_FEED))
 
 
+def feed_document_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog items of landed JSON documents; unreadable documents are kept as a table."""
+    documents = read_table(spark, base, FEED_DOCUMENTS)
+    stored(spark, "unreadable_feed_documents", fd.unreadable_documents(documents))
+    return fd.feed_document_scan(documents)
+
+
+def export_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order records of every CSV file in a folder; malformed lines are kept as a table."""
+    exports = ex.read_export_folder(spark, folder)
+    malformed = ex.export_records(exports).filter("malformed")
+    stored(spark, "malformed_export_lines", malformed.select("source", "line_no", "text"))
+    return ex.export_csv_scan(exports)
+
+
 def export_csv_scan(spark: SparkSession, base: str) -> DataFrame:
     """Export lines parsed into raw order records, bound by header name."""
     return ex.export_csv_scan(read_table(spark, base, ORDER_EXPORTS))

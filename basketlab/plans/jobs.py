@@ -13,11 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.functions.measures import wall_time
+from basketlab.functions.text import strip_ws
 from basketlab.operators import baskets, catalog as cat, categories, feeds, segments
 from basketlab.operators.ingest import ingest
+from basketlab.operators.joins import broadcast_if_small
 from basketlab.operators.keys import assign_keys, max_key
+from basketlab.operators.quality import first_loads
+from basketlab.operators.sources_audit import resent_export_files
 from basketlab.rules import STORE_SOURCE
 from basketlab.session import scratch_path
+from basketlab.sources.feed import catalog_feed_scan
 from basketlab.sources.tables import (CATALOG_FEED, ORDER_EXPORTS, ORDER_HISTORY, PRODUCT_CATALOG,
                                       STORE_ORDERS, USER_CATEGORIES, read_table)
 from basketlab.sources.warehouse import FACTS, Warehouse
@@ -40,6 +46,8 @@ LABELS = "user_category"
 SEGMENTS = "user_segmentation"
 KEYS = "_keys"
 LISTING_HISTORY = "product_listing_history"
+# Complete versions of the facts, for jobs that replace lines instead of adding them.
+FACT_VERSIONS = "order_details_version"
 
 
 @dataclass
@@ -56,10 +64,6 @@ def initial_state(spark: SparkSession, base: str) -> State:
                  read_table(spark, base, USER_CATEGORIES))
 
 
-def _run_table(wh: Warehouse, table: str, run_id: str) -> DataFrame:
-    return wh.spark.read.parquet(f"{wh.path(table)}/run_id={run_id}")
-
-
 def last_key(wh: Warehouse, facts: DataFrame) -> int:
     """The greatest fact key given out so far, by the facts or by an earlier run's record."""
     stored = wh.snapshot(KEYS)
@@ -86,23 +90,28 @@ def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame
     wh.write_snapshot(result["rejects"].select("feed_id", "pos", *feeds.TRIPLE, "reason"),
                       CATALOG_REJECTS, run_id)
     wh.write_snapshot(result["catalog"].select(*cat.CATALOG_COLUMNS), CATALOG_TABLE, run_id)
-    return _run_table(wh, CATALOG_TABLE, run_id)
+    return wh.written(CATALOG_TABLE, run_id)
 
 
 def ingest_step(wh: Warehouse, run_id: str, store: DataFrame | None, exports: DataFrame | None,
                 catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Unpack and match both sources; replace the staged lines and rejects tables.
+    """Unpack and match both sources; replace the staged lines and rejects tables."""
+    return ingest_raw(wh, run_id, baskets.raw_orders(store, exports), catalog)
+
+
+def ingest_raw(wh: Warehouse, run_id: str, raw: DataFrame,
+               catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unpack and match raw order records; replace the staged lines and rejects tables.
 
     The classified items are written once and read back, so the fuzzy step and
     both outputs reuse them instead of re-reading and re-parsing the sources.
     """
-    classified = baskets.classify_items(baskets.raw_orders(store, exports))
-    wh.write_snapshot(classified, "_classified_items", run_id)
-    items = _run_table(wh, "_classified_items", run_id)
-    result = ingest(baskets.order_lines(items), baskets.order_line_rejects(items), catalog)
+    wh.write_snapshot(baskets.classify_items(raw), "_classified_items", run_id)
+    items = wh.written("_classified_items", run_id)
+    result = ingest(items, catalog)
     wh.write_snapshot(result.staged, LINE_STAGING, run_id)
     wh.write_snapshot(result.rejects, LINE_REJECTS, run_id)
-    return _run_table(wh, LINE_STAGING, run_id), _run_table(wh, LINE_REJECTS, run_id)
+    return wh.written(LINE_STAGING, run_id), wh.written(LINE_REJECTS, run_id)
 
 
 def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame,
@@ -113,7 +122,7 @@ def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame
     """
     start = last_key(wh, facts)
     lines = (staged.withColumn("batch_id", batch).drop("source")
-             .withColumn("loaded_at", F.lit(run_time).cast("timestamp_ntz")))
+             .withColumn("loaded_at", wall_time(run_time)))
     # Staged lines are read back from their files, so their partitions are stable.
     keyed = assign_keys(lines, FACT_KEY, start, stable=True)
     wh.append_facts(keyed.select(*FACT_COLUMNS, "batch_id"), run_id)
@@ -129,7 +138,7 @@ def categorize_step(wh: Warehouse, run_id: str, history_lines: DataFrame, batch_
     batch_totals = categories.user_bucket_totals(batch_lines)
     wh.write_snapshot(batch_totals, BUCKET_HISTORY, run_id)
     history = categories.user_bucket_totals(history_lines).unionByName(
-        _run_table(wh, BUCKET_HISTORY, run_id))
+        wh.written(BUCKET_HISTORY, run_id))
     resummed = history.groupBy("user_id").agg(
         *[F.sum(c).cast("decimal(38,2)").alias(c)
           for c in ("mom_qty", "single_qty", "pet_qty", "mystery_qty", "total")])
@@ -137,13 +146,13 @@ def categorize_step(wh: Warehouse, run_id: str, history_lines: DataFrame, batch_
     upserted = categories.category_upsert(stored_labels, labels,
                                           max_key(stored_labels, "user_category_key"))
     wh.write_snapshot(upserted, LABELS, run_id)
-    return _run_table(wh, LABELS, run_id)
+    return wh.written(LABELS, run_id)
 
 
 def segment_step(wh: Warehouse, run_id: str, facts: DataFrame) -> DataFrame:
     """Recompute segmentation from the whole fact table; truncate and reload it."""
     wh.write_snapshot(segments.segment_users(facts), SEGMENTS, run_id)
-    return _run_table(wh, SEGMENTS, run_id)
+    return wh.written(SEGMENTS, run_id)
 
 
 # -- whole runs -----------------------------------------------------------------
@@ -254,7 +263,7 @@ def key_lines(wh: Warehouse, facts: DataFrame, store: DataFrame) -> DataFrame:
     start = last_key(wh, facts)
     keyed = assign_keys(lines.select("source", "order_id", "item_pos", "product"), FACT_KEY, start)
     wh.write_snapshot(keyed, "_keyed_lines", run_id)
-    out = _run_table(wh, "_keyed_lines", run_id)
+    out = wh.written("_keyed_lines", run_id)
     last = max_key(out, FACT_KEY) or start
     wh.write_snapshot(spark.createDataFrame([(FACTS, int(last))], "table string, last_key long"),
                       KEYS, run_id)
@@ -282,17 +291,90 @@ def catalog_versions(spark: SparkSession, base: str) -> DataFrame:
     return stored(spark, LISTING_HISTORY, feeds.catalog_versions(read_table(spark, base, CATALOG_FEED)))
 
 
+def merge_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame,
+               ordered: DataFrame | None = None) -> DataFrame:
+    """Merge the latest feed document into the catalog; write rejects and the new version.
+
+    Given ``ordered``, the (product, aisle) pairs that orders name, the pairs
+    that the document lacks are staged with it, without a department.
+    """
+    items = cat.dedupe_feed(catalog_feed_scan(cat.latest_document(feed)))
+    staged, rejected = cat.split_over_long(items)
+    if ordered is not None:
+        staged = staged.unionByName(cat.discover_products(ordered, items), allowMissingColumns=True)
+    wh.write_snapshot(rejected.select("feed_id", "pos", *feeds.TRIPLE, "reason"), CATALOG_REJECTS, run_id)
+    wh.write_snapshot(staged, CATALOG_STAGING, run_id)
+    merged = cat.merge_catalog(catalog, wh.written(CATALOG_STAGING, run_id),
+                               max_key(catalog, cat.CATALOG_KEY))
+    wh.write_snapshot(merged, CATALOG_TABLE, run_id)
+    wh.commit(run_id, [(CATALOG_TABLE, None), (CATALOG_STAGING, None), (CATALOG_REJECTS, None)])
+    return wh.snapshot(CATALOG_TABLE)
+
+
 def catalog_merge(spark: SparkSession, base: str) -> DataFrame:
     """The catalog after merging the latest feed document, as the new stored version."""
     wh = _fresh_warehouse(spark, "merge")
+    return merge_step(wh, wh.new_run_id(), read_table(spark, base, PRODUCT_CATALOG),
+                      read_table(spark, base, CATALOG_FEED))
+
+
+def merge_discovered_products(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog after merging the latest feed and the products that only orders name."""
+    wh = _fresh_warehouse(spark, "discover")
+    lines = baskets.unpack_order_lines(read_table(spark, base, STORE_ORDERS),
+                                       read_table(spark, base, ORDER_EXPORTS))
+    return merge_step(wh, wh.new_run_id(), read_table(spark, base, PRODUCT_CATALOG),
+                      read_table(spark, base, CATALOG_FEED), lines.select("product", "aisle").distinct())
+
+
+def catalog_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Over-long items of every feed document, kept as a table."""
+    items = cat.dedupe_feed(catalog_feed_scan(read_table(spark, base, CATALOG_FEED)))
+    return stored(spark, CATALOG_REJECTS, cat.split_over_long(items)[1])
+
+
+def staged_order_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that one ingestion of both sources rejects, kept as a table."""
+    wh = _fresh_warehouse(spark, "rejects")
     run_id = wh.new_run_id()
-    result = feeds.refresh(read_table(spark, base, PRODUCT_CATALOG),
-                           cat.latest_document(read_table(spark, base, CATALOG_FEED)))
-    wh.write_snapshot(result["rejects"].select("feed_id", "pos", *feeds.TRIPLE, "reason"),
-                      CATALOG_REJECTS, run_id)
-    wh.write_snapshot(result["catalog"].select(*cat.CATALOG_COLUMNS, "is_new"), CATALOG_TABLE, run_id)
-    wh.commit(run_id, [(CATALOG_TABLE, None), (CATALOG_REJECTS, None)])
-    return wh.snapshot(CATALOG_TABLE)
+    ingest_step(wh, run_id, read_table(spark, base, STORE_ORDERS),
+                read_table(spark, base, ORDER_EXPORTS), read_table(spark, base, PRODUCT_CATALOG))
+    wh.commit(run_id, [(LINE_STAGING, None), (LINE_REJECTS, None)])
+    return wh.snapshot(LINE_REJECTS)
+
+
+def remove_replayed_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The facts without the lines that a repeated batch loaded again, as a new version."""
+    return stored(spark, FACT_VERSIONS, first_loads(read_table(spark, base, ORDER_HISTORY)))
+
+
+def replace_orders_step(wh: Warehouse, facts: DataFrame, store: DataFrame, exports: DataFrame,
+                        catalog: DataFrame, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load the newest version of every order in place of its stored lines.
+
+    Files sent again under a new name are left out. An order whose newest
+    version has no good line keeps its stored lines.
+    """
+    run_id = wh.new_run_id()
+    resent = broadcast_if_small(resent_export_files(exports).select("file_name"))
+    raw = baskets.raw_orders(store, exports.join(resent, "file_name", "left_anti"))
+    staged, _ = ingest_raw(wh, run_id, baskets.newest_orders(raw), catalog)
+    replaced = staged.select(strip_ws("order_id").alias("id")).distinct()
+    kept = facts.join(replaced, strip_ws(facts["order_id"]) == replaced["id"], "left_anti")
+    added = assign_keys(staged.withColumn("loaded_at", wall_time(run_time)), FACT_KEY,
+                        last_key(wh, facts), stable=True)
+    wh.write_snapshot(kept.select(*FACT_COLUMNS).unionByName(added.select(*FACT_COLUMNS)),
+                      FACT_VERSIONS, run_id)
+    wh.commit(run_id, [(FACT_VERSIONS, None), (LINE_STAGING, None), (LINE_REJECTS, None)])
+    return wh.snapshot(FACT_VERSIONS)
+
+
+def merge_orders_into_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The facts after each new order replaced its earlier version."""
+    return replace_orders_step(
+        _fresh_warehouse(spark, "replace"), read_table(spark, base, ORDER_HISTORY),
+        read_table(spark, base, STORE_ORDERS), read_table(spark, base, ORDER_EXPORTS),
+        read_table(spark, base, PRODUCT_CATALOG))
 
 
 def promote_order_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import segments as seg
+from basketlab.operators.categories import category_labels, user_bucket_totals
 from basketlab.plans.sqltext import BAND
 from basketlab.sources.tables import ORDER_HISTORY, read_table
 
@@ -50,6 +53,18 @@ def segment_label_counts(spark: SparkSession, base: str) -> DataFrame:
     return seg.segment_label_counts(_facts(spark, base))
 
 
+def segment_changes(spark: SparkSession, base: str,
+                    earlier: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Customers whose segmentation changed since the run at an earlier time."""
+    return seg.segment_changes(_facts(spark, base), earlier)
+
+
+def customer_campaign_list(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer once, with their category and the segments they qualify for."""
+    facts = _facts(spark, base)
+    return seg.campaign_list(category_labels(user_bucket_totals(facts)), seg.segment_users(facts))
+
+
 RECENCY_BANDS_SQL = f"""
 SELECT prod_order_details_key, user_id, order_id, order_dow, days_since_prior_order,
        add_to_cart_order, {BAND} AS band

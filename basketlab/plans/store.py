@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.operators import sources_audit as audit, versions
+from basketlab.session import scratch_path
 from basketlab.sources.tables import ORDER_EXPORTS, ORDER_HISTORY, STORE_ORDERS, read_table
+from basketlab.sources.warehouse import Warehouse
 
 # Default watermark of the incremental store extract.
 DEFAULT_WATERMARK = dt.datetime(2026, 4, 1, 0, 0, 0)
+EXTRACT = "changed_store_orders"
+WATERMARK = "_store_watermark"
 
 
 def latest_store_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -21,7 +26,22 @@ def latest_store_orders(spark: SparkSession, base: str) -> DataFrame:
 def store_orders_changed_since(spark: SparkSession, base: str,
                                watermark: dt.datetime = DEFAULT_WATERMARK) -> DataFrame:
     """Store order versions written after the watermark, newest per order."""
-    return versions.store_orders_changed_since(read_table(spark, base, STORE_ORDERS), watermark)
+    wh = Warehouse(spark, scratch_path(spark, "extract"))
+    return extract_changes(wh, read_table(spark, base, STORE_ORDERS), watermark)
+
+
+def extract_changes(wh: Warehouse, store: DataFrame,
+                    first_watermark: dt.datetime = DEFAULT_WATERMARK) -> DataFrame:
+    """Orders changed since the last extract; its watermark is stored for the next one."""
+    kept = wh.snapshot(WATERMARK)
+    watermark = first_watermark if kept is None else kept.first()["watermark"]
+    run_id = wh.new_run_id()
+    wh.write_snapshot(versions.store_orders_changed_since(store, watermark), EXTRACT, run_id)
+    changed = wh.written(EXTRACT, run_id)
+    reached = changed.agg(F.max("new_watermark")).first()[0] or watermark
+    wh.write_snapshot(wh.spark.createDataFrame([(reached,)], "watermark timestamp_ntz"), WATERMARK, run_id)
+    wh.commit(run_id, [(EXTRACT, None), (WATERMARK, None)])
+    return changed
 
 
 def order_version_conflicts(spark: SparkSession, base: str) -> DataFrame:

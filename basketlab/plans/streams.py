@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlab.plans.jobs import LINE_STAGING, ingest_step
 from basketlab.session import scratch_path
 from basketlab.sources.tables import (ORDER_EXPORTS, ORDER_HISTORY, PRODUCT_CATALOG, STORE_ORDERS,
-                                      read_table, table_glob)
+                                      USER_CATEGORIES, read_table, table_glob)
 from basketlab.sources.warehouse import Warehouse
 from basketlab.streaming import jobs as sj
 
@@ -43,3 +44,17 @@ def stream_reject_monitor(spark: SparkSession, base: str) -> DataFrame:
     wh, ckpt = _setup(spark, "stream-rejects")
     schema = read_table(spark, base, ORDER_EXPORTS).schema
     return sj.stream_reject_monitor(spark, table_glob(base, ORDER_EXPORTS), schema, wh, ckpt)
+
+
+def stream_user_categories(spark: SparkSession, base: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Customer labels kept current while the lines that an ingestion staged stream in."""
+    wh, ckpt = _setup(spark, "stream-labels")
+    run_id = wh.new_run_id()
+    staged, _ = ingest_step(wh, run_id, read_table(spark, base, STORE_ORDERS),
+                            read_table(spark, base, ORDER_EXPORTS),
+                            read_table(spark, base, PRODUCT_CATALOG))
+    return sj.stream_user_categories(
+        spark, f"{wh.path(LINE_STAGING)}/run_id={run_id}", staged.schema,
+        read_table(spark, base, ORDER_HISTORY), read_table(spark, base, USER_CATEGORIES), wh, ckpt,
+        max_files_per_trigger)

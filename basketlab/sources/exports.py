@@ -7,8 +7,9 @@ count differs from their header's are kept aside as malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlab.functions.text import strip_ws
 from basketlab.operators.joins import broadcast_if_small
@@ -42,6 +43,32 @@ _C1_SRC, _C1_DST = _cp1252_c1_table()
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file in a folder: file_name, landed_at, line_no and the raw bytes.
+
+    Large files are read in splits. A line's number is the count of lines in
+    its file's earlier splits plus its place in its own, so no file has to go
+    through one task. The file's last write counts as its landing time.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder)
+    written = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
+    rows = text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        written.cast("timestamp_ntz").alias("landed_at"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").cast("binary").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (rows.groupBy("file_name", "split")
+              .agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("file_name", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+                                             - F.col("first")).alias("shift")))
+    without_return = F.expr("CASE WHEN substring(line, -1, 1) = X'0D' "
+                            "THEN substring(line, 1, length(line) - 1) ELSE line END")
+    return rows.join(broadcast_if_small(splits), ["file_name", "split"]).select(
+        "file_name", "landed_at", (F.col("row") + F.col("shift")).cast("int").alias("line_no"),
+        without_return.alias("line"))
+
+
 def decode_cp1252(raw: Column) -> Column:
     """Decode windows-1252 bytes to text, inside the JVM."""
     return F.translate(F.decode(raw, "ISO-8859-1"), _C1_SRC, _C1_DST)

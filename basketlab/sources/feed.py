@@ -6,10 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed feed documents (one JSON document per file, any key case)."""
-    df = spark.read.option("multiLine", True).json(path)
-    return df.toDF(*[c.lower() for c in df.columns])
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed documents, one JSON file each: feed_id, fetched_at and the bytes.
+
+    The id is the number in the file's name; the fetch time is when the file
+    was written, in UTC.
+    """
+    name = F.element_at(F.split("path", "/"), -1)
+    written = F.to_utc_timestamp("modificationTime", F.current_timezone())
+    return spark.read.format("binaryFile").load(folder).select(
+        F.regexp_extract(name, "([0-9]+)", 1).try_cast("bigint").alias("feed_id"),
+        written.cast("timestamp_ntz").alias("fetched_at"), F.col("content").alias("document"))
+
+
+def _parsed(documents: DataFrame) -> DataFrame:
+    text = F.try_validate_utf8(F.col("document").cast("string"))
+    return documents.withColumn("json", F.try_parse_json(text))
+
+
+def feed_document_scan(documents: DataFrame) -> DataFrame:
+    """One row per catalog item of every readable document, as ``catalog_feed_scan`` gives.
+
+    Item fields are found by name in any case. A document that is not complete,
+    valid JSON gives no rows; ``unreadable_documents`` returns it.
+    """
+    items = F.try_variant_get("json", "$.results[0].items", "array<variant>")
+    rows = (_parsed(documents)
+            .select("feed_id", "fetched_at", F.posexplode(items).alias("pos", "item"))
+            .withColumn("fields", F.map_entries(F.try_variant_get("item", "$", "map<string,string>"))))
+
+    def field(name: str) -> F.Column:
+        return F.get(F.filter("fields", lambda f: F.lower(f["key"]) == name), F.lit(0))["value"].alias(name)
+
+    return rows.select("feed_id", "fetched_at", "pos", field("product_name"), field("aisle"),
+                       field("department"))
+
+
+def unreadable_documents(documents: DataFrame) -> DataFrame:
+    """Documents that are not complete, valid JSON in UTF-8."""
+    return _parsed(documents).filter(F.col("json").isNull()).drop("json")
 
 
 def catalog_feed_scan(feed: DataFrame) -> DataFrame:

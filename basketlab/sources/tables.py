@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The tables the jobs read, by name.
 CATALOG_FEED = "catalog_feed"
+FEED_DOCUMENTS = "feed_documents"
 PRODUCT_CATALOG = "product_catalog"
 ORDER_HISTORY = "order_history"
 STORE_ORDERS = "store_orders"

@@ -74,6 +74,10 @@ class Warehouse:
         """Write a complete new version of a table (truncate-and-load semantics)."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
 
+    def written(self, table: str, run_id: str) -> DataFrame:
+        """What one run wrote of a table, committed or not."""
+        return self.spark.read.parquet(f"{self.path(table)}/run_id={run_id}")
+
     def snapshot(self, table: str, before: str | None = None) -> DataFrame | None:
         """The table as of the last committed run that wrote it, or None.
 

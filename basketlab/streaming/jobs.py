@@ -17,13 +17,18 @@ from pyspark.sql.types import StructType
 
 from basketlab.operators import baskets, categories, versions
 from basketlab.operators.ingest import ingest
-from basketlab.operators.keys import max_key
+from basketlab.operators.joins import broadcast_if_small
+from basketlab.operators.keys import assign_keys, max_key
+from basketlab.session import materialize
 from basketlab.sources.warehouse import Warehouse
 
 STAGED = "staged_lines"
 REJECTS = "rejects"
-HEATMAP = "weekday_hour_counts"
-SEEN_ORDERS = "seen_orders"
+ITEMS = "_classified_items"
+HEADERS = "export_headers"
+WAITING = "lines_without_header"
+LINE_COUNTS = "weekday_hour_lines"
+ORDER_COUNTS = "weekday_hour_orders"
 LATEST = "latest_store_orders"
 REJECT_COUNTS = "reject_counts"
 LABELS = "user_category"
@@ -38,14 +43,16 @@ def run_id(batch_id: int) -> str:
     return f"batch-{batch_id + 1:012d}"
 
 
-def _run(spark: SparkSession, source: str, schema: StructType, handler, checkpoint: str,
-         max_files_per_trigger: int | None, stream: DataFrame | None = None,
-         output_mode: str = "append") -> None:
-    if stream is None:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source)
+def _landed(spark: SparkSession, source: str, schema: StructType,
+            max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    """Process every file that has landed, then stop."""
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -66,52 +73,36 @@ def stream_weekday_hour_counts(spark: SparkSession, source: str, schema: StructT
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain orders, lines and quantity per (weekday, hour) as fact lines land.
 
-    An order is counted once per group even when its lines arrive in different
-    batches: the (weekday, hour, order) keys already counted are kept as an
-    append-only table, and each batch counts only keys it adds.
+    Lines and quantity are running totals. An order counts once per group even
+    when its lines arrive in different batches. Both the totals and the orders
+    seen are Spark state, so no batch reads earlier lines again.
     """
     keys = ["order_dow", "order_hour_of_day"]
+    landed = _landed(spark, source, schema, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def keep_lines(totals: DataFrame, batch_id: int) -> None:
+        wh.write_snapshot(totals, LINE_COUNTS, run_id(batch_id))
+        wh.commit(run_id(batch_id), [(LINE_COUNTS, None)])
+
+    def add_orders(new: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        lines = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
-                                         F.sum("add_to_cart_order").alias("quantity"))
-        orders = batch.filter(F.col("order_id").isNotNull()).select(*keys, "order_id").distinct()
-        seen = wh.appended(SEEN_ORDERS, before=rid)
-        new = orders if seen is None else _null_safe_join(
-            orders, seen, keys + ["order_id"], "left_anti")
-        wh.append(new, SEEN_ORDERS, rid)
-        added = (wh.spark.read.parquet(f"{wh.path(SEEN_ORDERS)}/run_id={rid}")
-                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("orders")))
-        delta = _combine(lines, added, keys)
-        prev = wh.snapshot(HEATMAP, before=rid)
-        total = delta if prev is None else _add_counts(prev, delta, keys)
-        wh.write_snapshot(total, HEATMAP, rid)
-        wh.commit(rid, [(SEEN_ORDERS, None), (HEATMAP, None)])
-
-    _run(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    out = wh.snapshot(HEATMAP)
-    return out.select(*keys, F.col("orders").cast("bigint"), F.col("lines").cast("bigint"),
-                      F.col("quantity").cast("decimal(38,2)"))
-
-
-def _combine(lines: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer, NULL-safe merge of batch line counts and newly counted orders."""
-    a = lines.select(*keys, "lines", "quantity", F.lit(0).cast("bigint").alias("orders"))
-    b = added.select(*keys, F.lit(0).cast("bigint").alias("lines"),
-                     F.lit(None).cast("decimal(38,2)").alias("quantity"), "orders")
-    return (a.unionByName(b).groupBy(*keys)
-            .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"),
-                 F.sum("orders").alias("orders")))
-
-
-def _add_counts(prev: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    return (prev.select(*keys, "lines", "quantity", "orders")
-            .unionByName(delta.select(*keys, "lines", "quantity", "orders"))
-            .groupBy(*keys)
-            .agg(F.sum("lines").alias("lines"),
-                 F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
-                 F.sum("orders").alias("orders")))
+        counts = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"))
+        prev = wh.snapshot(ORDER_COUNTS, before=rid)
+        if prev is not None:
+            counts = prev.unionByName(counts).groupBy(*keys).agg(F.sum("orders").alias("orders"))
+        wh.write_snapshot(counts, ORDER_COUNTS, rid)
+        wh.commit(rid, [(ORDER_COUNTS, None)])
+
+    lines = landed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("add_to_cart_order").cast("decimal(38,2)").alias("quantity"))
+    orders = landed.filter(F.col("order_id").isNotNull()).select(*keys, "order_id").dropDuplicates()
+    _run(lines, keep_lines, f"{checkpoint}/lines", "complete")
+    _run(orders, add_orders, f"{checkpoint}/orders")
+    total, seen = wh.snapshot(LINE_COUNTS), wh.snapshot(ORDER_COUNTS)
+    return (_null_safe_join(total, seen, keys, "left")
+            .select(*[total[k] for k in keys], F.coalesce("orders", F.lit(0)).alias("orders"),
+                    "lines", "quantity"))
 
 
 # -- latest version of every store order ---------------------------------------
@@ -123,19 +114,42 @@ def stream_store_orders_cdc(spark: SparkSession, source: str, schema: StructType
 
     Versions may arrive late and in any order: the newer ``modified_at`` wins,
     so a late older version never replaces a newer one and a repeat changes
-    nothing.
+    nothing. Each batch adds only its own newest versions to the table, and
+    readers take the newest of all, so no batch rewrites earlier orders.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        prev = wh.snapshot(LATEST, before=rid)
-        rows = batch.select(*versions.STORE_COLUMNS)
-        if prev is not None:
-            rows = prev.select(*versions.STORE_COLUMNS).unionByName(rows)
-        wh.write_snapshot(versions.latest_store_orders(rows), LATEST, rid)
+        wh.append(versions.latest_store_orders(batch), LATEST, rid)
         wh.commit(rid, [(LATEST, None)])
 
-    _run(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    return wh.snapshot(LATEST)
+    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
+    return versions.latest_store_orders(wh.appended(LATEST))
+
+
+# -- export files: lines wait for their header ------------------------------------
+
+def _with_headers(wh: Warehouse, batch: DataFrame, rid: str) -> DataFrame:
+    """The lines whose file's header has landed, now or earlier, with those headers.
+
+    A file may land in parts. Headers are kept for later parts, and lines that
+    arrive before their header wait for it.
+    """
+    wh.append(batch.filter(F.col("line_no") == 0), HEADERS, rid)
+    earlier, waiting = wh.appended(HEADERS, before=rid), wh.snapshot(WAITING, before=rid)
+    lines = batch if waiting is None else batch.unionByName(waiting)
+    headers = wh.written(HEADERS, rid)
+    if earlier is not None:
+        ours = earlier.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        headers = headers.unionByName(ours)
+    known = broadcast_if_small(headers.select("file_name").distinct())
+    wh.write_snapshot(lines.join(known, "file_name", "left_anti"), WAITING, rid)
+    body = lines.filter(F.col("line_no") != 0).join(known, "file_name", "left_semi")
+    return body.unionByName(headers)
+
+
+def waiting_rejects(wh: Warehouse) -> DataFrame:
+    """Lines whose header has not landed yet, as malformed items; a late header clears them."""
+    return baskets.classify_items(baskets.raw_orders(None, wh.snapshot(WAITING)))
 
 
 # -- export files: staged lines and rejects -------------------------------------
@@ -145,20 +159,19 @@ def stream_export_ingest(spark: SparkSession, source: str, schema: StructType,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage matched lines and rejects of export files as they land.
 
-    Each landed Parquet file holds whole export files (header and lines), so a
-    micro-batch always sees a file's header with its lines. Lines and rejects
-    of a batch are two sinks committed together.
+    The items of a batch are written once and read back for both outputs, which
+    are committed together. Lines without a header are in neither until it lands.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        classified = baskets.classify_items(baskets.raw_orders(None, batch))
-        result = ingest(baskets.order_lines(classified), baskets.order_line_rejects(classified),
-                        catalog)
+        wh.write_snapshot(baskets.classify_items(baskets.raw_orders(None, _with_headers(wh, batch, rid))),
+                          ITEMS, rid)
+        result = ingest(wh.written(ITEMS, rid), catalog)
         wh.append(result.staged, STAGED, rid)
         wh.append(result.rejects, REJECTS, rid)
-        wh.commit(rid, [(STAGED, None), (REJECTS, None)])
+        wh.commit(rid, [(STAGED, None), (REJECTS, None), (HEADERS, None), (WAITING, None)])
 
-    _run(spark, source, schema, handle, checkpoint, max_files_per_trigger)
+    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
     return wh.appended(STAGED)
 
 
@@ -174,22 +187,25 @@ def stream_reject_monitor(spark: SparkSession, source: str, schema: StructType,
     """
     keys = ["landed_date", "reason"]
 
+    def per_day(items: DataFrame) -> DataFrame:
+        return (items.filter(F.col("reason").isNotNull())
+                .groupBy(F.to_date("landed_at").alias("landed_date"), "reason")
+                .agg(F.count(F.lit(1)).alias("rejects")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
-        classified = baskets.classify_items(baskets.raw_orders(None, batch))
-        counts = (classified.filter(F.col("reason").isNotNull())
-                  .groupBy(F.to_date("landed_at").alias("landed_date"), "reason")
-                  .agg(F.count(F.lit(1)).alias("rejects")))
+        counts = per_day(baskets.classify_items(
+            baskets.raw_orders(None, _with_headers(wh, batch, rid))))
         prev = wh.snapshot(REJECT_COUNTS, before=rid)
         if prev is not None:
             counts = (prev.unionByName(counts).groupBy(*keys)
                       .agg(F.sum("rejects").alias("rejects")))
         wh.write_snapshot(counts, REJECT_COUNTS, rid)
-        wh.commit(rid, [(REJECT_COUNTS, None)])
+        wh.commit(rid, [(REJECT_COUNTS, None), (HEADERS, None), (WAITING, None)])
 
-    _run(spark, source, schema, handle, checkpoint, max_files_per_trigger)
-    out = wh.snapshot(REJECT_COUNTS)
-    return out.select(*keys, F.col("rejects").cast("bigint"))
+    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
+    return (wh.snapshot(REJECT_COUNTS).unionByName(per_day(waiting_rejects(wh)))
+            .groupBy(*keys).agg(F.sum("rejects").alias("rejects")))
 
 
 # -- customer labels kept current as staged lines arrive --------------------------
@@ -203,25 +219,22 @@ def stream_user_categories(spark: SparkSession, source: str, schema: StructType,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Relabel the customers of each batch of staged lines and upsert their labels.
 
-    The run starts from the stored labels relabelled from the history. The
-    per-customer bucket sums of the stream are Spark state (a streaming
-    aggregation in update mode, kept in the state store under the checkpoint);
-    each batch hands over the customers it changed, whose sums are added to
-    their history totals, labelled, and upserted into the labels.
+    The first run starts from the stored labels relabelled from the history, and
+    keeps both; later runs go on from there, whatever the history holds by then.
+    The per-customer bucket sums of the stream are Spark state. Each batch hands
+    over the customers it changed, whose sums are added to their history totals
+    and labelled. Only their label rows are written; the newest row of a key holds.
     """
-    # Starting state: the history's bucket totals, and the stored labels relabelled
-    # from that history, so customers the stream never mentions are current too.
-    wh.write_snapshot(categories.user_bucket_totals(history), HISTORY_TOTALS, INITIAL_RUN)
-    hist = wh.spark.read.parquet(f"{wh.path(HISTORY_TOTALS)}/run_id={INITIAL_RUN}")
-    start = categories.category_upsert(stored_labels, categories.category_labels(hist),
-                                       max_key(stored_labels, "user_category_key"))
-    wh.write_snapshot(start, LABELS, INITIAL_RUN)
-    wh.commit(INITIAL_RUN, [(HISTORY_TOTALS, None), (LABELS, None)])
-
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = categories.user_bucket_totals(reader.parquet(source))
+    if wh.snapshot(HISTORY_TOTALS) is None:
+        wh.write_snapshot(categories.user_bucket_totals(history), HISTORY_TOTALS, INITIAL_RUN)
+        totals = wh.written(HISTORY_TOTALS, INITIAL_RUN)
+        last = max_key(stored_labels, "user_category_key")
+        start = categories.category_upsert(stored_labels, categories.category_labels(totals), last)
+        wh.append(start.select("*", F.lit(-1).cast("bigint").alias("batch"),
+                               (F.col("user_category_key") <= last).alias("was_stored")),
+                  LABELS, INITIAL_RUN)
+        wh.commit(INITIAL_RUN, [(HISTORY_TOTALS, None), (LABELS, None)])
+    hist = wh.snapshot(HISTORY_TOTALS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
@@ -231,11 +244,36 @@ def stream_user_categories(spark: SparkSession, source: str, schema: StructType,
             F.when(F.col(c).isNull() & F.col(f"h_{c}").isNull(), F.lit(None))
             .otherwise(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"h_{c}"), F.lit(0)))
             .cast("decimal(38,2)").alias(c) for c in _BUCKETS])
-        labels = categories.category_labels(combined)
-        prev = wh.snapshot(LABELS, before=rid)
-        upserted = categories.category_upsert(prev, labels, max_key(prev, "user_category_key"))
-        wh.write_snapshot(upserted, LABELS, rid)
+        labels = materialize(categories.category_labels(combined))
+        current = current_labels(wh, before=rid)
+        wh.append(_relabelled(current, labels).withColumn("batch", F.lit(batch_id).cast("bigint")),
+                  LABELS, rid)
         wh.commit(rid, [(LABELS, None)])
 
-    _run(spark, source, schema, handle, checkpoint, None, stream=sums, output_mode="update")
-    return wh.snapshot(LABELS)
+    sums = categories.user_bucket_totals(_landed(spark, source, schema, max_files_per_trigger))
+    _run(sums, handle, checkpoint, "update")
+    return current_labels(wh).select("user_category_key", "user_id", "user_category")
+
+
+def current_labels(wh: Warehouse, before: str | None = None) -> DataFrame:
+    """The newest row of every label key."""
+    return (wh.appended(LABELS, before).groupBy("user_category_key")
+            .agg(F.max(F.struct("batch", "user_id", "user_category", "was_stored")).alias("row"))
+            .select("user_category_key", "row.user_id", "row.user_category", "row.was_stored"))
+
+
+def _relabelled(current: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label rows of the given customers: known ones keep their keys, new ones get the next.
+
+    Stored rows without a customer belong to past runs and stay as they are; the
+    stream keeps one such row of its own.
+    """
+    ours = current.filter(F.col("user_id").isNotNull() | ~F.col("was_stored")).select(
+        "user_category_key", F.col("user_id").alias("known_user"), "was_stored")
+    joined = (labels.join(ours, labels["user_id"].eqNullSafe(ours["known_user"]), "left")
+              .drop("known_user"))
+    known = joined.filter(F.col("user_category_key").isNotNull())
+    new = (joined.filter(F.col("user_category_key").isNull())
+           .select("user_id", "user_category", F.lit(False).alias("was_stored")))
+    return known.unionByName(assign_keys(new, "user_category_key",
+                                         max_key(current, "user_category_key")))

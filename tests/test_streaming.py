@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketlab.operators import baskets, reports, versions
+from basketlab.operators import baskets, categories, reports, versions
 from basketlab.operators.ingest import ingest
 from basketlab.sources.tables import read_table
 from basketlab.sources.warehouse import Warehouse
@@ -54,12 +54,13 @@ def test_export_stream_equals_batch_ingest(spark, small_dir):
     exports = read_table(spark, small_dir, "order_exports")
     catalog = read_table(spark, small_dir, "product_catalog")
     root = tempfile.mkdtemp(prefix="stream-exp-")
-    _land(exports, f"{root}/landing", 4, "file_name")
+    # Lines of one file land in several parts, some before their header.
+    _land(exports, f"{root}/landing", 4)
     wh = Warehouse(spark, f"{root}/wh")
     staged = sj.stream_export_ingest(spark, f"{root}/landing", exports.schema, catalog, wh,
                                      f"{root}/ckpt", max_files_per_trigger=1)
     c = baskets.classify_items(baskets.raw_orders(None, exports))
-    batch = ingest(baskets.order_lines(c), baskets.order_line_rejects(c), catalog)
+    batch = ingest(c, catalog)
     assert _rows(staged) == _rows(batch.staged)
     assert _rows(wh.appended(sj.REJECTS)) == _rows(batch.rejects)
 
@@ -67,7 +68,7 @@ def test_export_stream_equals_batch_ingest(spark, small_dir):
 def test_reject_counts_equal_batch(spark, odd_dir):
     exports = read_table(spark, odd_dir, "order_exports")
     root = tempfile.mkdtemp(prefix="stream-rej-")
-    _land(exports, f"{root}/landing", 3, "file_name")
+    _land(exports, f"{root}/landing", 3)
     out = sj.stream_reject_monitor(spark, f"{root}/landing", exports.schema,
                                    Warehouse(spark, f"{root}/wh"), f"{root}/ckpt",
                                    max_files_per_trigger=1)
@@ -75,3 +76,24 @@ def test_reject_counts_equal_batch(spark, odd_dir):
     want = (c.filter(F.col("reason").isNotNull())
             .groupBy(F.to_date("landed_at").alias("landed_date"), "reason").count())
     assert _rows(out) == _rows(want)
+
+
+def test_label_stream_equals_batch_and_keeps_its_start(spark, small_dir):
+    facts = read_table(spark, small_dir, "order_history")
+    labels = read_table(spark, small_dir, "user_categories")
+    early = facts.filter(F.col("prod_order_details_key") % 2 == 0)
+    late = facts.filter(F.col("prod_order_details_key") % 2 == 1)
+    root = tempfile.mkdtemp(prefix="stream-labels-")
+    wh = Warehouse(spark, f"{root}/wh")
+    first, second = late.randomSplit([0.5, 0.5], seed=3)
+    _land(first, f"{root}/landing", 2)
+    sj.stream_user_categories(spark, f"{root}/landing", facts.schema, early, labels, wh,
+                              f"{root}/ckpt", max_files_per_trigger=1)
+    _land(second, f"{root}/landing", 2)
+    # By now the stored history holds the streamed lines too; they must not count twice.
+    out = sj.stream_user_categories(spark, f"{root}/landing", facts.schema, facts, labels, wh,
+                                    f"{root}/ckpt", max_files_per_trigger=1)
+    want = categories.category_upsert(
+        labels, categories.category_labels(categories.user_bucket_totals(facts)), 10**6)
+    assert _rows(out.select("user_id", "user_category")) == _rows(want.select("user_id", "user_category"))
+    assert out.select("user_category_key").distinct().count() == out.count()
