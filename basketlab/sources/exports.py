@@ -53,7 +53,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(folder)
     written = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
     rows = text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        # The name comes percent-encoded, but with a plus sign left as it is.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         written.cast("timestamp_ntz").alias("landed_at"),
         F.monotonically_increasing_id().alias("row"), F.col("value").cast("binary").alias("line"))

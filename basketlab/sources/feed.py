@@ -10,7 +10,7 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landed feed documents, one JSON file each: feed_id, fetched_at and the bytes.
 
     The id is the number in the file's name; the fetch time is when the file
-    was written, in UTC.
+    was written, in UTC. Spark passes over files without any content.
     """
     name = F.element_at(F.split("path", "/"), -1)
     written = F.to_utc_timestamp("modificationTime", F.current_timezone())
@@ -20,8 +20,16 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
+    """Add ``json``: an array of the document and an end mark, or NULL.
+
+    The parser stops after the first complete value, so the mark shows that
+    nothing else follows the document.
+    """
     text = F.try_validate_utf8(F.col("document").cast("string"))
-    return documents.withColumn("json", F.try_parse_json(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = F.size(F.try_variant_get("framed", "$", "array<variant>")) == 2
+    return (documents.withColumn("framed", framed)
+            .withColumn("json", F.when(whole, F.col("framed"))).drop("framed"))
 
 
 def feed_document_scan(documents: DataFrame) -> DataFrame:
@@ -30,7 +38,7 @@ def feed_document_scan(documents: DataFrame) -> DataFrame:
     Item fields are found by name in any case. A document that is not complete,
     valid JSON gives no rows; ``unreadable_documents`` returns it.
     """
-    items = F.try_variant_get("json", "$.results[0].items", "array<variant>")
+    items = F.try_variant_get("json", "$[0].results[0].items", "array<variant>")
     rows = (_parsed(documents)
             .select("feed_id", "fetched_at", F.posexplode(items).alias("pos", "item"))
             .withColumn("fields", F.map_entries(F.try_variant_get("item", "$", "map<string,string>"))))
