@@ -225,10 +225,10 @@ def jaccard_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> Da
         _prefixes(size, percent, last), "token long, name long, n int, pos int, common int")
     alike = Window.partitionBy("token").orderBy(F.desc("common"), "name")
     index = materialize(
-        entries.withColumns({"before": F.lag("name").over(alike), "after": F.lead("name").over(alike),
-                             "hub": F.first("name").over(alike)})
-        .filter("(before is null or before != name) and (before is not null or after != name)")
-        .drop("before", "after", "common"))
+        entries.withColumns({"after": F.lead("name").over(alike), "hub": F.first("name").over(alike)})
+        # tasks that hold copies of a text each list its set: the last row of each set stays,
+        # unless the whole list is one set
+        .filter("coalesce(after, hub) != name").drop("after", "common"))
 
     # the hub that a set meets in most lists, if those are a good part of its lists
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
