@@ -93,6 +93,11 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _may_hold(role: str) -> Column:
+    """True for texts with a match of any kind of the role, random-looking or not."""
+    return F.greatest(*[F.col("text").rlike(p) for k, p in (BASE | WEAK).items() if ROLE[k] == role])
+
+
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that have their complements within ``SCOPE`` characters of the same text."""
     role = F.get(F.array(*[F.lit(ROLE[k]) for k in KINDS]), F.col("span.kind"))
@@ -129,7 +134,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     rows = _find(rows, BASE)
     rows = rows.withColumn("base", F.array_sort(F.concat(*BASE)))
     keyed = rows.withColumn("key", F.xxhash64(F.col("text"), F.length("text")))
-    weak = _find(keyed.filter(F.size("base") > 0), WEAK)
+    # every link takes an identity and a secret, each of a base or a weak kind
+    weak = _find(keyed.filter(_may_hold("identity") & _may_hold("secret")), WEAK)
     weak = weak.filter(F.size(F.concat(*WEAK)) > 0)
     parts = materialize(weak.select("key", F.explode(F.concat("base", *WEAK)).alias("span"))
                         .distinct())
