@@ -101,8 +101,7 @@ def _may_hold(role: str) -> Column:
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that have their complements within ``SCOPE`` characters of the same text."""
     role = F.get(F.array(*[F.lit(ROLE[k]) for k in KINDS]), F.col("span.kind"))
-    parts = parts.select("key", "span", role.alias("role"),
-                         F.floor(F.col("span.start") / SCOPE).alias("bin"))
+    parts = parts.select("key", "span", role.alias("role"))
     # every bin from which a part of at most SCOPE characters away can start or end
     around = parts.select("key", F.col("span").alias("other"), F.col("role").alias("other_role"),
                           F.explode(F.sequence(F.floor(F.col("span.start") / SCOPE) - 1,
@@ -111,8 +110,11 @@ def _linked(parts: DataFrame) -> DataFrame:
 
     def beside(rows: DataFrame, wanted: str) -> DataFrame:
         near = around.filter(F.col("other_role") == wanted)
+        # a long part may have one complement before its start and another after its end
+        rows = rows.withColumn("bin", F.explode(F.sequence(F.floor(F.col("span.start") / SCOPE),
+                                                           F.floor(F.col("span.end") / SCOPE))))
         return rows.join(near, (rows["key"] == near["key"]) & (rows["bin"] == near["bin"])
-                         & (gap <= SCOPE), "left_semi")
+                         & (gap <= SCOPE), "left_semi").drop("bin").distinct()
 
     weak = parts.filter(F.col("span.kind") >= len(BASE))
     found = beside(weak.filter("role = 'secret'"), "identity").unionByName(
