@@ -90,11 +90,22 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(digits, ""), one), F.lit(0), lambda a, x: a + x)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(digits: Column, key: str) -> Column:
     """All digits but the last are permuted; the last makes the number valid again."""
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     return _bind(_permute_text(body, key), lambda v: F.concat(v, (
-        (10 - _luhn(F.concat(F.regexp_replace(v, "[^0-9]", ""), F.lit("0"))) % 10) % 10).cast("string")))
+        (10 - _luhn(F.concat(v, F.lit("0"))) % 10) % 10).cast("string")))
+
+
+def _written_like(value: Column, digits: Column) -> Column:
+    """``digits`` in the places of the value's own; its separators stay where they are."""
+    def step(done: Column, c: Column) -> Column:
+        own = c.between("0", "9")
+        return F.struct((done["at"] + own.cast("int")).alias("at"), F.concat(done["text"], F.when(
+            own, F.substring(digits, done["at"], F.lit(1))).otherwise(c)).alias("text"))
+
+    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(F.split(value, ""), start, step, lambda done: done["text"])
 
 
 def _address(value: Column, key: str) -> Column:
@@ -118,14 +129,19 @@ def _pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     name = F.substring_index(value, "@", 1)
     octets_fit = F.forall(F.split(value, r"\."), lambda x: x.cast("int") < 256)
-    phone = F.when(F.length(digits).between(9, 15), _permute_text(value, key)).otherwise(value)
+
+    def rewritten(new) -> Column:
+        # the bare digits are permuted, so a number written in another way stays linked
+        return _bind(_bind(digits, new), lambda d: _written_like(value, d))
+
+    phone = F.when(F.length(digits).between(9, 15), rewritten(lambda d: _permute_text(d, key))).otherwise(value)
     return (F.when(F.contains(value, F.lit("@")),
                    F.concat(_permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
             .when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"),
                   F.when(octets_fit, _address(value, key)).otherwise(value))
             .when(whole(r"\d{4}-\d\d-\d\d"), F.coalesce(_date(value, key), value))
             .when(whole(r"\d(?:[ -]?\d){12,18}"),
-                  F.when(_bind(digits, _luhn) % 10 == 0, _card(value, key)).otherwise(phone))
+                  F.when(_bind(digits, _luhn) % 10 == 0, rewritten(lambda d: _card(d, key))).otherwise(phone))
             .otherwise(phone))
 
 
