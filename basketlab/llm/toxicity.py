@@ -3,7 +3,8 @@
 The kernel compares two strings by the subsequences of three characters they
 share, each weighted down by the length it is stretched over. A word with
 inserted characters ("id.iot") or an unseen ending therefore stays close to
-the insult it hides. A text is described by its best kernel value against each
+the insult it hides. Where characters stand between all letters ("i.d.i.o.t"),
+the word is compared without them as well. A text is described by its best kernel value against each
 of a few landmark strings, mapped by the inverse root of the landmarks' own
 kernel matrix (Nyström), and scored by a support vector machine.
 
@@ -15,6 +16,7 @@ texts that none before it covers, so small languages get landmarks too.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -50,6 +52,29 @@ def words_of(text: str | None) -> set[str]:
     return {START + w for w in found}
 
 
+class _Letters(dict):
+    """Translation table that drops all but letters and the marks that belong to them."""
+
+    def __missing__(self, code: int) -> int | None:
+        self[code] = code if unicodedata.category(chr(code))[0] in "LM" else None
+        return self[code]
+
+
+_LETTERS = _Letters()
+
+
+def forms(word: str) -> list[str]:
+    """The word, and what it reads without characters inserted between its letters."""
+    found, core = [word], word[len(START):]
+    letters = core.translate(_LETTERS)
+    if letters not in core:
+        found.append(START + letters)
+    if len(core) >= 2 * min(SIZES) - 1:
+        # whatever was inserted, letters too, takes every second place
+        found += [START + half for half in (core[::2], core[1::2]) if START + half not in found]
+    return found
+
+
 def kernel(words: list[str], landmark: str, decay: float = DECAY) -> np.ndarray:
     """Gap-weighted kernel over subsequences of three characters, for many words at once."""
     width = max(map(len, words), default=0)
@@ -90,6 +115,7 @@ class ToxicityModel:
         """Remember which words come near a landmark, and how near."""
         if not words:
             return
+        owners, words = zip(*[(w, form) for w in words for form in forms(w)])
         letters = _letters(words)
         for k, landmark in enumerate(self.landmarks):
             # a word that lacks two of the landmark's characters shares next to nothing with it
@@ -101,7 +127,7 @@ class ToxicityModel:
                 continue
             values = np.minimum(kernel([p for _, p in parts], landmark) / self._own[k], 1) ** DEGREE
             for at in np.flatnonzero(values >= NEAR).tolist():
-                row = self._near.setdefault(words[parts[at][0]], np.zeros(len(self.landmarks)))
+                row = self._near.setdefault(owners[parts[at][0]], np.zeros(len(self.landmarks)))
                 row[k] = max(row[k], values[at])
 
     def features(self, texts) -> np.ndarray:
@@ -125,7 +151,7 @@ class ToxicityModel:
         for i, text in enumerate(texts):
             bags.append(words_of(text))
             fresh |= bags[-1] - self._seen
-            if len(fresh) > 50_000 or len(bags) >= 2_000:
+            if len(fresh) > 15_000 or len(bags) >= 2_000:
                 settle(i + 1)
         settle(len(texts))
         return out @ self.root

@@ -90,6 +90,11 @@ def test_toxicity_tolerates_gaps_and_endings():
     assert (scores[:100] < 0.5).mean() > 0.95 and (scores[100:] >= 0.5).mean() > 0.95
     hidden = model.score(pa.array(["you z w u f f e l", "what a zwu-ffel", "zwuffelest", "a nice day", "", None]))
     assert (hidden[:3] >= 0.5).all() and (hidden[3:] < 0.5).all()
+    for between in [*".-*_/,+~1x", "..", "\u0336"]:
+        spread = model.score(pa.array([f"you {between.join(w)} there" for w in ("zwuffel", "gruxling", "qivvotard")]))
+        assert (spread >= 0.5).all(), between
+    assert (model.score(pa.array(["you z.w-u*f_f/e1l", "you zawbucfdfeefl"])) >= 0.5).all()
+    assert (model.score(pa.array(["a n.i.c.e-d.a.y", "see www.example.org/a-b_c", "1.2.3.4.5.6.7"])) < 0.5).all()
 
 
 def test_pipeline_keeps_columns_and_packs(spark, small_dir):
