@@ -97,6 +97,15 @@ def test_toxicity_tolerates_gaps_and_endings():
     assert (model.score(pa.array(["a n.i.c.e-d.a.y", "see www.example.org/a-b_c", "1.2.3.4.5.6.7"])) < 0.5).all()
 
 
+def test_models_learn_from_enough_rows(spark, monkeypatch):
+    docs = spark.range(5_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic", "doc_id % 2 as quality")
+    monkeypatch.setattr(toxicity, "fit_on_worker", lambda sample, *_: sample.groupBy("y").count().collect())
+    monkeypatch.setattr(quality, "fit_on_worker", lambda sample, *_: sample.groupBy("y").count().collect())
+    assert sorted(map(tuple, toxicity.fit_labelled(docs, labels))) == [(0, 1_500), (1, 1_500)]
+    assert all(1_900 < n <= 2_000 for _, n in quality.fit_labelled(docs, labels, "quality"))
+
+
 def test_pipeline_keeps_columns_and_packs(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
