@@ -15,20 +15,19 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from basketlab.llm.vocabularies import add_column, read_vocabulary
+
 _END = "</w>"
 _LAST = 0x10000         # added to a word's last character, which has tokens of its own
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 REMEMBERED = 600_000    # words whose encoding a task keeps
-ROWS = 256              # documents passed on together
 
 
 def byte_characters() -> list[str]:
@@ -152,25 +151,7 @@ class Encoder:
 
 
 def load_encoder(documents: DataFrame, tokenizer: str) -> Encoder:
-    """Read a tokenizer file through Spark, so that it may lie in any store."""
-    return Encoder(documents.sparkSession.read.text(tokenizer, wholetext=True).first()[0])
-
-
-def _add(table: DataFrame, source: str, column: str, kind: str, convert) -> DataFrame:
-    kept = [c for c in table.columns if c != column]
-    table = table.select(*kept)
-    at = kept.index(source)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for row in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(row, ROWS)
-                made = pa.array(convert(batch.column(at).to_pylist()),
-                                pa.binary() if kind == "binary" else pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*kept, column])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
-    return table.mapInArrow(run, f"{fields}, `{column}` {kind}")
+    return Encoder(read_vocabulary(documents.sparkSession, tokenizer))
 
 
 def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -179,12 +160,12 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     A null text has no ids. A column named ``ids`` is replaced.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(load_encoder(documents, tokenizer))
-    return _add(documents, "text", "ids", "binary",
-                lambda texts: [shipped.value.encode(t) for t in texts])
+    return add_column(documents, "text", "ids", "binary",
+                      lambda texts: [shipped.value.encode(t) for t in texts])
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of the tokens in ``ids``; null ids give an empty one."""
     shipped = encoded.sparkSession.sparkContext.broadcast(load_encoder(encoded, tokenizer))
-    return _add(encoded, "ids", "decoded", "string",
-                lambda rows: [shipped.value.decode(i or b"") for i in rows])
+    return add_column(encoded, "ids", "decoded", "string",
+                      lambda rows: [shipped.value.decode(i or b"") for i in rows])

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import (bpe, embedding_dedup, jaccard_join, language_model, nearest, packing,
-                           pseudonyms, quality, secrets, toxicity)
-from basketlab.sources.tables import read_table
+from basketlab.llm import (bpe, byte_bpe, embedding_dedup, jaccard_join, language_model, nearest, packing,
+                           phrases, pseudonyms, quality, secrets, toxicity, whitening)
+from basketlab.sources.tables import read_table, spread
+
+
+def _digests(tokens: DataFrame, decoded: Column) -> DataFrame:
+    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,13 +64,32 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None =
     ``tokenizer`` is the path of the vocabulary file; by default
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = tokenizer or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = read_table(spark, base_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(texts, tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    return _digests(bpe.decode(encoded, tokenizer), F.encode("decoded", "UTF-8"))
+
+
+def document_byte_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to.
+
+    ``tokenizer`` is the path of a file of ranks; by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    encoded = byte_bpe.encode(texts, tokenizer).drop("text")
+    return _digests(byte_bpe.decode(encoded, tokenizer), F.col("decoded"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(spread(read_table(spark, base_dir, "documents").select("lang", "text")))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
 
 
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,10 +67,14 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache["up"], _cache["down"]
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of words before it."""
+def word_spans(data: np.ndarray, at: np.ndarray,
+               spaces: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of words before it.
+
+    ``spaces`` tells for each of the 256 bytes whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~spaces[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[at] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -78,13 +82,18 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and for each text the number of words before it."""
-    starts, ends, first = word_spans(data, at)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span, with A-Z in lower case."""
     up, down = _tables(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[_LOWER[data]] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), first
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and for each text the number of words before it."""
+    starts, ends, first = word_spans(data, at)
+    return span_hashes(data, starts, ends), first
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
