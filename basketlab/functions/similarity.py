@@ -3,19 +3,24 @@
 score(c, n) = 2M / (len(c) + len(n)), where M counts the characters of the
 matching blocks found by repeatedly taking the longest common block (ties to
 the earliest in c, then in n) and recursing left and right of it. This is
-``difflib.SequenceMatcher(None, c, n, autojunk=False).ratio()``.
+``difflib.SequenceMatcher(None, c, n).ratio()``, which for names of 200
+characters or more starts no block with a very common character.
 
 Three upper bounds never cut a true match: the length bound
 2 * min(len) / (len sum), the character-count bound
 2 * sum(min(counts)) / (len sum), and the longest-common-subsequence bound
 2 * LCS / (len sum), since the matching blocks form a common subsequence.
-A ``CandidateIndex`` applies them with numpy over all candidate names at once
-(the LCS with the bit-parallel recurrence of Allison and Dix / Hyyro, one
-64-bit word per candidate) and scores only the survivors exactly.
+A ``CandidateIndex`` finds shared characters through an inverted index and
+bounds only the candidates that share enough of them (the LCS with the
+bit-parallel recurrence of Allison and Dix / Hyyro, one 64-bit word per
+candidate). Its size grows with the text of the names. What is left is scored
+exactly, or for the best match only until no bound beats the best score.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -27,7 +32,7 @@ _SLACK = 1e-9
 
 def ratio(candidate: str, name: str) -> float:
     """Exact score with the candidate (catalog name) first."""
-    return SequenceMatcher(None, candidate, name, autojunk=False).ratio()
+    return SequenceMatcher(None, candidate, name).ratio()
 
 
 def trigrams(text: str) -> list[str]:
@@ -37,38 +42,40 @@ def trigrams(text: str) -> list[str]:
 
 
 class CandidateIndex:
-    """Candidate names sorted by length, with per-name character counts."""
+    """Candidate names sorted by length, with a list of names for each n-th use of a character."""
 
     def __init__(self, names):
-        names = sorted(set(n for n in names if n is not None), key=lambda s: (len(s), s))
-        self.names = names
-        self.lengths = np.fromiter((len(n) for n in names), dtype=np.int32, count=len(names))
-        alphabet = sorted({ch for n in names for ch in n})
-        self.code = {ch: i for i, ch in enumerate(alphabet)}
-        counts = np.zeros((len(names), max(1, len(alphabet))), dtype=np.uint16)
-        for row, n in enumerate(names):
-            for ch in n:
-                counts[row, self.code[ch]] += 1
-        self.counts = counts
-        # Bit masks of each character's positions, for candidates of up to 64 characters.
-        masks = np.zeros((len(names), max(1, len(alphabet))), dtype=np.uint64)
-        for row, n in enumerate(names):
-            if len(n) <= 64:
-                for pos, ch in enumerate(n):
-                    masks[row, self.code[ch]] |= np.uint64(1) << np.uint64(pos)
-        self.masks = masks
-        self.short = self.lengths <= 64
+        self.names = sorted(set(n for n in names if n is not None), key=lambda s: (len(s), s))
+        self.lengths = np.fromiter(map(len, self.names), dtype=np.int64, count=len(self.names))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.chars = np.frombuffer("".join(self.names).encode("utf-32-le"), dtype="<u4")
+        row = np.repeat(np.arange(len(self.names), dtype=np.int32), self.lengths)
+        # Which use of its character in its name each character is, from 0.
+        order = np.lexsort((self.chars, row))
+        row, chars = row[order], self.chars[order]
+        at = np.arange(len(row))
+        fresh = np.append(True, (row[1:] != row[:-1]) | (chars[1:] != chars[:-1]))[:len(row)]
+        use = at - np.maximum.accumulate(np.where(fresh, at, 0))
+        order = np.lexsort((row, use, chars))
+        self.rows, chars, use = row[order], chars[order], use[order]
+        first = np.flatnonzero(np.append(True, (chars[1:] != chars[:-1]) | (use[1:] != use[:-1]))[:len(use)])
+        ends = np.append(first[1:], len(use))
+        self.lists = {(c, k): (a, b) for c, k, a, b in zip(
+            chars[first].tolist(), use[first].tolist(), first.tolist(), ends.tolist())}
+        self.scored = 0     # exact scores computed so far
 
     def __len__(self) -> int:
         return len(self.names)
 
-    def _profile(self, name: str) -> np.ndarray:
-        h = np.zeros(self.counts.shape[1], dtype=np.uint16)
-        for ch in name:
-            i = self.code.get(ch)
-            if i is not None:
-                h[i] += 1
-        return h
+    def _shared(self, name: str, start: int, stop: int) -> np.ndarray:
+        """Characters that each candidate from ``start`` to ``stop`` shares with the name."""
+        found = [np.zeros(0, np.int32)]
+        for ch, n in Counter(name).items():
+            for use in range(n):
+                a, b = self.lists.get((ord(ch), use), (0, 0))
+                rows = self.rows[a:b]
+                found.append(rows[np.searchsorted(rows, start):np.searchsorted(rows, stop)])
+        return np.bincount(np.concatenate(found) - start, minlength=stop - start)
 
     def _build_postings(self) -> None:
         postings: dict[str, list[int]] = {}
@@ -95,13 +102,8 @@ class CandidateIndex:
         counts = np.bincount(np.concatenate(lists), minlength=len(self.names))
         return np.nonzero(counts >= min_shared)[0]
 
-    def matches(self, name: str, cutoff: float, rows: np.ndarray | None = None):
-        """Yield (candidate, score) for every candidate scoring at least ``cutoff``.
-
-        With ``rows``, only those candidate rows are considered.
-        """
-        if not self.names:
-            return
+    def _bounded(self, name: str, cutoff: float, rows: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Candidates whose bounds reach the cutoff, and the most that each can score."""
         ln = len(name)
         # Length bound: 2 * min(lc, ln) / (lc + ln) >= cutoff bounds lc on both sides.
         if cutoff > 0:
@@ -111,58 +113,72 @@ class CandidateIndex:
             lo, hi = 0, 1 << 30
         start = int(np.searchsorted(self.lengths, lo, side="left"))
         stop = int(np.searchsorted(self.lengths, hi, side="right"))
-        window = np.arange(start, stop)
+        shared = self._shared(name, start, stop)
+        total = self.lengths[start:stop] + ln
+        kept = 2.0 * shared >= (cutoff - _SLACK) * total
         if rows is not None:
-            window = window[np.isin(window, rows, assume_unique=True)]
-        if window.size == 0:
-            return
-        lengths = self.lengths[window]
-        total = lengths + ln
-        shared = np.minimum(self.counts[window], self._profile(name)).sum(axis=1)
-        keep = 2.0 * np.minimum(shared, np.minimum(lengths, ln)) >= (cutoff - _SLACK) * total
-        idx = np.nonzero(keep)[0]
-        if idx.size == 0:
-            return
-        idx = self._lcs_filter(name, window, idx, total, cutoff)
-        if idx.size == 0:
-            return
-        sm = SequenceMatcher(None, "", name, autojunk=False)
-        for i in idx:
-            cand = self.names[window[i]]
-            sm.set_seq1(cand)
-            score = sm.ratio()
-            if score >= cutoff:
-                yield cand, score
-
-    def _lcs_filter(self, name: str, window: np.ndarray, idx: np.ndarray, total: np.ndarray,
-                    cutoff: float) -> np.ndarray:
-        """Drop survivors whose LCS bound is below the cutoff (short candidates only)."""
-        rows = window[idx]
-        short = self.short[rows]
-        if not short.any():
-            return idx
-        srows = rows[short]
-        m = self.lengths[srows].astype(np.uint64)
+            listed = np.zeros(stop - start, dtype=bool)
+            listed[rows[(rows >= start) & (rows < stop)] - start] = True
+            kept &= listed
+        at = np.flatnonzero(kept)
+        most = np.minimum(shared[at], self._common_subsequence(name, at + start))
+        bound = np.where(total[at] > 0, 2.0 * most / np.maximum(total[at], 1), 1.0)
+        good = bound >= cutoff - _SLACK
+        return at[good] + start, bound[good]
+
+    def _common_subsequence(self, name: str, rows: np.ndarray) -> np.ndarray:
+        """Length of each candidate's longest common subsequence with the name; unbounded over 64 characters."""
+        out = np.full(len(rows), np.iinfo(np.int64).max)
+        short = np.flatnonzero(self.lengths[rows] <= 64)
+        m = self.lengths[rows[short]]
+        # Bit masks of the positions of the name's characters in these candidates.
+        alphabet = np.unique(np.frombuffer(name.encode("utf-32-le"), dtype="<u4"))
+        owner = np.repeat(np.arange(len(short)), m)
+        position = np.arange(len(owner)) - np.repeat(np.cumsum(m) - m, m)
+        chars = self.chars[np.repeat(self.starts[rows[short]], m) + position]
+        code = np.minimum(np.searchsorted(alphabet, chars), max(len(alphabet) - 1, 0))
+        known = np.flatnonzero(alphabet[code] == chars) if len(alphabet) else np.zeros(0, np.int64)
+        masks = np.zeros((max(len(alphabet), 1), len(short)), dtype=np.uint64)
+        np.bitwise_or.at(masks, (code[known], owner[known]), np.uint64(1) << position[known].astype(np.uint64))
         full = np.where(m == 64, np.uint64(0xFFFFFFFFFFFFFFFF),
-                        (np.uint64(1) << (m % np.uint64(64))) - np.uint64(1))
+                        (np.uint64(1) << (m % 64).astype(np.uint64)) - np.uint64(1))
         v = full.copy()
+        column = {chr(c): i for i, c in enumerate(alphabet.tolist())}
         with np.errstate(over="ignore"):
             for ch in name:
-                col = self.code.get(ch)
-                if col is None:
-                    continue
-                u = v & self.masks[srows, col]
+                u = v & masks[column[ch]]
                 v = ((v + u) | (v - u)) & full
-        lcs = self.lengths[srows] - np.bitwise_count(v).astype(np.int32)
-        ok = 2.0 * lcs >= (cutoff - _SLACK) * total[idx[short]]
-        keep = np.ones(idx.size, dtype=bool)
-        keep[np.nonzero(short)[0]] = ok
-        return idx[keep]
-
-    def best(self, name: str, cutoff: float):
-        """The (candidate, score) of highest score, ties to the greatest candidate."""
+        out[short] = m - np.bitwise_count(v)
+        return out
+
+    def _score(self, matcher: SequenceMatcher, row: int) -> float:
+        self.scored += 1
+        matcher.set_seq1(self.names[row])
+        return matcher.ratio()
+
+    def matches(self, name: str, cutoff: float,
+                rows: np.ndarray | None = None) -> Iterator[tuple[str, float]]:
+        """Every (candidate, score) of at least ``cutoff``; with ``rows``, only among those."""
+        matcher = SequenceMatcher(None, "", name)
+        for row in self._bounded(name, cutoff, rows)[0].tolist():
+            score = self._score(matcher, row)
+            if score >= cutoff:
+                yield self.names[row], score
+
+    def best(self, name: str, cutoff: float) -> tuple[str, float] | None:
+        """The (candidate, score) of highest score, ties to the greatest candidate.
+
+        Candidates are scored from the highest bound down, until no bound left
+        reaches the best score.
+        """
+        matcher = SequenceMatcher(None, "", name)
+        rows, bound = self._bounded(name, cutoff, None)
         best = None
-        for cand, score in self.matches(name, cutoff):
-            if best is None or (score, cand) > best[::-1]:
-                best = (cand, score)
-        return best
+        for i in np.argsort(-bound, kind="stable").tolist():
+            if best is not None and bound[i] < best[0] - _SLACK:
+                break
+            score = self._score(matcher, rows[i])
+            if score >= cutoff:
+                found = (score, self.names[rows[i]])
+                best = found if best is None else max(best, found)
+        return best and best[::-1]

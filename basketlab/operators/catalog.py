@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.text import char_len, match_key, strip_ws
-from basketlab.operators.joins import broadcast_if_small
+from basketlab.operators.joins import broadcast_if_small, lookup_join
 from basketlab.operators.keys import assign_ordered_keys
 from basketlab.rules import MAX_AISLE_LEN, MAX_DEPARTMENT_LEN, MAX_PRODUCT_LEN
 
@@ -83,8 +83,8 @@ def enrich_repaired(unmatched: DataFrame, best: DataFrame, catalog: DataFrame) -
     A repaired key held by k catalog rows gives k rows; none gives one row with
     a NULL department. Lines without a candidate are dropped here.
     """
-    repaired = (unmatched.join(best.select(F.col("name").alias("product"), "repaired_name"),
-                               "product", "inner")
+    repaired = (lookup_join(unmatched, best.select(F.col("name").alias("product"), "repaired_name"),
+                            "product")
                 .withColumn("product", F.col("repaired_name")).drop("repaired_name"))
     rows = broadcast_if_small(catalog_match_rows(catalog).select("pk", "ak", "cat_department"))
     return (_line_keys(repaired).join(rows, ["pk", "ak"], "left")

@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import sys
 import uuid
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -50,20 +51,15 @@ GRID_CANDIDATES_PER_SHARD = 50_000
 _INDEX_CACHE: dict[str, CandidateIndex] = {}
 
 
-def _score_frame(names: pd.Series, index: CandidateIndex, cutoff: float,
-                 shortlist: tuple[float, int] | None = None) -> pd.DataFrame:
-    out_n, out_c, out_s = [], [], []
-    for name in names:
-        if name is None:
-            continue
-        rows = index.shortlist(name, *shortlist) if shortlist else None
-        for cand, score in index.matches(name, cutoff, rows):
-            out_n.append(name)
-            out_c.append(cand)
-            out_s.append(score)
-    return pd.DataFrame({"name": pd.Series(out_n, dtype=object),
-                         "candidate": pd.Series(out_c, dtype=object),
-                         "score": pd.Series(out_s, dtype="float64")})
+# What a task looks up in the index for one name: (candidate, score) pairs.
+Search = Callable[[CandidateIndex, str], Iterable[tuple[str, float]]]
+
+
+def _score_frame(names: pd.Series, index: CandidateIndex, search: Search) -> pd.DataFrame:
+    found = [(name, candidate, score) for name in names if name is not None
+             for candidate, score in search(index, name)]
+    return pd.DataFrame(found, columns=["name", "candidate", "score"]).astype(
+        {"name": object, "candidate": object, "score": "float64"})
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -88,16 +84,39 @@ def fuzzy_candidates(names: DataFrame, candidates: DataFrame, cutoff: float = FU
     candidates sharing its rarest trigrams: faster, and it may miss a few
     distant pairs, but every pair it reports carries its exact score.
     """
+    def search(index: CandidateIndex, name: str) -> Iterable[tuple[str, float]]:
+        return index.matches(name, cutoff, index.shortlist(name, *shortlist) if shortlist else None)
+
+    return _searched(names, candidates, search, broadcast_max_names, broadcast_max_chars)
+
+
+def best_matches(names: DataFrame, candidates: DataFrame, cutoff: float = FUZZY_CUTOFF,
+                 broadcast_max_names: int = INDEX_BROADCAST_MAX_NAMES,
+                 broadcast_max_chars: int = INDEX_BROADCAST_MAX_CHARS) -> DataFrame:
+    """The best candidate of every name that has one: name, repaired_name and score.
+
+    Equals ``fuzzy_best_match`` of all candidates, but each task scores only
+    those that can still win, so few pairs are scored and none is shuffled
+    unless the catalog has to be split.
+    """
+    def search(index: CandidateIndex, name: str) -> Iterable[tuple[str, float]]:
+        best = index.best(name, cutoff)
+        return [best] if best else []
+
+    return fuzzy_best_match(_searched(names, candidates, search, broadcast_max_names, broadcast_max_chars))
+
+
+def _searched(names: DataFrame, candidates: DataFrame, search: Search, max_names: int,
+              max_chars: int) -> DataFrame:
     stats = candidates.agg(F.count(F.lit(1)).alias("n"),
                            F.coalesce(F.sum(F.char_length("candidate")), F.lit(0)).alias("chars")
                            ).first()
-    if stats["n"] <= broadcast_max_names and stats["chars"] <= broadcast_max_chars:
-        return _broadcast_index_plan(names, candidates, cutoff, shortlist)
-    return _grid_plan(names, candidates, cutoff, stats["n"], shortlist)
+    if stats["n"] <= max_names and stats["chars"] <= max_chars:
+        return _broadcast_index_plan(names, candidates, search)
+    return _grid_plan(names, candidates, search, stats["n"])
 
 
-def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
-                          shortlist: tuple[float, int] | None) -> DataFrame:
+def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
     sc = names.sparkSession.sparkContext
     # Size-checked above: at most the broadcast limits of distinct names.
     values = [r[0] for r in candidates.toLocalIterator()]
@@ -110,14 +129,13 @@ def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, cutoff: float
             _INDEX_CACHE.clear()
             index = _INDEX_CACHE[bid] = CandidateIndex(shared.value)
         for batch in batches:
-            yield _score_frame(batch["name"], index, cutoff, shortlist)
+            yield _score_frame(batch["name"], index, search)
 
     spread = names.select("name").repartition(_parallelism(names), "name")
     return spread.mapInPandas(score, CANDIDATE_SCHEMA)
 
 
-def _grid_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
-               n_candidates: int, shortlist: tuple[float, int] | None) -> DataFrame:
+def _grid_plan(names: DataFrame, candidates: DataFrame, search: Search, n_candidates: int) -> DataFrame:
     n_names = names.count()
     buckets = max(1, math.ceil(n_names / GRID_NAMES_PER_BUCKET))
     shards = max(1, math.ceil(n_candidates / GRID_CANDIDATES_PER_SHARD))
@@ -129,11 +147,7 @@ def _grid_plan(names: DataFrame, candidates: DataFrame, cutoff: float,
              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
 
     def score_cell(left_pdf: pd.DataFrame, right_pdf: pd.DataFrame) -> pd.DataFrame:
-        if left_pdf.empty or right_pdf.empty:
-            return pd.DataFrame({"name": [], "candidate": [], "score": []}).astype(
-                {"name": object, "candidate": object, "score": "float64"})
-        index = CandidateIndex(right_pdf["candidate"].tolist())
-        return _score_frame(left_pdf["name"], index, cutoff, shortlist)
+        return _score_frame(left_pdf["name"], CandidateIndex(right_pdf["candidate"].tolist()), search)
 
     return (left.groupBy("bucket", "shard")
             .cogroup(right.groupBy("bucket", "shard"))

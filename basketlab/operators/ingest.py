@@ -29,7 +29,6 @@ class Ingested:
     exact: DataFrame
     repaired: DataFrame
     unmatched: DataFrame
-    candidates: DataFrame
     best: DataFrame
 
 
@@ -40,9 +39,8 @@ def ingest(items: DataFrame, catalog: DataFrame, cutoff: float = FUZZY_CUTOFF) -
     exact = matched.filter(F.col("matched")).select(*cat.ENRICHED_COLUMNS)
     unmatched = matched.filter(~F.col("matched")).select(*LINE_COLUMNS, "raw")
     # Scored once: the staged lines and the rejects both depend on the matches.
-    candidates = materialize(fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
-                                                    fuzzy.candidate_names(catalog), cutoff))
-    best = fuzzy.fuzzy_best_match(candidates)
+    best = materialize(fuzzy.best_matches(fuzzy.unmatched_names(unmatched),
+                                          fuzzy.candidate_names(catalog), cutoff))
     repaired = cat.enrich_repaired(unmatched, best, catalog)
     no_match = (unmatched.join(best.select(F.col("name").alias("product")), "product",
                                "left_anti")
@@ -50,4 +48,4 @@ def ingest(items: DataFrame, catalog: DataFrame, cutoff: float = FUZZY_CUTOFF) -
                         F.lit(baskets.NO_MATCH).alias("reason"), "raw"))
     staged = exact.unionByName(repaired)
     rejects = baskets.order_line_rejects(items).unionByName(no_match)
-    return Ingested(staged, rejects, exact, repaired, unmatched, candidates, best)
+    return Ingested(staged, rejects, exact, repaired, unmatched, best)

@@ -1,10 +1,10 @@
 """Surrogate keys: unique, increasing keys without a single-task row number.
 
-The rows are first checkpointed to the shared folder, which fixes their
-partitions (rows read straight from files already have fixed partitions). Each partition's row count (one small aggregate) gives it an
-offset, and a row's key is the start plus its partition's offset plus its
-position inside the partition. Both passes read the same checkpoint, so the
-keys are stable even if a task is retried.
+A row's key is the start plus the rows before its part of the table plus its
+place in that part. For computed rows the parts are the partitions of a
+checkpoint in the shared folder; for rows read from Parquet they are the files,
+whose metadata numbers the rows. Neither depends on how a scan is split, so
+both passes agree even when executors join, leave or retry tasks in between.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketlab.operators.joins import broadcast_if_small
 from basketlab.session import materialize
 
 
@@ -21,23 +22,28 @@ def max_key(df: DataFrame, key: str) -> int:
     return df.agg(F.max(key)).first()[0] or 0
 
 
-def assign_keys(rows: DataFrame, key: str, start_after: int, stable: bool = False) -> DataFrame:
-    """Add ``key``: distinct bigints above ``start_after``, dense per run.
+def _numbered(located: DataFrame, key: str, start_after: int) -> DataFrame:
+    """Rows with ``_part`` and ``_at``, their place in it from 0, under keys over all parts."""
+    sizes = located.groupBy("_part").agg((F.max("_at") + 1).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (located.join(broadcast_if_small(offsets), "_part")
+            .withColumn(key, (F.lit(start_after) + F.col("_off") + F.col("_at") + 1).cast("bigint"))
+            .drop("_part", "_at", "_off"))
 
-    ``stable=True`` says the rows come straight from a file scan (projections
-    and filters only), whose splits and row order are already the same on
-    every read, so the checkpoint can be skipped.
-    """
-    fixed = rows if stable else materialize(rows)
-    pid = F.spark_partition_id()
-    located = fixed.withColumn("_pid", pid).withColumn("_rid", F.monotonically_increasing_id())
-    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    position = F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (located.join(F.broadcast(offsets), "_pid")
-            .withColumn(key, (F.lit(start_after) + F.col("_off") + position + 1).cast("bigint"))
-            .drop("_pid", "_rid", "_off"))
+
+def assign_keys(rows: DataFrame, key: str, start_after: int) -> DataFrame:
+    """Add ``key``: distinct bigints above ``start_after``, dense per run."""
+    part, number = F.spark_partition_id(), F.monotonically_increasing_id()
+    located = materialize(rows).withColumns(
+        {"_part": part, "_at": number - F.shiftleft(part.cast("bigint"), 33)})
+    return _numbered(located, key, start_after)
+
+
+def assign_file_keys(files: DataFrame, key: str, start_after: int) -> DataFrame:
+    """Like ``assign_keys`` for a table just read from Parquet files, without copying it."""
+    located = files.withColumns({"_part": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+    return _numbered(located, key, start_after)
 
 
 def assign_ordered_keys(rows: DataFrame, key: str, start_after: int,

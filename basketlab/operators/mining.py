@@ -19,6 +19,8 @@ from basketlab.operators.joins import broadcast_if_small
 from basketlab.session import materialize
 
 QTY = "add_to_cart_order"
+# Baskets of more frequent products than this are looked up instead of paired out.
+HUGE_BASKET = 1_000
 
 
 def baskets(facts: DataFrame) -> DataFrame:
@@ -52,12 +54,21 @@ def frequent_itemsets(facts: DataFrame, min_support: float = 0.002) -> DataFrame
     return out
 
 
+def _all_pairs(kept: DataFrame) -> DataFrame:
+    """Baskets in which each product pair occurs; a row never holds more than one basket."""
+    first = kept.select("items", F.posexplode("items").alias("i", "a"))
+    rest = first.select("a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("b"))
+    return rest.groupBy("a", "b").agg(F.count("*").alias("freq"))
+
+
 def _pair_counts(facts: DataFrame, min_orders: int) -> tuple[DataFrame, DataFrame, int]:
     """Products and product pairs in at least ``min_orders`` baskets, and the number of baskets.
 
     Rare products leave the baskets first: no pair with one can be frequent.
     The pairs of each basket are counted where they are made, so only one row
-    per pair and task is shuffled.
+    per pair and task is shuffled. A few huge baskets can't make a pair frequent
+    alone, so only the pairs that the others nearly suffice for are looked up in
+    them; their own pairs, which grow with the square of their size, aren't made.
     """
     b = materialize(baskets(facts).select("order_id", "items"))
     singles = materialize(b.select(F.explode("items").alias("p")).groupBy("p")
@@ -65,11 +76,19 @@ def _pair_counts(facts: DataFrame, min_orders: int) -> tuple[DataFrame, DataFram
     kept = (b.select("order_id", F.explode("items").alias("p"))
             .join(broadcast_if_small(singles), "p", "left_semi")
             .groupBy("order_id").agg(F.array_sort(F.collect_list("p")).alias("items")))
-    pairs = F.flatten(F.transform("items", lambda x, i: F.transform(
-        F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    counted = (kept.select(F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b")
-               .agg(F.count("*").alias("freq")).filter(F.col("freq") >= min_orders))
-    return singles, counted, b.count()
+    kept = materialize(kept)
+    huge = kept.filter(F.size("items") > HUGE_BASKET)
+    n_huge = huge.count()
+    if 0 < n_huge < min_orders:
+        likely = _all_pairs(kept.filter(F.size("items") <= HUGE_BASKET)).filter(
+            F.col("freq") >= min_orders - n_huge)
+        held = huge.select("order_id", F.explode("items").alias("a"))
+        both = (likely.join(held, "a").join(held.withColumnRenamed("a", "b"), ["order_id", "b"])
+                .select("a", "b", F.lit(1).cast("long").alias("freq")))
+        counted = likely.unionByName(both).groupBy("a", "b").agg(F.sum("freq").alias("freq"))
+    else:
+        counted = _all_pairs(kept)
+    return singles, counted.filter(F.col("freq") >= min_orders), b.count()
 
 
 def product_pair_cooccurrence(facts: DataFrame, min_orders: int = 20) -> DataFrame:

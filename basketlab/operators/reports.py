@@ -134,11 +134,11 @@ def approx_distinct_users_by_department(facts: DataFrame, log_entries: int = 14)
     The sketches are built in one pass and merged across partitions. A theta
     sketch keeps every hash until it holds ``2 ** log_entries`` of them, so
     smaller departments are counted exactly; above, the relative error is about
-    one percent.
+    one percent. Every id gets a mark in front, because the sketch skips empty ones.
     """
     return (facts.filter(F.col("user_id").isNotNull())
             .groupBy(department_key("department").alias("department_key"))
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), "user_id"), log_entries))
                  .cast("bigint").alias("users")))
 
 

@@ -90,25 +90,23 @@ def _fuzzy_parts(spark: SparkSession, base: str):
     catalog = _catalog(spark, base)
     # The unmatched lines feed both the fuzzy join and the join back to it.
     unmatched = materialize(cat.lines_not_in_catalog(_lines(spark, base), catalog))
-    candidates = fuzzy.fuzzy_candidates(fuzzy.unmatched_names(unmatched),
-                                        fuzzy.candidate_names(catalog))
-    return catalog, unmatched, candidates
+    return catalog, unmatched, (fuzzy.unmatched_names(unmatched), fuzzy.candidate_names(catalog))
 
 
 def fuzzy_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Every catalog name within the similarity cutoff of an unmatched name."""
-    return _fuzzy_parts(spark, base)[2]
+    return fuzzy.fuzzy_candidates(*_fuzzy_parts(spark, base)[2])
 
 
 def fuzzy_best_match(spark: SparkSession, base: str) -> DataFrame:
     """The best catalog candidate per unmatched name."""
-    return fuzzy.fuzzy_best_match(_fuzzy_parts(spark, base)[2])
+    return fuzzy.best_matches(*_fuzzy_parts(spark, base)[2])
 
 
 def enrich_repaired(spark: SparkSession, base: str) -> DataFrame:
     """Unmatched lines repaired to their best candidate, with its department."""
-    catalog, unmatched, candidates = _fuzzy_parts(spark, base)
-    return cat.enrich_repaired(unmatched, fuzzy.fuzzy_best_match(candidates), catalog)
+    catalog, unmatched, names = _fuzzy_parts(spark, base)
+    return cat.enrich_repaired(unmatched, fuzzy.best_matches(*names), catalog)
 
 
 def ingest_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +125,8 @@ def ingest_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def fuzzy_repair_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per repaired name: replacement, score, and the lines and quantity it changed."""
-    _, unmatched, candidates = _fuzzy_parts(spark, base)
-    best = fuzzy.fuzzy_best_match(candidates)
+    _, unmatched, names = _fuzzy_parts(spark, base)
+    best = fuzzy.best_matches(*names)
     return (unmatched.join(best.withColumnRenamed("name", "product"), "product", "inner")
             .groupBy(F.col("product").alias("name"))
             .agg(F.first("repaired_name").alias("repaired_name"),
@@ -141,8 +139,8 @@ def fuzzy_repair_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_product_report(spark: SparkSession, base: str) -> DataFrame:
     """Ordered products with no catalog row and no fuzzy candidate, with their volume."""
-    _, unmatched, candidates = _fuzzy_parts(spark, base)
-    named = candidates.select(F.col("name").alias("product")).distinct()
+    _, unmatched, names = _fuzzy_parts(spark, base)
+    named = fuzzy.best_matches(*names).select(F.col("name").alias("product"))
     return (unmatched.join(named, "product", "left_anti")
             .groupBy("product", "aisle")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -160,8 +158,7 @@ def catalog_coverage_by_source(spark: SparkSession, base: str) -> DataFrame:
     marked = (lines.withColumn("pk", F.upper("product")).withColumn("ak", F.upper("aisle"))
               .join(broadcast_if_small(keys), ["pk", "ak"], "left"))
     unmatched = marked.filter(F.col("hit").isNull()).select(*baskets.LINE_COLUMNS)
-    best = fuzzy.fuzzy_best_match(fuzzy.fuzzy_candidates(
-        fuzzy.unmatched_names(unmatched), fuzzy.candidate_names(catalog)))
+    best = fuzzy.best_matches(fuzzy.unmatched_names(unmatched), fuzzy.candidate_names(catalog))
     repaired_names = best.select(F.col("name").alias("product"), F.lit(True).alias("fixed"))
     outcome_lines = (marked.join(repaired_names, "product", "left")
                      .withColumn("outcome",

@@ -18,7 +18,7 @@ from basketlab.functions.text import strip_ws
 from basketlab.operators import baskets, catalog as cat, categories, feeds, segments
 from basketlab.operators.ingest import ingest
 from basketlab.operators.joins import broadcast_if_small
-from basketlab.operators.keys import assign_keys, max_key
+from basketlab.operators.keys import assign_file_keys, assign_keys, max_key
 from basketlab.operators.quality import first_loads
 from basketlab.operators.sources_audit import resent_export_files
 from basketlab.rules import STORE_SOURCE
@@ -121,10 +121,8 @@ def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame
     ``staged`` is the staged-lines table as read back from its files.
     """
     start = last_key(wh, facts)
-    lines = (staged.withColumn("batch_id", batch).drop("source")
+    keyed = (assign_file_keys(staged, FACT_KEY, start).withColumn("batch_id", batch).drop("source")
              .withColumn("loaded_at", wall_time(run_time)))
-    # Staged lines are read back from their files, so their partitions are stable.
-    keyed = assign_keys(lines, FACT_KEY, start, stable=True)
     wh.append_facts(keyed.select(*FACT_COLUMNS, "batch_id"), run_id)
     last = max_key(wh.run_facts(run_id), FACT_KEY) or start
     wh.write_snapshot(wh.spark.createDataFrame([(FACTS, int(last))], "table string, last_key long"),
@@ -361,8 +359,8 @@ def replace_orders_step(wh: Warehouse, facts: DataFrame, store: DataFrame, expor
     staged, _ = ingest_raw(wh, run_id, baskets.newest_orders(raw), catalog)
     replaced = staged.select(strip_ws("order_id").alias("id")).distinct()
     kept = facts.join(replaced, strip_ws(facts["order_id"]) == replaced["id"], "left_anti")
-    added = assign_keys(staged.withColumn("loaded_at", wall_time(run_time)), FACT_KEY,
-                        last_key(wh, facts), stable=True)
+    added = (assign_file_keys(staged, FACT_KEY, last_key(wh, facts))
+             .withColumn("loaded_at", wall_time(run_time)))
     wh.write_snapshot(kept.select(*FACT_COLUMNS).unionByName(added.select(*FACT_COLUMNS)),
                       FACT_VERSIONS, run_id)
     wh.commit(run_id, [(FACT_VERSIONS, None), (LINE_STAGING, None), (LINE_REJECTS, None)])

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from basketlab.functions.text import strip_ws
 from basketlab.operators.joins import broadcast_if_small
+from basketlab.session import materialize
 
 # The seven fields of an export record, as the rest of the job names them.
 EXPORT_FIELDS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
@@ -48,16 +49,17 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in splits. A line's number is the count of lines in
     its file's earlier splits plus its place in its own, so no file has to go
-    through one task. The file's last write counts as its landing time.
+    through one task. The lines are checkpointed first, since another scan may
+    be split elsewhere. The file's last write counts as its landing time.
     """
     text = spark.read.option("lineSep", "\n").text(folder)
     written = F.to_utc_timestamp("_metadata.file_modification_time", F.current_timezone())
-    rows = text.select(
+    rows = materialize(text.select(
         # The name comes percent-encoded, but with a plus sign left as it is.
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         written.cast("timestamp_ntz").alias("landed_at"),
-        F.monotonically_increasing_id().alias("row"), F.col("value").cast("binary").alias("line"))
+        F.monotonically_increasing_id().alias("row"), F.col("value").cast("binary").alias("line")))
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (rows.groupBy("file_name", "split")
               .agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))

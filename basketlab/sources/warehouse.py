@@ -66,7 +66,7 @@ class Warehouse:
 
     @staticmethod
     def new_run_id() -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
     # -- snapshot tables ------------------------------------------------------
@@ -108,8 +108,12 @@ class Warehouse:
 
     # -- the fact table -------------------------------------------------------
     def append_facts(self, df: DataFrame, run_id: str) -> None:
-        """Write a run's fact lines under its run, partitioned by ``batch_id``."""
-        (df.write.mode("overwrite").partitionBy("batch_id")
+        """Write a run's fact lines under its run, partitioned by ``batch_id``.
+
+        Lines are first brought together by batch, so a batch has as many files
+        as its size needs, not one for every task; large batches are split.
+        """
+        (df.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id")
          .parquet(f"{self.path(FACTS)}/run_id={run_id}"))
 
     def committed_batches(self) -> DataFrame:

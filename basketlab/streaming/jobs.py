@@ -160,7 +160,8 @@ def stream_export_ingest(spark: SparkSession, source: str, schema: StructType,
     """Stage matched lines and rejects of export files as they land.
 
     The items of a batch are written once and read back for both outputs, which
-    are committed together. Lines without a header are in neither until it lands.
+    are committed together. Lines without a header are in neither until it lands;
+    ``export_rejects`` adds those to the rejects.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rid = run_id(batch_id)
@@ -175,6 +176,11 @@ def stream_export_ingest(spark: SparkSession, source: str, schema: StructType,
     return wh.appended(STAGED)
 
 
+def export_rejects(wh: Warehouse) -> DataFrame:
+    """All rejects of the ingested export files, with the lines that still have no header."""
+    return wh.appended(REJECTS).unionByName(baskets.order_line_rejects(waiting_rejects(wh)))
+
+
 # -- rejected export items per landing day ---------------------------------------
 
 def stream_reject_monitor(spark: SparkSession, source: str, schema: StructType,

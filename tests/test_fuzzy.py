@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from difflib import SequenceMatcher
 
 from hypothesis import given, settings, strategies as st
@@ -13,7 +14,7 @@ from basketlab.operators import fuzzy
 def brute(name, candidates, cutoff):
     out = []
     for c in set(candidates):
-        s = SequenceMatcher(None, c, name, autojunk=False).ratio()
+        s = SequenceMatcher(None, c, name).ratio()
         if s >= cutoff:
             out.append((c, s))
     return sorted(out)
@@ -37,6 +38,41 @@ def test_long_names_skip_only_the_word_bound(name, candidates):
     assert sorted(idx.matches(name, 0.6)) == brute(name, candidates, 0.6)
 
 
+@settings(max_examples=200, deadline=None)
+@given(name=words, candidates=st.lists(words, min_size=0, max_size=30))
+def test_best_first_search_equals_the_top_match(name, candidates):
+    want = max(((s, c) for c, s in brute(name, candidates, 0.6)), default=None)
+    assert CandidateIndex(candidates).best(name, 0.6) == (want and want[::-1])
+
+
+def test_best_first_search_scores_few_candidates():
+    rng = random.Random(4)
+    names = ["".join(rng.choice("abcd ") for _ in range(rng.randrange(8, 30))) for _ in range(3_000)]
+    every, best = CandidateIndex(names), CandidateIndex(names)
+    for name in names[:40]:
+        typo = name[:3] + name[4:]
+        matches = list(every.matches(typo, 0.6))
+        assert best.best(typo, 0.6) == max(matches, key=lambda m: m[::-1])
+    assert best.scored * 5 < every.scored
+
+
+def test_names_of_200_characters_start_no_block_with_common_ones():
+    # The name repeats four characters 50 times each; only "xyz" is rare enough to start a block.
+    name = "abcd" * 49 + "xyzd"
+    assert len(name) == 200
+    candidates = ["q" + "abcd" * 49, "abcd" * 49 + "xyzd", name[:199], "abcd" * 30 + "xyz" + "abcd" * 18]
+    found = dict(CandidateIndex(candidates).matches(name, 0.6))
+    assert found == dict(brute(name, candidates, 0.6)) and candidates[0] not in found
+    assert candidates[0] in dict(CandidateIndex(candidates).matches(name[:199], 0.6))
+
+
+def test_index_size_follows_the_text():
+    # Every name has letters of its own, so a table of names by letters would have a million cells.
+    index = CandidateIndex([chr(0x4E00 + i) * 3 for i in range(5_000)])
+    assert len(index.rows) == 15_000 and len(index.lists) == 15_000
+    assert list(index.matches(chr(0x4E00) * 4, 0.6)) == [(chr(0x4E00) * 3, 6 / 7)]
+
+
 def test_known_cases():
     assert ratio("Dog Biscuits", "Dog Biscits") == 22 / 23
     assert ratio("tide", "diet") == 0.25 and ratio("diet", "tide") == 0.5
@@ -58,8 +94,9 @@ def test_broadcast_and_grid_plans_agree(spark):
     assert broadcast == grid
     want = sorted((nm, cd, s) for nm in names if nm for cd, s in brute(nm, cands, 0.6))
     assert broadcast == want
-    best = {r.name: (r.repaired_name, r.score) for r in
-            fuzzy.fuzzy_best_match(fuzzy.fuzzy_candidates(n, c)).collect()}
+    best = {r.name: (r.repaired_name, r.score) for r in fuzzy.best_matches(n, c).collect()}
+    assert best == {r.name: (r.repaired_name, r.score) for r in
+                    fuzzy.best_matches(n, c, broadcast_max_names=0).collect()}
     assert best["Cola X"] == ("Cola B", 10 / 12)
     assert "BANANAS" not in best and "diet" not in best
 
@@ -67,7 +104,8 @@ def test_broadcast_and_grid_plans_agree(spark):
 def test_plan_candidates_match_difflib_on_small_tables(spark, small_dir):
     from basketlab.plans import ingest
 
-    catalog, unmatched, candidates = ingest._fuzzy_parts(spark, small_dir)
+    catalog, unmatched, parts = ingest._fuzzy_parts(spark, small_dir)
+    candidates = fuzzy.fuzzy_candidates(*parts)
     names = [r.name for r in fuzzy.unmatched_names(unmatched).collect()]
     cands = [r.candidate for r in fuzzy.candidate_names(catalog).collect()]
     want = sorted((nm, cd, s) for nm in names for cd, s in brute(nm, cands, 0.6))
@@ -77,8 +115,7 @@ def test_plan_candidates_match_difflib_on_small_tables(spark, small_dir):
 def test_shortlist_never_invents_pairs(spark, small_dir):
     from basketlab.plans import ingest
 
-    catalog, unmatched, candidates = ingest._fuzzy_parts(spark, small_dir)
-    exact = {(r.name, r.candidate): r.score for r in candidates.collect()}
+    exact = {(r.name, r.candidate): r.score for r in ingest.fuzzy_candidates(spark, small_dir).collect()}
     approx = ingest.approx_fuzzy_candidates(spark, small_dir).collect()
     assert all(exact.get((r.name, r.candidate)) == r.score for r in approx)
     close = {k for k, s in exact.items() if s >= 0.8}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from basketlab.operators import versions
 from basketlab.plans import categories, ingest, jobs, mining, reports, segments, store
+from basketlab.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapCoGroupsInPandas",
                 "FlatMapGroupsInPandas", "PythonUDF")
@@ -46,7 +48,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_watermark_filter_reaches_the_scan(spark, small_dir):
-    text = plan(store.store_orders_changed_since(spark, small_dir))
+    orders = read_table(spark, small_dir, "store_orders")
+    text = plan(versions.store_orders_changed_since(orders, store.DEFAULT_WATERMARK))
     assert "PushedFilters: [IsNotNull(modified_at), GreaterThan(modified_at," in text
 
 
