@@ -1,8 +1,10 @@
 """Near duplicates among embeddings, by spherical k-means cells.
 
 Unit vectors are assigned to the nearest of a set of centres fitted on a
-bounded sample. Each vector lives in one cell and visits every other cell whose
-centre is almost as near, because that is where a close neighbour may live.
+bounded sample. Each vector lives in one cell and visits every other cell that
+can hold a close neighbour: one bound follows from the distance of the two
+centres, another from how far the cell's own vectors lie from its centre. Both
+are exact for vectors of any kind, so no link is lost.
 Within a cell cosines come from matrix products of blocks, so a cell of any
 size is spread over many tasks of bounded memory. A task returns link counts
 and, for its groups, one link per vector, never all pairs.
@@ -26,7 +28,6 @@ from basketlab.session import materialize
 SAMPLE = 20_000         # vectors that the centres are fitted on, at most
 CELL_ROWS = 2_000       # vectors of a cell, on average
 MOST_CELLS = 1_024
-SLACK = 4.0             # standard deviations that a neighbour's centre may be farther off
 BLOCK = 2_000           # vectors of a cell compared at once
 
 
@@ -61,18 +62,35 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), 1e-300)
     cells = min(MOST_CELLS, size["n"] // CELL_ROWS + 1)
     centres = fit_centres(fitted, cells) if len(fitted) else np.zeros((1, width))
-    # how much farther a neighbour's own centre can lie: its offset is a vector of this length
-    # in any direction, seen along the line between two centres
-    margin = SLACK * np.sqrt(2 - 2 * threshold) * np.sqrt(2) / np.sqrt(width)
-    shipped = spark.sparkContext.broadcast(centres)
+    # a neighbour is at most this far away, so seen along the line between two centres it is
+    # at most this part of their distance nearer to the other one
+    apart = np.sqrt(2 - 2 * threshold) * np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    shipped = spark.sparkContext.broadcast((centres, apart))
+
+    def nearness(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unit = matrix(column, width)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        return unit, unit @ shipped.value[0].T
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, near = nearness(batch.column(1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.argmax(near, axis=1)), pa.array(near.max(axis=1))],
+                                             names=["cell", "least"])
+
+    # the cosine between each centre and the farthest vector of its cell
+    farthest = rows.mapInArrow(reach, "cell long, least double").groupBy("cell").agg(F.min("least").alias("least"))
+    angle = np.full(len(centres), -np.inf)      # nobody visits an empty cell
+    for cell, least in farthest.collect():
+        angle[cell] = np.arccos(np.clip(least, -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
+    within = np.where(angle == -np.inf, np.inf, np.cos(np.minimum(angle, np.pi)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = matrix(batch.column(1), width)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            near = unit @ shipped.value.T
+            unit, near = nearness(batch.column(1))
             home = np.argmax(near, axis=1)
-            row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - margin)
+            visited = near >= np.maximum(near.max(axis=1, keepdims=True) - shipped.value[1][home], within) - 1e-9
+            row, cell = np.nonzero(visited)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell.astype(np.int32)), batch.column(0).take(pa.array(row)),
                  pa.array(cell == home[row]), pa.array([v.tobytes() for v in unit[row]], pa.binary())],

@@ -10,9 +10,10 @@ Set relations keep the join far from all pairs:
 * equal sets are one node from the start;
 * each index list names a hub, the set with the largest share of frequent
   shingles. Sets that meet the same hub in most of their lists are its family.
-  They are highly similar, so a family is answered as a whole: its overlaps
-  come from matrix products over the shingles that any two members share, and
-  a member takes over the answers (the group) of those it is linked with;
+  They are highly similar, so each member is compared with the hub first, and
+  takes over the hub's answer (its group) if they link. Only the few that don't
+  are compared with the whole family, by matrix products over the shingles that
+  any two members share;
 * lists that hold several families are cut into blocks by set size. A set
   reads only the blocks that can hold partners, and skips positions from which
   the needed overlap is out of reach. Shared prefix tokens are counted, and
@@ -160,20 +161,55 @@ def _overlaps(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _blocks(families: DataFrame, name: str) -> DataFrame:
+    """Into how many blocks each family is dealt."""
+    return families.groupBy("family").agg((F.floor(F.count("*") / FAMILY_BLOCK) + 1).alias(name))
+
+
+def _each(blocks: str):
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def _hub_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of each family's members with its hub b: one comparison for each member."""
+    dealt = families.join(_blocks(families, "blocks"), "family")
+    members = dealt.filter("name != family").select("family", "name", F.pmod("name", "blocks").alias("i"))
+    hubs = dealt.filter("name = family").select("family", "name", _each("blocks").alias("i"))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        own = part["name"] == part["family"]
+        if not own.any() or own.all():
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        hub, others = part[own], part[~own]
+        tokens = np.sort(hub["tokens"].iloc[0])
+        lengths = others["tokens"].map(len).to_numpy()
+        every = np.concatenate(others["tokens"].to_list())
+        hit = tokens[np.minimum(np.searchsorted(tokens, every), len(tokens) - 1)] == every
+        shared = np.add.reduceat(hit, np.cumsum(lengths) - lengths, dtype=np.int64)
+        linked = others["name"][shared * (100 + percent) >= (lengths + len(tokens)) * percent]
+        return pd.DataFrame({"a": linked, "b": hub["name"].iloc[0]})
+
+    return materialize(members.unionByName(hubs).join(sets, "name").groupBy("family", "i")
+                       .applyInPandas(compare, "a long, b long"))
+
+
 def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect the members of each family as all its links would."""
-    blocks = families.groupBy("family").agg((F.floor(F.count("*") / FAMILY_BLOCK) + 1).alias("blocks"))
-    own = F.pmod("name", "blocks")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = (families.join(blocks, "family").withColumn("own", own).select("*", every.alias("other"))
-               .select("family", "name", "own", F.least("own", "other").alias("i"),
-                       F.greatest("own", "other").alias("j"))
-               .join(sets, "name"))
+    """Links (a, b) that connect the members of each family as all its links would.
+
+    Members linked with the hub take over its answer, the group. Only the rest
+    are compared with the whole family.
+    """
+    near = _hub_links(families, sets, percent)
+    rest = materialize(families.filter("name != family").join(
+        near.select(F.col("a").alias("name"), F.col("b").alias("family")), ["name", "family"], "left_anti"))
+    rows, columns = _blocks(rest, "rows"), _blocks(families, "columns")
+    own = (rest.join(columns, "family").join(rows, "family")
+           .select("family", "name", F.lit(True).alias("own"), F.pmod("name", "rows").alias("i"), _each("columns").alias("j")))
+    other = (families.join(rows, "family").join(columns, "family")
+             .select("family", "name", F.lit(False).alias("own"), F.pmod("name", "columns").alias("j"), _each("rows").alias("i")))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        first = part["own"] == part["i"]
-        x = part[first]
-        y = x if part["i"].iloc[0] == part["j"].iloc[0] else part[~first]
+        x, y = part[part["own"]], part[~part["own"]]
         a, b = x["name"].to_numpy(), y["name"].to_numpy()
         if not len(a) or not len(b):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -184,7 +220,8 @@ def _family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFra
         label = smallest_reachable(at[i], at[len(a) + j], nodes)
         return pd.DataFrame({"a": nodes[label != nodes], "b": label[label != nodes]})
 
-    return materialize(members.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long"))
+    more = own.unionByName(other).join(sets, "name").groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
+    return materialize(near.unionByName(more))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have yet, made of ``name``."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: str = "doc_id", folds: int = FOLDS) -> Column:
     """True for the ids whose labels (or texts) are kept for measuring a model."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0,

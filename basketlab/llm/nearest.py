@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cross-polytope hashing with multiprobe tables.
 
 A pseudo-random rotation, made of sign flips and fast Hadamard transforms,
-turns a unit vector; its hash is the signed axis it then lies nearest to. A
-query looks in the buckets of its own nearest axes in every table and ranks
-what it finds by the exact inner product.
+turns a unit vector; its hash is the signed axis it then lies nearest to. Each
+table lists the vectors of every axis. A query reads the lists of its own
+nearest axes in every table; each gives its vectors a vote, the larger the
+nearer the axis. The few vectors with the most votes are ranked by the exact
+inner product.
 
 Largest inner product becomes smallest angle by one more coordinate that
 brings all vectors to the same length. The index is sharded: each task hashes
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from basketlab.llm.vectors import matrix, usable
 from basketlab.session import materialize
 
-TABLES = 6
-PROBES = 40             # axes of each table that a query looks at
+TABLES = 16
+PROBED = 0.2            # share of each table's axes that a query looks at
+RANKED = 0.08           # share of the vectors, those with the most votes, ranked exactly,
+LEAST = 400             # and at least this many
+TOGETHER = 250          # queries that collect votes together
 SHARD = 20_000          # vectors indexed by one task
 QUERIES = 4_000         # queries answered by one task
 
@@ -45,37 +50,50 @@ def rotate(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def _search(queries: np.ndarray, q_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-            longest: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _votes(queries: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """For each query and vector the sum, over the tables, of how near the query lies to its axis.
+
+    Only the lists of the axes that a query probes are read.
+    """
+    votes = np.zeros((len(queries), size), np.float32)
+    for table, (rows, ends) in enumerate(lists):
+        turned = rotate(queries, table)
+        signed = np.stack([turned, -turned], axis=2).reshape(len(queries), -1).astype(np.float32)
+        probes = max(1, int(PROBED * signed.shape[1]))
+        least = -np.partition(-signed, probes - 1, axis=1)[:, probes - 1:probes]
+        for axis in np.flatnonzero(np.diff(ends)).tolist():
+            asking = np.flatnonzero(signed[:, axis] >= least[:, 0])
+            if len(asking):
+                held = rows[ends[axis]:ends[axis + 1]]
+                votes[asking[:, None], held] += signed[asking, axis][:, None]
+    return votes
+
+
+def search(queries: np.ndarray, q_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+           longest: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, vector id, inner product) of the best ``k`` found for each query."""
     width = 1 << int(vectors.shape[1]).bit_length()
     spare = np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(axis=1) / longest ** 2))
     points, asked = np.zeros((len(vectors), width)), np.zeros((len(queries), width))
     points[:, :vectors.shape[1]], points[:, vectors.shape[1]] = vectors / longest, spare
     asked[:, :queries.shape[1]] = queries
-    found = np.zeros((len(queries), len(vectors)), dtype=bool)
-    for t in range(TABLES):
-        turned = rotate(points, t)
+    lists = []
+    for table in range(TABLES):
+        turned = rotate(points, table)
         axis = np.argmax(np.abs(turned), axis=1)
         axis = axis * 2 + (turned[np.arange(len(axis)), axis] < 0)
-        turned = rotate(asked, t)
-        signed = np.stack([turned, -turned], axis=2).reshape(len(asked), -1)
-        probed = np.zeros(signed.shape, dtype=bool)
-        best = np.argpartition(-signed, min(PROBES, signed.shape[1] - 1), axis=1)[:, :PROBES]
-        np.put_along_axis(probed, best, True, axis=1)
-        found |= probed[:, axis]
+        rows = np.argsort(axis, kind="stable")
+        lists.append((rows, np.searchsorted(axis[rows], np.arange(2 * width + 1))))
+    ranked = min(len(vectors), max(LEAST, int(RANKED * len(vectors)), k + 1))
     out = []
-    for q in range(len(queries)):
-        at = np.flatnonzero(found[q])
-        if len(at) <= k:    # too few candidates: the whole shard answers
-            at = np.arange(len(vectors))
-        at = at[ids[at] != q_ids[q]]
-        scores = vectors[at] @ queries[q]
-        if len(at) > k:
-            least = np.partition(scores, len(at) - k)[len(at) - k]
-            at, scores = at[scores >= least], scores[scores >= least]
-        order = np.lexsort((ids[at], -scores))[:k]
-        out.append((np.full(len(order), q_ids[q]), ids[at[order]], scores[order]))
+    for first in range(0, len(queries), TOGETHER):
+        votes = _votes(asked[first:first + TOGETHER], lists, len(vectors))
+        for q, votes_of_q in enumerate(votes, first):
+            at = np.argpartition(-votes_of_q, ranked - 1)[:ranked]
+            at = at[ids[at] != q_ids[q]]
+            scores = vectors[at] @ queries[q]
+            order = np.lexsort((ids[at], -scores))[:k]
+            out.append((np.full(len(order), q_ids[q]), ids[at[order]], scores[order]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -108,8 +126,8 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
         names = ["query_id", "vec_id", "score"]
         if asked.empty or stored.empty:
             return pd.DataFrame({n: [] for n in names})
-        found = _search(matrix(asked["embedding"], width), asked["vec_id"].to_numpy(),
-                        matrix(stored["embedding"], width), stored["vec_id"].to_numpy(), longest, k)
+        found = search(matrix(asked["embedding"], width), asked["vec_id"].to_numpy(),
+                       matrix(stored["embedding"], width), stored["vec_id"].to_numpy(), longest, k)
         return pd.DataFrame(dict(zip(names, found)))
 
     found = (vectors.unionByName(queries).groupBy("shard", "block")

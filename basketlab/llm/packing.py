@@ -1,10 +1,11 @@
 """Variable-capacity best-fit packing of documents into training sequences.
 
-Several sequence lengths are permitted at once. Pieces are placed from the
-longest down, each into the fullest open sequence that still holds it. Where
-none does, the length that costs least for each token it can expect to hold is
-opened. At the end every sequence shrinks to the shortest permitted length
-that holds its contents.
+Several sequence lengths are permitted at once. A sequence costs its tokens,
+what attention adds for looking at all pairs of them, and a fixed share. Pieces
+are placed from the longest down, each into the fullest open sequence that
+still holds it. Where none does, the length that costs least for each token it
+can expect to hold is opened. At the end every sequence shrinks to the shortest
+permitted length that holds its contents.
 
 Pieces are dealt by hash to groups of a few thousand, packed independently;
 a group leaves at most a few sequences half full.
@@ -20,11 +21,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.llm import byte_bpe
+from basketlab.llm.vocabularies import vocabulary
+from basketlab.session import materialize
+
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 OVERHEAD = 64           # cost of a sequence besides its length, in tokens
+ATTENTION = 8_192       # length at which attention costs as much as everything else
 GROUP_PIECES = 4_000    # pieces that are packed together, on average
 
 
+def cost(capacity: int, overhead: float = OVERHEAD) -> float:
+    """What training on one sequence costs, in tokens."""
+    return overhead + capacity + capacity * capacity / ATTENTION
+
+
 def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
              overhead: float = OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin, offset in the bin and final capacity of the bin for each piece.
@@ -46,7 +57,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
             def price(c: int) -> float:
                 # pieces still to come that fit beside this one
                 rest = volume[max(i + 1, np.searchsorted(descending, length - c))]
-                return (c + overhead) / (length + min(c - length, rest))
+                return cost(c, overhead) / (length + min(c - length, rest))
 
             free = min((c for c in capacities if c >= length), key=lambda c: (price(c), c))
             b = len(used)
@@ -60,18 +71,21 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
 
 
 def pack(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
-         overhead: float = OVERHEAD) -> DataFrame:
+         overhead: float = OVERHEAD, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document goes: one row per piece.
 
-    A text's tokens are its UTF-8 bytes and one end mark, so a null or empty
-    text takes one token. Texts longer than the largest capacity are cut into
+    A text's tokens are those of the byte-level ``tokenizer`` (the path of a file
+    of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR
+    names) and one end mark, so a null or empty text takes one token. Texts longer than the largest capacity are cut into
     pieces of that length; ``start`` is the piece's first token in its text.
     ``bin_id`` names a sequence, ``capacity`` its final length and ``position``
     the piece's place in it. Rows that repeat a doc_id are packed each.
     """
     longest = max(capacities)
-    size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + 1
-    pieces = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded = byte_bpe.encode(texts, tokenizer or vocabulary("byte_bpe_50k.tiktoken"))
+    sizes = materialize(encoded.select("doc_id", (F.octet_length("ids") / 4 + 1).cast("long").alias("size")))
+    pieces = (sizes
               .select("doc_id", "size", F.posexplode(F.sequence(
                   F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long")))
                   .alias("piece", "start"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# Names of up to 64 characters and domains of up to 255, as mail allows; both bounds, and
+# starting at a word's edge only, keep the search linear in texts of any kind.
+MAIL = r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-][A-Za-z0-9.-]{0,251}\.[A-Za-z]{2,63}"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
 CARD = r"(?<![\dA-Za-z])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\dA-Za-z])"
@@ -20,7 +22,8 @@ PHONE = r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\
 _ANY = "|".join((MAIL, ADDRESS, DATE, CARD, PHONE))
 _OPEN, _CLOSE = "\ue000", "\ue001"  # private-use marks around matches; texts lose theirs first
 ROUNDS = 6
-_DAYS = (200, 365)      # dates are permuted within 200 * 365 days from 1900 on
+_DAYS = 73_049          # from 1900 to 2099, the years that count as dates
+_DATE_HALVES = (271, 270)   # their product lies just above that
 
 
 def _bind(value: Column, use) -> Column:
@@ -118,7 +121,13 @@ def _address(value: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     first = F.lit("1900-01-01").cast("date")
     day = F.datediff(value.try_cast("date"), first)
-    return F.date_add(first, _permute_number(day, key, _DAYS).cast("int")).cast("string")
+
+    def again(n: Column, _: Column) -> Column:
+        return F.when(n < _DAYS, n).otherwise(_permute_number(n, key, _DATE_HALVES))
+
+    # a number beyond the last day is permuted on until it is one, which keeps days apart
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(30)), _permute_number(day, key, _DATE_HALVES), again)
+    return F.date_add(first, moved.cast("int")).cast("string")
 
 
 def _pseudonym(value: Column, key: str) -> Column:

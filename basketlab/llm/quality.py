@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from basketlab.llm.labelled import fit_on_worker, held_out, training_sample
+from basketlab.llm.labelled import fit_on_worker, free_name, held_out, training_sample
 from basketlab.llm.words import blocks, mix, word_hashes
 
 BUCKETS = 1 << 17        # hashed n-gram vectors
@@ -142,8 +142,9 @@ def score_texts(documents: DataFrame, model, column: str = "score") -> DataFrame
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose text scores as good, with their columns as they were."""
-    scored = score_texts(documents, fit_labelled(documents, labels), "_quality")
-    return scored.filter(F.col("_quality") >= THRESHOLD).drop("_quality")
+    score = free_name(documents, "quality")
+    scored = score_texts(documents, fit_labelled(documents, labels), score)
+    return scored.filter(F.col(score) >= THRESHOLD).drop(score)
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

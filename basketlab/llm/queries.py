@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm import (bpe, byte_bpe, embedding_dedup, jaccard_join, language_model, nearest, packing,
                            phrases, pseudonyms, quality, secrets, toxicity, whitening)
+from basketlab.llm.vocabularies import vocabulary
 from basketlab.sources.tables import read_table, spread
 
 
@@ -30,7 +31,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training sequence that each piece of each document goes to."""
-    return packing.pack(read_table(spark, base_dir, "documents"))
+    return packing.pack(spread(read_table(spark, base_dir, "documents").select("doc_id", "text")))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,9 +53,10 @@ def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its personal data replaced by keyed pseudonyms.
 
-    The key is the session setting ``spark.basketlab.pseudonymKey``.
+    The key is the session setting ``spark.basketlab.pseudonymKey``. Without
+    it every run has a random key, so values stay linked within that run only.
     """
-    key = spark.conf.get("spark.basketlab.pseudonymKey", "unset")
+    key = spark.conf.get("spark.basketlab.pseudonymKey", uuid.uuid4().hex)
     return pseudonyms.pseudonymize(read_table(spark, base_dir, "documents").select("doc_id", "text"), key)
 
 
@@ -64,7 +66,7 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None =
     ``tokenizer`` is the path of the vocabulary file; by default
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or vocabulary("word_bpe_49k.json")
     texts = read_table(spark, base_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode(texts, tokenizer).drop("text")
     return _digests(bpe.decode(encoded, tokenizer), F.encode("decoded", "UTF-8"))
@@ -76,7 +78,7 @@ def document_byte_tokens(spark: SparkSession, base_dir: str, tokenizer: str | No
     ``tokenizer`` is the path of a file of ranks; by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = tokenizer or vocabulary("byte_bpe_50k.tiktoken")
     texts = spread(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     encoded = byte_bpe.encode(texts, tokenizer).drop("text")
     return _digests(byte_bpe.decode(encoded, tokenizer), F.col("decoded"))

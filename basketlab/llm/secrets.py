@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.operators.joins import broadcast_if_small
 from basketlab.session import materialize
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -141,7 +142,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     weak = weak.filter(F.size(F.concat(*WEAK)) > 0)
     parts = materialize(weak.select("key", F.explode(F.concat("base", *WEAK)).alias("span"))
                         .distinct())
-    linked = _linked(parts)
+    linked = broadcast_if_small(materialize(_linked(parts)))
     return (keyed.select("row", "key", "base").join(linked, "key", "left")
             .select("row.*", "base", F.array_sort(F.concat("base", F.coalesce(
                 "linked", F.array().cast(_SPANS)))).alias("found")))
@@ -158,16 +159,17 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     masked = F.aggregate("found", start, step, lambda done: F.concat(
         done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
-    found = find_secrets(documents)
-    return found.withColumn("text", F.when(F.size("found") > 0, masked).otherwise(F.col("text"))) \
-        .select(*documents.columns)
+    # all other columns go in one, whose name can't clash with those of the spans
+    rest = F.struct(*[F.col(c) for c in documents.columns if c != "text"] or [F.lit(0)])
+    found = find_secrets(documents.select(rest.alias("rest"), "text"))
+    text = F.when(F.size("found") > 0, masked).otherwise(F.col("text")).alias("text")
+    return found.select(*[text if c == "text" else F.col("rest").getField(c).alias(c) for c in documents.columns])
 
 
 def secret_report(documents: DataFrame) -> DataFrame:
     """Per document the number of spans of each base kind, a digest of those, and all spans."""
     found = find_secrets(documents.select("doc_id", "text"))
 
-
     def count(kind: str) -> Column:
         of_kind = F.filter("base", lambda s: s["kind"] == KINDS.index(kind))
         return F.size(of_kind).cast("long").alias(f"n_{kind}")

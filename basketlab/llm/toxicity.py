@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.llm.labelled import fit_on_worker, held_out, training_sample
+from basketlab.llm.labelled import fit_on_worker, free_name, held_out, training_sample
 from basketlab.llm.quality import score_texts
 
 PER_CLASS = 1_500       # labelled rows of each class that the model is fitted on
@@ -40,6 +40,7 @@ NEAR = 0.15             # smaller kernel values count as none
 LEAST = 6               # words of toxic texts that a landmark must explain,
 LEAST_SHARE = 0.03      # and this many to a toxic text
 SEEN_WORDS = 300_000    # words a task remembers between texts
+STRETCH = 1 << 20       # characters compared at once
 
 _SPELLED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
 
@@ -75,11 +76,21 @@ def forms(word: str) -> list[str]:
     return found
 
 
-def kernel(words: list[str], landmark: str, decay: float = DECAY) -> np.ndarray:
-    """Gap-weighted kernel over subsequences of three characters, for many words at once."""
-    width = max(map(len, words), default=0)
-    codes = np.array(words, dtype=f"U{max(width, 1)}").view(np.uint32).reshape(len(words), -1)
-    n = len(landmark)
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _bits(codes: np.ndarray) -> np.ndarray:
+    """Each character as one bit of 61; zeros, which fill gaps, have none."""
+    return np.where(codes > 0, np.uint64(1) << (codes % 61).astype(np.uint64), np.uint64(0))
+
+
+def kernel(words: np.ndarray, landmark: str, decay: float = DECAY) -> np.ndarray:
+    """Gap-weighted kernel over subsequences of three characters, for many words at once.
+
+    ``words`` has the characters of a word in each row, filled up with zeros.
+    """
+    codes, n = words, len(landmark)
     # inner[i]: weighted matches of i characters that end anywhere before, reaching up to here
     inner = [np.ones((n + 1, len(words)), np.float32), *(np.zeros((n + 1, len(words)), np.float32)
                                                           for _ in range(2))]
@@ -107,7 +118,7 @@ class ToxicityModel:
     slope: float = 4.0
 
     def __post_init__(self):
-        self._own = np.array([kernel([m], m)[0] for m in self.landmarks], np.float32)
+        self._own = np.array([kernel(_codes(m)[None], m)[0] for m in self.landmarks], np.float32)
         self._seen: set[str] = set()
         self._near: dict[str, np.ndarray] = {}
 
@@ -115,20 +126,34 @@ class ToxicityModel:
         """Remember which words come near a landmark, and how near."""
         if not words:
             return
-        owners, words = zip(*[(w, form) for w in words for form in forms(w)])
-        letters = _letters(words)
+        # all words in one row, with room between them, so that no window reaches into the next
+        gap = max(map(len, self.landmarks)) + SLACK
+        owners, parts = zip(*[(w, form) for w in words for form in forms(w)])
+        ends = np.cumsum([len(p) + gap for p in parts])
+        codes = _codes(("\0" * gap).join(parts) + "\0" * gap)
+        for first in range(0, len(codes), STRETCH):
+            self._windows(codes[first:first + STRETCH + gap], first, ends, owners)
+
+    def _windows(self, codes: np.ndarray, first: int, ends: np.ndarray, owners: tuple[str, ...]) -> None:
+        bits = _bits(codes)
+        held = {}       # the characters in the window from each place on, by the window's size
+        for size in {len(m) + SLACK for m in self.landmarks}:
+            held[size] = np.zeros(max(len(bits) - size + 1, 0), np.uint64)
+            for k in range(size if len(held[size]) else 0):
+                held[size] |= bits[k:k + len(held[size])]
         for k, landmark in enumerate(self.landmarks):
-            # a word that lacks two of the landmark's characters shares next to nothing with it
-            near = np.flatnonzero(np.bitwise_count(~letters & _letters([landmark])[0]) <= 1)
             size = len(landmark) + SLACK
-            parts = [(i, words[i][j:j + size]) for i in near.tolist()
-                     for j in range(max(1, len(words[i]) - size + 1))]
-            if not parts:
-                continue
-            values = np.minimum(kernel([p for _, p in parts], landmark) / self._own[k], 1) ** DEGREE
-            for at in np.flatnonzero(values >= NEAR).tolist():
-                row = self._near.setdefault(owners[parts[at][0]], np.zeros(len(self.landmarks)))
-                row[k] = max(row[k], values[at])
+            # windows start in a word; those that lack two of the landmark's characters share next to nothing
+            lacking = ~held[size] & np.bitwise_or.reduce(_bits(_codes(landmark)))
+            at = np.flatnonzero((np.bitwise_count(lacking) <= 1) & (bits[:len(lacking)] > 0))
+            for start in range(0, len(at), STRETCH // 4):
+                near = at[start:start + STRETCH // 4]
+                values = np.minimum(kernel(codes[near[:, None] + np.arange(size)], landmark) / self._own[k], 1)
+                good = np.flatnonzero(values ** DEGREE >= NEAR)
+                which = np.searchsorted(ends, near[good] + first, "right")
+                for i, value in zip(which.tolist(), (values[good] ** DEGREE).tolist()):
+                    row = self._near.setdefault(owners[i], np.zeros(len(self.landmarks)))
+                    row[k] = max(row[k], value)
 
     def features(self, texts) -> np.ndarray:
         """Best kernel value of each text's words against each landmark, after the Nyström map."""
@@ -151,7 +176,7 @@ class ToxicityModel:
         for i, text in enumerate(texts):
             bags.append(words_of(text))
             fresh |= bags[-1] - self._seen
-            if len(fresh) > 15_000 or len(bags) >= 2_000:
+            if len(fresh) > 15_000 or len(bags) >= 2_000 or len(text or "") > STRETCH:
                 settle(i + 1)
         settle(len(texts))
         return out @ self.root
@@ -166,14 +191,6 @@ class ToxicityModel:
         return self.__dict__ | {"_seen": set(), "_near": {}}
 
 
-def _letters(words: list[str]) -> np.ndarray:
-    """The characters of each word as bits (hashed to 64)."""
-    width = max(map(len, words), default=1)
-    codes = np.array(words, dtype=f"U{max(width, 1)}").view(np.uint32).reshape(len(words), -1)
-    bits = np.where(codes > 0, np.uint64(1) << (codes % 61).astype(np.uint64), np.uint64(0))
-    return np.bitwise_or.reduce(bits, axis=1)
-
-
 def choose_landmarks(toxic: list[set[str]], clean: list[set[str]],
                      most: int = LANDMARKS) -> list[str]:
     """Character n-grams that tell toxic texts from clean ones.
@@ -225,7 +242,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 400) -> ToxicityModel
                                  [b for b, y in zip(bags, labels) if y == 0])
     if not landmarks:
         return ToxicityModel([], np.zeros((0, 0)), np.zeros(0))
-    gram = np.array([kernel(landmarks, m) for m in landmarks], np.float64)
+    padded = np.array(landmarks).view(np.uint32).reshape(len(landmarks), -1)
+    gram = np.array([kernel(padded, m) for m in landmarks], np.float64)
     own = np.sqrt(np.diag(gram))
     values, vectors = np.linalg.eigh((gram / own[:, None] / own) ** DEGREE)
     root = vectors @ np.diag(np.maximum(values, 1e-2) ** -0.5) @ vectors.T
@@ -251,8 +269,9 @@ def fit_labelled(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def civil_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose text isn't toxic, with their columns as they were."""
-    scored = score_texts(documents, fit_labelled(documents, labels), "_toxicity")
-    return scored.filter(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    score = free_name(documents, "toxicity")
+    scored = score_texts(documents, fit_labelled(documents, labels), score)
+    return scored.filter(F.col(score) < THRESHOLD).drop(score)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS = 256              # documents passed on together
 
 
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """Text of a vocabulary file: a plain path is read here, a URL through Spark.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
+from basketlab.llm import nearest as nearest_module
 from basketlab.llm import quality, toxicity
 from basketlab.llm.embedding_dedup import near_duplicates
 from basketlab.llm.nearest import nearest
@@ -44,6 +45,35 @@ def test_embedding_groups_equal_brute_force(spark, monkeypatch):
     assert all(got[i] == (0, i, True) for i in range(-5, 0)) and got[None] == (0, None, False)
 
 
+def test_no_link_is_lost_on_wide_vectors_of_low_rank(spark, monkeypatch):
+    monkeypatch.setattr("basketlab.llm.embedding_dedup.CELL_ROWS", 60)
+    rng = np.random.default_rng(2)
+    inner = rng.normal(size=(700, 30))
+    inner[350:] = inner[:350] + 0.4 * rng.normal(size=(350, 30))
+    x = (inner @ rng.normal(size=(30, 768))).astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert linked.sum() > 300
+    got = {r.vec_id: r.n_links for r in near_duplicates(vectors(spark, [*enumerate(x)])).collect()}
+    assert got == dict(enumerate(linked.tolist()))
+
+
+def test_long_unbroken_words_are_scored():
+    # an insult made up for the test
+    rng = random.Random(1)
+    model = toxicity.fit(texts(rng, 300) + texts(rng, 80, ["zwuffel"]), np.array([0] * 300 + [1] * 80))
+    long = "".join(rng.choice("bcdfghjkmnpqrsty0123456789") for _ in range(1_000_000))
+    scores = model.score(pa.array([long, "zwuffel" + long, "a nice day"]))
+    assert (scores[[0, 2]] < 0.5).all() and scores[1] >= 0.5
+
+
+def test_clashing_score_columns_stay(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words", 2.0, 3.0)], "doc_id long, text string, Quality double, toxicity double")
+    labels = spark.createDataFrame([(9, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality.good_documents(docs, labels).collect() == docs.collect()
+    assert toxicity.civil_documents(docs, labels).collect() == docs.collect()
+
+
 def test_nearest_vectors_are_found(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3_000, 8)).astype(np.float32)
@@ -64,6 +94,19 @@ def test_nearest_vectors_are_found(spark):
     assert nearest(vectors(spark, ODD[:5])).count() == 0
 
 
+def test_few_vectors_are_ranked_exactly(monkeypatch):
+    monkeypatch.setattr(nearest_module, "LEAST", 0)
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(6_000, 32)) @ np.diag(np.linspace(0.2, 1.5, 32))
+    queries = np.arange(0, 6_000, 60)
+    q, found, _ = nearest_module.search(x[queries], queries, x, np.arange(6_000), np.linalg.norm(x, axis=1).max(), 20)
+    exact = x[queries] @ x.T
+    exact[np.arange(100), queries] = -np.inf
+    best = np.argsort(-exact, axis=1)[:, :20]
+    hits = sum(len(np.intersect1d(found[q == i], b)) for i, b in zip(queries, best))
+    assert hits >= 0.9 * 20 * 100 and nearest_module.RANKED <= 0.1
+
+
 def texts(rng, n, also=()):
     letters = random.Random(9)
     words = ["".join(letters.choice("aeiou") + letters.choice("bdklmnrst") for _ in range(letters.randrange(1, 4)))
