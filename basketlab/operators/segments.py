@@ -63,6 +63,35 @@ def basket_quartiles(order_totals: DataFrame) -> DataFrame:
     )
 
 
+def basket_histogram(order_totals: DataFrame) -> DataFrame:
+    """Orders per group and order total; groups without a weekday have no quartiles."""
+    return (order_totals.filter(F.col("order_dow").isNotNull() & F.col("quantity").isNotNull())
+            .groupBy("order_dow", "days_since_prior_order", "band", "quantity")
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def histogram_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What to add to a histogram when these orders' totals turn from ``before`` to ``after``."""
+    gone = basket_histogram(before).withColumn("orders", -F.col("orders"))
+    return basket_histogram(after).unionByName(gone)
+
+
+def histogram_quartiles(changes: DataFrame) -> DataFrame:
+    """The quartiles of ``basket_quartiles``, from all changes made to a histogram."""
+    held = (changes.groupBy("order_dow", "days_since_prior_order", "band", "quantity")
+            .agg(F.sum("orders").alias("orders")).filter("orders > 0"))
+    q = F.percentile(F.col("quantity").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("orders"))
+    return (held.groupBy("order_dow", "days_since_prior_order", "band").agg(q.alias("q"))
+            .select("order_dow", "days_since_prior_order", "band",
+                    F.col("q")[0].alias("q1"), F.col("q")[1].alias("q2"), F.col("q")[2].alias("q3")))
+
+
+def summed(totals: DataFrame, quantity: str) -> DataFrame:
+    """Totals of one key, kept in several parts, added up."""
+    keys = [c for c in totals.columns if c != quantity]
+    return totals.groupBy(*keys).agg(F.sum(quantity).cast("decimal(38,2)").alias(quantity))
+
+
 def approx_basket_quartiles(order_totals: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles from a mergeable quantile sketch (rank error about 1/accuracy)."""
     q = F.percentile_approx(F.col("quantity").cast("double"),

@@ -44,6 +44,11 @@ LINE_REJECTS = "order_rejects"
 BUCKET_HISTORY = "staging_user_category"
 LABELS = "user_category"
 SEGMENTS = "user_segmentation"
+# What segmentation keeps of the facts between runs, one slice for each run.
+BASKET_TOTALS = "basket_totals"
+BASKET_HISTOGRAM = "basket_histogram"
+CUSTOMER_TOTALS = "customer_totals"
+BASKET_SHARES = 64      # partitions of the basket totals, so that a small batch reads few of them
 KEYS = "_keys"
 LISTING_HISTORY = "product_listing_history"
 # Complete versions of the facts, for jobs that replace lines instead of adding them.
@@ -132,11 +137,16 @@ def promote_step(wh: Warehouse, run_id: str, facts: DataFrame, staged: DataFrame
 
 def categorize_step(wh: Warehouse, run_id: str, history_lines: DataFrame, batch_lines: DataFrame,
                     stored_labels: DataFrame) -> DataFrame:
-    """Append this batch's bucket totals to the history, relabel, upsert the labels."""
-    batch_totals = categories.user_bucket_totals(batch_lines)
-    wh.write_snapshot(batch_totals, BUCKET_HISTORY, run_id)
-    history = categories.user_bucket_totals(history_lines).unionByName(
-        wh.written(BUCKET_HISTORY, run_id))
+    """Append this batch's bucket totals to the history, relabel, upsert the labels.
+
+    The warehouse's first run starts the history with the lines loaded before
+    it; later runs only add up what is stored and never read those lines again.
+    """
+    totals = categories.user_bucket_totals(batch_lines)
+    if wh.appended(BUCKET_HISTORY) is None:
+        totals = totals.unionByName(categories.user_bucket_totals(history_lines))
+    wh.append(totals, BUCKET_HISTORY, run_id)
+    history = _with_run(wh, BUCKET_HISTORY, run_id)
     resummed = history.groupBy("user_id").agg(
         *[F.sum(c).cast("decimal(38,2)").alias(c)
           for c in ("mom_qty", "single_qty", "pet_qty", "mystery_qty", "total")])
@@ -147,6 +157,49 @@ def categorize_step(wh: Warehouse, run_id: str, history_lines: DataFrame, batch_
     return wh.written(LABELS, run_id)
 
 
+def _with_run(wh: Warehouse, table: str, run_id: str) -> DataFrame:
+    """All committed slices of a table and the one this run has written."""
+    new, earlier = wh.written(table, run_id), wh.appended(table)
+    return new if earlier is None else earlier.unionByName(new)
+
+
+def stored_totals(wh: Warehouse, changed: DataFrame) -> DataFrame | None:
+    """Totals so far of the baskets in ``changed``; reads only the partitions they are in."""
+    earlier = wh.appended(BASKET_TOTALS)
+    if earlier is None:
+        return None
+    shares = [r.share for r in changed.select("share").distinct().collect()]
+    keys = changed.select(*[F.col(c).alias(f"_{c}") for c in ("order_id", "order_dow", "days_since_prior_order")])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("order_id", "order_dow", "days_since_prior_order")]
+    touched = earlier.filter(F.col("share").isin(shares)).join(keys, same[0] & same[1] & same[2], "left_semi")
+    return segments.summed(touched, "quantity")
+
+
+def resegment_step(wh: Warehouse, run_id: str, facts: DataFrame, added: DataFrame) -> DataFrame:
+    """Replace the segmentation after a batch, from totals kept between runs.
+
+    Quartiles come from the number of orders per group and total. A batch only
+    changes those numbers for the orders it touches, so the facts themselves
+    are read once, by the warehouse's first run.
+    """
+    first = wh.appended(BASKET_TOTALS) is None
+    banded = segments.recency_bands(facts.unionByName(added) if first else added)
+    share = F.pmod(F.xxhash64("order_id"), F.lit(BASKET_SHARES)).cast("int")
+    baskets_now = segments.order_totals_by_band(banded).drop("out_q1", "out_q2", "out_q3")
+    wh.append(baskets_now.withColumn("share", share), BASKET_TOTALS, run_id, by="share")
+    changed = wh.written(BASKET_TOTALS, run_id)
+    before = stored_totals(wh, changed)
+    change = (segments.basket_histogram(changed) if before is None else
+              segments.histogram_change(before, segments.summed(before.unionByName(changed), "quantity")))
+    wh.append(change, BASKET_HISTOGRAM, run_id)
+    wh.append(segments.user_totals_by_band(banded), CUSTOMER_TOTALS, run_id)
+    customers = segments.summed(_with_run(wh, CUSTOMER_TOTALS, run_id), "total_products")
+    quartiles = segments.histogram_quartiles(_with_run(wh, BASKET_HISTOGRAM, run_id))
+    labelled = segments.label_segments(segments.attach_thresholds(customers, quartiles))
+    wh.write_snapshot(labelled.select("user_id", "user_segmentation"), SEGMENTS, run_id)
+    return wh.written(SEGMENTS, run_id)
+
+
 def segment_step(wh: Warehouse, run_id: str, facts: DataFrame) -> DataFrame:
     """Recompute segmentation from the whole fact table; truncate and reload it."""
     wh.write_snapshot(segments.segment_users(facts), SEGMENTS, run_id)
@@ -165,10 +218,11 @@ def incremental_load_run(spark: SparkSession, wh: Warehouse, state: State, feed:
     promoted = promote_step(wh, run_id, state.facts, staged, F.lit(run_id), run_time)
     facts = state.facts.select(*FACT_COLUMNS).unionByName(promoted)
     labels = categorize_step(wh, run_id, state.facts, staged, state.labels)
-    segmentation = segment_step(wh, run_id, facts)
+    segmentation = resegment_step(wh, run_id, state.facts.select(*FACT_COLUMNS), promoted)
     wh.commit(run_id, [(CATALOG_TABLE, None), (CATALOG_STAGING, None), (CATALOG_REJECTS, None),
                        (LINE_STAGING, None), (LINE_REJECTS, None), (FACTS, run_id),
-                       (BUCKET_HISTORY, None), (LABELS, None), (SEGMENTS, None), (KEYS, None)])
+                       (BUCKET_HISTORY, None), (LABELS, None), (SEGMENTS, None), (KEYS, None),
+                       (BASKET_TOTALS, None), (BASKET_HISTOGRAM, None), (CUSTOMER_TOTALS, None)])
     return {"catalog": catalog, "staged": staged, "rejects": rejects, "facts": facts,
             "labels": labels, "segmentation": segmentation}
 

@@ -92,9 +92,10 @@ class Warehouse:
             return None
         return self.spark.read.parquet(f"{self.path(table)}/run_id={last['run_id']}")
 
-    def append(self, df: DataFrame, table: str, run_id: str) -> None:
-        """Write one run's slice of an append-only table."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
+    def append(self, df: DataFrame, table: str, run_id: str, by: str | None = None) -> None:
+        """Write one run's slice of an append-only table, optionally partitioned by a column."""
+        write = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
 
     def appended(self, table: str, before: str | None = None) -> DataFrame | None:
         """Every committed slice of an append-only table, optionally before a run."""

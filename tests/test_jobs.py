@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketlab.operators import categories, segments
 from basketlab.operators.categories import category_upsert
 from basketlab.operators.keys import assign_keys, assign_ordered_keys
 from basketlab.plans import jobs
@@ -157,3 +160,39 @@ def test_golden_second_run(spark, golden):
     assert labels["1"] == (keys_before["1"], "A complete mystery")
     seg = sorted(r.user_segmentation for r in out["segmentation"].collect() if r.user_id == "1")
     assert seg == ["", "You've Got a Friend in Me"]
+
+
+def test_later_runs_segment_and_label_from_stored_totals(spark, small_dir):
+    facts = read_table(spark, small_dir, "order_history").select(*jobs.FACT_COLUMNS)
+    # Batches cut through orders, so later ones change the totals of stored orders.
+    parts = [facts.filter(F.pmod(F.col(jobs.FACT_KEY), F.lit(50)).isin(*part))
+             for part in ([*range(48)], [48], [49])]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="segments-"))
+    labels = spark.createDataFrame([], LABEL_SCHEMA)
+    gone = facts.limit(0)   # later runs must not need the old lines
+    done = parts[1].limit(0)
+    for i, part in enumerate(parts):
+        run_id = wh.new_run_id()
+        got = jobs.resegment_step(wh, run_id, gone, part)
+        labelled = jobs.categorize_step(wh, run_id, gone, part, labels)
+        wh.commit(run_id, [(t, None) for t in (jobs.SEGMENTS, jobs.BASKET_TOTALS, jobs.BASKET_HISTOGRAM,
+                                               jobs.CUSTOMER_TOTALS, jobs.BUCKET_HISTORY, jobs.LABELS)])
+        done = done.unionByName(part)
+        want = segments.segment_users(done)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect())), i
+        want = categories.category_labels(categories.user_bucket_totals(done))
+        assert (Counter(map(tuple, labelled.select("user_id", "user_category").collect()))
+                == Counter(map(tuple, want.collect()))), i
+
+
+def test_a_small_batch_reads_few_stored_baskets(spark, small_dir):
+    facts = read_table(spark, small_dir, "order_history").select(*jobs.FACT_COLUMNS)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="baskets-"))
+    run_id = wh.new_run_id()
+    jobs.resegment_step(wh, run_id, facts, facts.limit(0))
+    wh.commit(run_id, [(jobs.BASKET_TOTALS, None)])
+    changed = wh.written(jobs.BASKET_TOTALS, run_id).filter("order_dow is not null").limit(1)
+    before = jobs.stored_totals(wh, changed)
+    assert before.count() == 1
+    plan = before._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*share#\d+ = \d+", plan)
