@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm import byte_bpe
-from basketlab.llm.vocabularies import vocabulary
 from basketlab.session import materialize
 
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
@@ -74,18 +73,21 @@ def pack(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
          overhead: float = OVERHEAD, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document goes: one row per piece.
 
-    A text's tokens are those of the byte-level ``tokenizer`` (the path of a file
-    of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR
-    names) and one end mark, so a null or empty text takes one token. Texts longer than the largest capacity are cut into
+    Given a byte-level ``tokenizer`` (the path of a file of ranks), a text's
+    tokens are those that it makes and one end mark. Without one they are the
+    text's UTF-8 bytes and the mark, as byte-level models count, which costs
+    next to nothing. A null or empty text takes one token. Texts longer than the largest capacity are cut into
     pieces of that length; ``start`` is the piece's first token in its text.
     ``bin_id`` names a sequence, ``capacity`` its final length and ``position``
     the piece's place in it. Rows that repeat a doc_id are packed each.
     """
     longest = max(capacities)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = byte_bpe.encode(texts, tokenizer or vocabulary("byte_bpe_50k.tiktoken"))
-    sizes = materialize(encoded.select("doc_id", (F.octet_length("ids") / 4 + 1).cast("long").alias("size")))
-    pieces = (sizes
+    length = F.octet_length("text")
+    if tokenizer:
+        texts, length = byte_bpe.encode(texts, tokenizer), F.octet_length("ids") / 4
+    sizes = texts.select("doc_id", (F.coalesce(length, F.lit(0)) + 1).cast("long").alias("size"))
+    pieces = ((materialize(sizes) if tokenizer else sizes)
               .select("doc_id", "size", F.posexplode(F.sequence(
                   F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long")))
                   .alias("piece", "start"))
