@@ -76,8 +76,9 @@ def pack(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
     Given a byte-level ``tokenizer`` (the path of a file of ranks), a text's
     tokens are those that it makes and one end mark. Without one they are the
     text's UTF-8 bytes and the mark, as byte-level models count, which costs
-    next to nothing. A null or empty text takes one token. Texts longer than the largest capacity are cut into
-    pieces of that length; ``start`` is the piece's first token in its text.
+    next to nothing. A null or empty text takes one token. Texts longer than the
+    largest capacity are cut into pieces of that length; ``start`` is the
+    piece's first token in its text.
     ``bin_id`` names a sequence, ``capacity`` its final length and ``position``
     the piece's place in it. Rows that repeat a doc_id are packed each.
     """
