@@ -53,6 +53,9 @@ def test_cdc_keeps_the_newest_version(spark, odd_dir):
 def test_export_stream_equals_batch_ingest(spark, small_dir):
     exports = read_table(spark, small_dir, "order_exports")
     catalog = read_table(spark, small_dir, "product_catalog")
+    # One file never gets its header; its lines are rejects.
+    headless = exports.agg(F.min("file_name")).first()[0]
+    exports = exports.filter((F.col("file_name") != headless) | (F.col("line_no") != 0))
     root = tempfile.mkdtemp(prefix="stream-exp-")
     # Lines of one file land in several parts, some before their header.
     _land(exports, f"{root}/landing", 4)
@@ -62,7 +65,7 @@ def test_export_stream_equals_batch_ingest(spark, small_dir):
     c = baskets.classify_items(baskets.raw_orders(None, exports))
     batch = ingest(c, catalog)
     assert _rows(staged) == _rows(batch.staged)
-    assert _rows(wh.appended(sj.REJECTS)) == _rows(batch.rejects)
+    assert _rows(sj.export_rejects(wh)) == _rows(batch.rejects)
 
 
 def test_reject_counts_equal_batch(spark, odd_dir):
