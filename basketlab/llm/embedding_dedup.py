@@ -1,10 +1,11 @@
 """Near duplicates among embeddings, by spherical k-means cells.
 
 Unit vectors are assigned to the nearest of a set of centres fitted on a
-bounded sample. Each vector lives in one cell and visits every other cell that
+bounded sample. Each vector lives in one cell and visits every earlier cell that
 can hold a close neighbour: one bound follows from the distance of the two
 centres, another from how far the cell's own vectors lie from its centre. Both
-are exact for vectors of any kind, so no link is lost.
+are exact for vectors of any kind, so no link is lost, and vectors of two cells
+meet once only, in the earlier one.
 Within a cell cosines come from matrix products of blocks, so a cell of any
 size is spread over many tasks of bounded memory. A task returns link counts
 and, for its groups, one link per vector, never all pairs.
@@ -26,9 +27,10 @@ from basketlab.operators.similarity_join import connected_components
 from basketlab.session import materialize
 
 SAMPLE = 20_000         # vectors that the centres are fitted on, at most
-CELL_ROWS = 2_000       # vectors of a cell, on average
+CELL_ROWS = 5_000       # vectors of a cell, on average
 MOST_CELLS = 1_024
-BLOCK = 2_000           # vectors of a cell compared at once
+BLOCK = 5_000           # vectors of a cell that one task compares with as many others
+STRIP = 500             # of them at once
 
 
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 10, seed: int = 3) -> np.ndarray:
@@ -90,7 +92,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
             unit, near = nearness(batch.column(1))
             home = np.argmax(near, axis=1)
             visited = near >= np.maximum(near.max(axis=1, keepdims=True) - shipped.value[1][home], within) - 1e-9
-            row, cell = np.nonzero(visited)
+            row, cell = np.nonzero(visited & (np.arange(len(within)) <= home[:, None]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell.astype(np.int32)), batch.column(0).take(pa.array(row)),
                  pa.array(cell == home[row]), pa.array([v.tobytes() for v in unit[row]], pa.binary())],
@@ -106,28 +108,32 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     home = dealt.filter("home").select(
         "cell", F.pmod(F.xxhash64("vec_id"), "homes").alias("i"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("guests") - 1)).alias("j"),
-        F.lit(True).alias("home"), "vec_id", "unit")
+        F.lit(True).alias("home"), F.lit(False).alias("visitor"), "vec_id", "unit")
     guest = dealt.select(
         "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1)).alias("i"),
         F.pmod(F.xxhash64("vec_id", F.lit(1)), "guests").alias("j"),
-        F.lit(False).alias("home"), "vec_id", "unit")
+        F.lit(False).alias("home"), (~F.col("home")).alias("visitor"), "vec_id", "unit")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         own, other = block[block["home"]], block[~block["home"]]
         if own.empty or other.empty:
             return pd.DataFrame({"vec_id": [], "n": [], "other": []}).astype("int64")
         x, y = (np.frombuffer(b"".join(b["unit"]), np.float64).reshape(len(b), -1) for b in (own, other))
-        a, b = own["vec_id"].to_numpy(), other["vec_id"].to_numpy()
-        linked = (x @ y.T >= threshold) & (a[:, None] != b[None, :])
-        # one node per vector: a guest of this block may live in it as well
-        ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-        i, j = np.nonzero(linked)
-        label = smallest_reachable(at[i], at[len(a) + j], ids)
-        n = linked.sum(axis=1)
-        moved = label != ids
-        return pd.DataFrame({"vec_id": np.concatenate([a[n > 0], ids[moved]]),
-                             "n": np.concatenate([n[n > 0], np.zeros(moved.sum(), np.int64)]),
-                             "other": np.concatenate([a[n > 0], label[moved]])})
+        # one node per vector: those that live here are on both sides
+        ids, at = np.unique(np.concatenate([own["vec_id"], other["vec_id"]]), return_inverse=True)
+        a, b = at[:len(own)], at[len(own):]
+        visitor, nodes = other["visitor"].to_numpy(bool), np.arange(len(ids))
+        n, near = np.zeros(len(ids), np.int64), []
+        for s in range(0, len(a), STRIP):
+            mine = a[s:s + STRIP]
+            linked = (x[s:s + STRIP] @ y.T >= threshold) & (mine[:, None] != b)
+            n[mine] += linked.sum(axis=1)
+            n[b[visitor]] += linked[:, visitor].sum(axis=0)     # they count these links nowhere else
+            i, j = np.nonzero(linked)
+            near.append(smallest_reachable(mine[i], b[j], nodes))
+        label = smallest_reachable(np.tile(nodes, len(near)), np.concatenate(near), ids)
+        found = (n > 0) | (label != ids)
+        return pd.DataFrame({"vec_id": ids[found], "n": n[found], "other": label[found]})
 
     found = materialize(home.unionByName(guest).groupBy("cell", "i", "j")
                         .applyInPandas(compare, "vec_id long, n long, other long"))
