@@ -83,7 +83,8 @@ def catalog_changes_by_fetch(feed: DataFrame) -> DataFrame:
                         for c in ("listings", "added", "dropped", "moved")])
 
 
-def refresh(catalog: DataFrame, feed: DataFrame, max_key: int | None = None) -> dict[str, DataFrame]:
+def refresh(catalog: DataFrame, feed: DataFrame, max_key: int | None = None,
+            ordered: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply every feed document, in fetch order, to the catalog in one plan.
 
     Sequential merges have a closed form: a stored row survives when no
@@ -92,16 +93,23 @@ def refresh(catalog: DataFrame, feed: DataFrame, max_key: int | None = None) ->
     insertion: the keys before it plus its place in (document, position)
     order, so keys keep growing across documents.
 
+    Given ``ordered``, the distinct (product, aisle) pairs that orders name, the
+    pairs that the last document lacks are staged with it, without a department.
+
     Returns the final ``catalog`` (with ``is_new`` and ``idx``, the document
     that inserted the row), the loadable ``staged`` rows and the ``rejects``.
     """
     staged_all = staged_feed(feed)
     staged, rejects = cat.split_over_long(staged_all)
+    if ordered is not None:
+        last_idx = feed.count() - 1
+        found = cat.discover_products(ordered, staged_all.filter(F.col("idx") == last_idx))
+        staged = staged.unionByName(found.withColumn("idx", F.lit(last_idx)), allowMissingColumns=True)
     if max_key is None:
         max_key = catalog.agg(F.max(cat.CATALOG_KEY)).first()[0] or 0
     # Keys follow (document, position) order. Range partitioning spreads even one
     # document that carries the whole catalog over many tasks.
-    keyed = assign_ordered_keys(staged, cat.CATALOG_KEY, max_key, ["idx", "pos"])
+    keyed = assign_ordered_keys(staged, cat.CATALOG_KEY, max_key, ["idx", "pos", "product_name", "aisle"])
     # A staged row survives when its document is the last one staging that triple.
     last = Window.partitionBy(*TRIPLE)
     survivors = (keyed.withColumn("last_idx", F.max("idx").over(last))

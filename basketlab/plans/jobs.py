@@ -87,9 +87,13 @@ def stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
 
 # -- steps --------------------------------------------------------------------
 
-def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """Apply the feed documents; write staging, rejects and the new catalog version."""
-    result = feeds.refresh(catalog, feed)
+def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame,
+                 ordered: DataFrame | None = None) -> DataFrame:
+    """Apply the feed documents; write staging, rejects and the new catalog version.
+
+    ``ordered`` are (product, aisle) pairs to add where the last document lacks them.
+    """
+    result = feeds.refresh(catalog, feed, ordered=ordered)
     wh.write_snapshot(result["staged"].select("feed_id", "pos", *feeds.TRIPLE), CATALOG_STAGING,
                       run_id)
     wh.write_snapshot(result["rejects"].select("feed_id", "pos", *feeds.TRIPLE, "reason"),
@@ -210,10 +214,17 @@ def segment_step(wh: Warehouse, run_id: str, facts: DataFrame) -> DataFrame:
 
 def incremental_load_run(spark: SparkSession, wh: Warehouse, state: State, feed: DataFrame,
                          store: DataFrame, exports: DataFrame,
-                         run_time: dt.datetime = DEFAULT_RUN_TIME) -> dict[str, DataFrame]:
-    """One batch run over existing state; every table is committed together at the end."""
+                         run_time: dt.datetime = DEFAULT_RUN_TIME,
+                         discover: bool = False) -> dict[str, DataFrame]:
+    """One batch run over existing state; every table is committed together at the end.
+
+    With ``discover``, products that the last run's orders name but the newest
+    feed document lacks join the catalog without a department.
+    """
     run_id = wh.new_run_id()
-    catalog = refresh_step(wh, run_id, state.catalog, feed)
+    earlier = wh.snapshot(LINE_STAGING) if discover else None
+    ordered = None if earlier is None else earlier.select("product", "aisle").distinct()
+    catalog = refresh_step(wh, run_id, state.catalog, feed, ordered)
     staged, rejects = ingest_step(wh, run_id, store, exports, catalog)
     promoted = promote_step(wh, run_id, state.facts, staged, F.lit(run_id), run_time)
     facts = state.facts.select(*FACT_COLUMNS).unionByName(promoted)

@@ -84,27 +84,33 @@ class Warehouse:
         With ``before``, only runs whose id sorts below it count, so a replayed
         run reads the state its first attempt started from.
         """
+        last = self.last_run(table, before)
+        return None if last is None else self.written(table, last)
+
+    def last_run(self, table: str, before: str | None = None) -> str | None:
+        """The last committed run that wrote a table, optionally before another run."""
         log = self.log().filter(F.col("table") == table)
         if before is not None:
             log = log.filter(F.col("run_id") < before)
-        last = log.agg(F.max(F.struct("run_id", "committed_at")).alias("m")).first()["m"]
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.path(table)}/run_id={last['run_id']}")
+        return log.agg(F.max("run_id")).first()[0]
 
     def append(self, df: DataFrame, table: str, run_id: str, by: str | None = None) -> None:
         """Write one run's slice of an append-only table, optionally partitioned by a column."""
         write = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
         write.mode("overwrite").parquet(f"{self.path(table)}/run_id={run_id}")
 
-    def appended(self, table: str, before: str | None = None) -> DataFrame | None:
-        """Every committed slice of an append-only table, optionally before a run."""
+    def appended(self, table: str, before: str | None = None, after: str | None = None) -> DataFrame | None:
+        """Every committed slice of an append-only table, optionally before or after a run."""
         runs = self.log().filter(F.col("table") == table).select("run_id").distinct()
         if before is not None:
             runs = runs.filter(F.col("run_id") < before)
+        if after is not None:
+            runs = runs.filter(F.col("run_id") > after)
         if runs.limit(1).count() == 0:
             return None
         rows = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        if after is not None:
+            rows = rows.filter(F.col("run_id") > after)     # leaves the files of earlier runs unread
         return rows.join(broadcast_if_small(runs), "run_id", "left_semi").drop("run_id")
 
     # -- the fact table -------------------------------------------------------

@@ -11,6 +11,8 @@ lost or counted twice, and a half-written batch is never visible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,7 +35,7 @@ LATEST = "latest_store_orders"
 REJECT_COUNTS = "reject_counts"
 LABELS = "user_category"
 HISTORY_TOTALS = "history_bucket_totals"
-
+MERGE_EVERY = 20        # batches after which a table of newest rows is merged into one version
 
 # Run id of the state a stream starts from; micro-batch ids sort after it.
 INITIAL_RUN = "batch-000000000000"
@@ -66,6 +68,35 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(right, cond, how)
 
 
+# -- tables that keep the newest row of each key ------------------------------------
+
+def kept_rows(wh: Warehouse, table: str, before: str | None = None) -> DataFrame | None:
+    """The rows of such a table: its last merged version and what batches added since.
+
+    A key may have several rows, of which the newest holds. However many batches
+    there were, at most ``MERGE_EVERY`` of them are read one by one.
+    """
+    merged = wh.last_run(f"{table}_merged", before)
+    added = wh.appended(table, before, after=merged)
+    if merged is None:
+        return added
+    rows = wh.written(f"{table}_merged", merged)
+    return rows if added is None else rows.unionByName(added)
+
+
+def _keep_newest(wh: Warehouse, rows: DataFrame, table: str, batch_id: int,
+                 newest: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's rows and commit them; now and then merge all rows, by ``newest``."""
+    rid = run_id(batch_id)
+    wh.append(rows, table, rid)
+    tables = [table]
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        earlier, new = kept_rows(wh, table, before=rid), wh.written(table, rid)
+        wh.write_snapshot(newest(new if earlier is None else earlier.unionByName(new)), f"{table}_merged", rid)
+        tables.append(f"{table}_merged")
+    wh.commit(rid, [(t, None) for t in tables])
+
+
 # -- running orders, lines and quantity by weekday and hour ---------------------
 
 def stream_weekday_hour_counts(spark: SparkSession, source: str, schema: StructType,
@@ -115,15 +146,15 @@ def stream_store_orders_cdc(spark: SparkSession, source: str, schema: StructType
     Versions may arrive late and in any order: the newer ``modified_at`` wins,
     so a late older version never replaces a newer one and a repeat changes
     nothing. Each batch adds only its own newest versions to the table, and
-    readers take the newest of all, so no batch rewrites earlier orders.
+    readers take the newest of all. Every ``MERGE_EVERY`` batches the table is
+    merged, so reading it doesn't slow down with the number of batches.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rid = run_id(batch_id)
-        wh.append(versions.latest_store_orders(batch), LATEST, rid)
-        wh.commit(rid, [(LATEST, None)])
+        newest = versions.latest_store_orders
+        _keep_newest(wh, newest(batch), LATEST, batch_id, newest)
 
     _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
-    return versions.latest_store_orders(wh.appended(LATEST))
+    return versions.latest_store_orders(kept_rows(wh, LATEST))
 
 
 # -- export files: lines wait for their header ------------------------------------
@@ -252,9 +283,8 @@ def stream_user_categories(spark: SparkSession, source: str, schema: StructType,
             .cast("decimal(38,2)").alias(c) for c in _BUCKETS])
         labels = materialize(categories.category_labels(combined))
         current = current_labels(wh, before=rid)
-        wh.append(_relabelled(current, labels).withColumn("batch", F.lit(batch_id).cast("bigint")),
-                  LABELS, rid)
-        wh.commit(rid, [(LABELS, None)])
+        changed = _relabelled(current, labels).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        _keep_newest(wh, changed, LABELS, batch_id, _newest_labels)
 
     sums = categories.user_bucket_totals(_landed(spark, source, schema, max_files_per_trigger))
     _run(sums, handle, checkpoint, "update")
@@ -263,9 +293,13 @@ def stream_user_categories(spark: SparkSession, source: str, schema: StructType,
 
 def current_labels(wh: Warehouse, before: str | None = None) -> DataFrame:
     """The newest row of every label key."""
-    return (wh.appended(LABELS, before).groupBy("user_category_key")
+    return _newest_labels(kept_rows(wh, LABELS, before)).drop("batch")
+
+
+def _newest_labels(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("user_category_key")
             .agg(F.max(F.struct("batch", "user_id", "user_category", "was_stored")).alias("row"))
-            .select("user_category_key", "row.user_id", "row.user_category", "row.was_stored"))
+            .select("user_category_key", "row.*"))
 
 
 def _relabelled(current: DataFrame, labels: DataFrame) -> DataFrame:

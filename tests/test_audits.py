@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from difflib import SequenceMatcher
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,3 +167,56 @@ def test_discover_products(spark, base):
            for r in ingest.discover_products(spark, base).collect()]
     assert all(d is None for _, _, d in got)
     assert len(got) == len(want) and {(p, a) for p, a, _ in got} == want
+
+
+def best_name(name, candidates):
+    """The most similar candidate at 0.6 or more, of equals the greatest."""
+    best = (0.6, "")
+    for c in candidates:
+        m = SequenceMatcher(None, c, name)
+        if m.real_quick_ratio() >= best[0] and m.quick_ratio() >= best[0]:
+            best = max(best, (m.ratio(), c))
+    return best if best[1] else None
+
+
+def test_repairs_and_coverage(spark, base):
+    from basketlab.plans import ingest
+
+    export_rows = [(r["file_name"], r["line_no"], r["line"])
+                   for r in _rows(base, "order_exports", ["file_name", "line_no", "line"])]
+    lines, rejects = bf.unpack(bf.store_raw(_rows(base, "store_orders", None)) + bf.export_raw(export_rows))
+    pairs = {(r.product, r.aisle): r.lines for r in ingest.distinct_products(spark, base).collect()}
+    assert pairs == Counter((line[8], line[9]) for line in lines)
+
+    catalog = _rows(base, "product_catalog", ["product_name", "aisle"])
+    known = {(r["product_name"].strip(bf.WS).upper(), r["aisle"].strip(bf.WS).upper()) for r in catalog
+             if r["product_name"] is not None and r["aisle"] is not None}
+    names = {r["product_name"] for r in catalog if r["product_name"] is not None}
+    missed = [line for line in lines if line[9] is None or (line[8].upper(), line[9].upper()) not in known]
+    best = {name: best_name(name, names) for name in {line[8] for line in missed}}
+
+    changed = defaultdict(list)
+    for line in missed:
+        if best[line[8]]:
+            changed[line[8]].append(line)
+    want = {name: (best[name][1], best[name][0], len(ls), len({(x[0], x[1]) for x in ls if x[1] is not None}),
+                   _total(x[10] for x in ls), name.upper() == best[name][1].upper())
+            for name, ls in changed.items()}
+    got = {r.name: tuple(r)[1:] for r in ingest.fuzzy_repair_audit(spark, base).collect()}
+    assert got == want
+
+    outcomes = defaultdict(list)
+    unmatched = Counter(missed)
+    for line in lines:
+        found = "exact" if line not in unmatched else "repaired" if best[line[8]] else "no_match"
+        outcomes["database" if line[0] == "SQL SERVER" else "file", found].append(line[10])
+    for reject in rejects:
+        outcomes["database" if reject[0] == "SQL SERVER" else "file", "rejected"].append(None)
+    got = {(r.source_kind, r.outcome): (r["items"], r.quantity)
+           for r in ingest.catalog_coverage_by_source(spark, base).collect()}
+    assert got == {k: (len(v), _total(v)) for k, v in outcomes.items()}
+
+
+def _total(quantities):
+    known = [q for q in quantities if q is not None]
+    return sum(known) if known else None

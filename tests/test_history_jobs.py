@@ -123,6 +123,19 @@ def test_discovered_products_join_the_catalog_when_asked(spark, small_dir):
             == Counter(map(tuple, more.select(*triple).collect())))
 
 
+def test_a_refresh_adds_products_that_only_orders_name(spark, small_dir):
+    catalog, documents = (read_table(spark, small_dir, t) for t in ("product_catalog", "catalog_feed"))
+    ordered = spark.createDataFrame([("Zebra cake", "cakes"), ("ZEBRA CAKE", "cakes"), (None, "cakes")],
+                                    "product string, aisle string")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="refresh-"))
+    plain = jobs.refresh_step(wh, "run-1", catalog, documents)
+    more = jobs.refresh_step(wh, "run-2", catalog, documents, ordered)
+    triple = ["product_name", "aisle", "department"]
+    extra = Counter(map(tuple, more.select(*triple).collect())) - Counter(map(tuple, plain.select(*triple).collect()))
+    assert extra == Counter([("Zebra cake", "cakes", None), ("ZEBRA CAKE", "cakes", None), (None, "cakes", None)])
+    assert more.select("prod_product_details_key").distinct().count() == more.count() == plain.count() + 3
+
+
 def test_every_item_is_staged_or_rejected(spark, small_dir):
     rejects = jobs.staged_order_rejects(spark, small_dir)
     missed = rejects.filter("reason = 'no_match'")

@@ -36,7 +36,8 @@ def test_heatmap_survives_a_restart(spark, small_dir):
     assert _rows(out) == _rows(reports.weekday_hour_heatmap(facts))
 
 
-def test_cdc_keeps_the_newest_version(spark, odd_dir):
+def test_cdc_keeps_the_newest_version(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sj, "MERGE_EVERY", 2)
     store = read_table(spark, odd_dir, "store_orders")
     root = tempfile.mkdtemp(prefix="stream-cdc-")
     # Land newer versions first, so older ones arrive late.
@@ -44,10 +45,14 @@ def test_cdc_keeps_the_newest_version(spark, odd_dir):
     early = store.subtract(late)
     _land(early, f"{root}/landing", 2)
     _land(late, f"{root}/landing", 3)
-    out = sj.stream_store_orders_cdc(spark, f"{root}/landing", store.schema,
-                                     Warehouse(spark, f"{root}/wh"), f"{root}/ckpt",
+    wh = Warehouse(spark, f"{root}/wh")
+    out = sj.stream_store_orders_cdc(spark, f"{root}/landing", store.schema, wh, f"{root}/ckpt",
                                      max_files_per_trigger=1)
     assert _rows(out) == _rows(versions.latest_store_orders(store))
+    # Of five batches the first four are merged, and only the last one's own rows are read.
+    merged = f"{sj.LATEST}_merged"
+    assert wh.last_run(merged) == sj.run_id(3)
+    assert sj.kept_rows(wh, sj.LATEST).count() == wh.snapshot(merged).count() + wh.written(sj.LATEST, sj.run_id(4)).count()
 
 
 def test_export_stream_equals_batch_ingest(spark, small_dir):
@@ -81,7 +86,8 @@ def test_reject_counts_equal_batch(spark, odd_dir):
     assert _rows(out) == _rows(want)
 
 
-def test_label_stream_equals_batch_and_keeps_its_start(spark, small_dir):
+def test_label_stream_equals_batch_and_keeps_its_start(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sj, "MERGE_EVERY", 3)
     facts = read_table(spark, small_dir, "order_history")
     labels = read_table(spark, small_dir, "user_categories")
     early = facts.filter(F.col("prod_order_details_key") % 2 == 0)
