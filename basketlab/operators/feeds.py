@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketlab.operators import catalog as cat
-from basketlab.operators.joins import broadcast_if_small
+from basketlab.operators.joins import broadcast_if_small, lookup_join
 from basketlab.operators.keys import assign_ordered_keys
 from basketlab.sources.feed import catalog_feed_scan
 
@@ -40,6 +40,30 @@ def listings(feed: DataFrame) -> DataFrame:
                     F.upper("department").alias("department_key")).distinct()
 
 
+def listed_departments(feed: DataFrame) -> DataFrame:
+    """The one department in which the newest document with a product lists it, in lower case.
+
+    ``listing`` holds the upper-cased name and aisle. Products in several
+    departments there, or in none, are left out.
+    """
+    staged = cat.split_over_long(staged_feed(feed))[0]
+    listing = F.struct(F.upper("product_name").alias("name"), F.upper("aisle").alias("aisle"))
+    named = F.lower("department")
+    return (staged.filter(F.col("product_name").isNotNull() & F.col("aisle").isNotNull())
+            .groupBy(listing.alias("listing"), "idx").agg(F.min(named).alias("least"), F.max(named).alias("greatest"))
+            .groupBy("listing").agg(F.max(F.struct("idx", "least", "greatest")).alias("newest"))
+            .filter(F.col("newest.least") == F.col("newest.greatest"))
+            .select("listing", F.col("newest.least").alias("listed")))
+
+
+def restate_departments(facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Fact lines with the department that ``listed_departments`` gives, else the stored one."""
+    listing = F.struct(F.upper("product").alias("name"), F.upper("aisle").alias("aisle"))
+    keyed = facts.withColumn("listing", F.when(F.col("product").isNotNull() & F.col("aisle").isNotNull(), listing))
+    return (lookup_join(keyed, listed_departments(feed), "listing", "left")
+            .withColumn("department", F.coalesce("listed", "department")).select(*facts.columns))
+
+
 def catalog_versions(feed: DataFrame) -> DataFrame:
     """One row per listing and maximal run of consecutive documents holding it."""
     docs = broadcast_if_small(document_order(feed))

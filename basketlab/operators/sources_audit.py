@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.text import strip_ws
+from basketlab.functions.text import product_key, strip_ws
 from basketlab.sources.exports import export_csv_scan
 
 
@@ -89,3 +89,32 @@ def resent_export_files(exports: DataFrame) -> DataFrame:
             .filter(F.col("file_name") != F.col("orig.file_name"))
             .select("file_name", F.col("orig.file_name").alias("original_file"),
                     "landed_at", "lines"))
+
+
+def order_load_status(newest: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Whether the facts hold each order as its newest record now gives it.
+
+    ``newest`` names the orders and their source, ``staged`` are the lines they
+    give. Orders are compared as sets of (product, quantity), ignoring case, so
+    a product that several catalog rows list counts once. Status is
+    ``unloadable`` without staged lines, else ``missing`` without facts, else
+    ``current`` if the sets are equal and ``outdated`` if not.
+    """
+    def items(lines: DataFrame, loaded: bool) -> DataFrame:
+        return lines.select(strip_ws("order_id").alias("order_id"), product_key("product").alias("product"),
+                            F.col("add_to_cart_order").cast("decimal(6,2)").alias("quantity"),
+                            F.lit(not loaded).alias("is_staged"), F.lit(loaded).alias("is_loaded"))
+
+    compared = (items(staged, False).unionByName(items(facts, True))
+                .groupBy("order_id", "product", "quantity")
+                .agg(F.max("is_staged").alias("is_staged"), F.max("is_loaded").alias("is_loaded"))
+                .groupBy("order_id")
+                .agg(F.count_if("is_staged").alias("staged"), F.count_if("is_loaded").alias("loaded"),
+                     F.count_if(F.col("is_staged") & F.col("is_loaded")).alias("shared")))
+    orders = newest.select(strip_ws("order_id").alias("order_id"), "source").distinct()
+    staged_n, loaded_n, shared = (F.coalesce(c, F.lit(0)) for c in ("staged", "loaded", "shared"))
+    status = (F.when(staged_n == 0, "unloadable").when(loaded_n == 0, "missing")
+              .when((staged_n == shared) & (loaded_n == shared), "current").otherwise("outdated"))
+    return orders.join(compared, "order_id", "left").select(
+        "order_id", "source", status.alias("status"), (staged_n - shared).alias("missing_items"),
+        (loaded_n - shared).alias("extra_items"))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.measures import wall_time
 from basketlab.functions.text import strip_ws
-from basketlab.operators import baskets, catalog as cat, categories, feeds, segments
+from basketlab.operators import baskets, catalog as cat, categories, feeds, returning, segments
 from basketlab.operators.ingest import ingest
 from basketlab.operators.joins import broadcast_if_small
 from basketlab.operators.keys import assign_file_keys, assign_keys, max_key
 from basketlab.operators.quality import first_loads
-from basketlab.operators.sources_audit import resent_export_files
+from basketlab.operators.sources_audit import order_load_status, resent_export_files
 from basketlab.rules import STORE_SOURCE
 from basketlab.session import scratch_path
 from basketlab.sources.feed import catalog_feed_scan
@@ -88,7 +88,7 @@ def stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
 # -- steps --------------------------------------------------------------------
 
 def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame,
-                 ordered: DataFrame | None = None) -> DataFrame:
+                 ordered: DataFrame | None = None, table: str = CATALOG_TABLE) -> DataFrame:
     """Apply the feed documents; write staging, rejects and the new catalog version.
 
     ``ordered`` are (product, aisle) pairs to add where the last document lacks them.
@@ -98,7 +98,20 @@ def refresh_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame
                       run_id)
     wh.write_snapshot(result["rejects"].select("feed_id", "pos", *feeds.TRIPLE, "reason"),
                       CATALOG_REJECTS, run_id)
-    wh.write_snapshot(result["catalog"].select(*cat.CATALOG_COLUMNS), CATALOG_TABLE, run_id)
+    wh.write_snapshot(result["catalog"].select(*cat.CATALOG_COLUMNS), table, run_id)
+    return wh.written(table, run_id)
+
+
+def discover_step(wh: Warehouse, run_id: str, catalog: DataFrame, feed: DataFrame,
+                  staged: DataFrame) -> DataFrame:
+    """Add the staged lines' products that the newest document lacks, without a department."""
+    items = cat.dedupe_feed(catalog_feed_scan(cat.latest_document(feed)))
+    found = cat.discover_products(staged.select("product", "aisle").distinct(), items)
+    wh.write_snapshot(found.withColumn("feed_id", F.lit(None).cast("bigint"))
+                      .withColumn("pos", F.lit(None).cast("int")), "_discovered_products", run_id)
+    merged = cat.merge_catalog(catalog, wh.written("_discovered_products", run_id),
+                               max_key(catalog, cat.CATALOG_KEY))
+    wh.write_snapshot(merged.select(*cat.CATALOG_COLUMNS), CATALOG_TABLE, run_id)
     return wh.written(CATALOG_TABLE, run_id)
 
 
@@ -218,14 +231,15 @@ def incremental_load_run(spark: SparkSession, wh: Warehouse, state: State, feed:
                          discover: bool = False) -> dict[str, DataFrame]:
     """One batch run over existing state; every table is committed together at the end.
 
-    With ``discover``, products that the last run's orders name but the newest
-    feed document lacks join the catalog without a department.
+    With ``discover``, products that the staged orders name but the newest feed
+    document lacks join the catalog once the orders are matched to it.
     """
     run_id = wh.new_run_id()
-    earlier = wh.snapshot(LINE_STAGING) if discover else None
-    ordered = None if earlier is None else earlier.select("product", "aisle").distinct()
-    catalog = refresh_step(wh, run_id, state.catalog, feed, ordered)
+    catalog = refresh_step(wh, run_id, state.catalog, feed,
+                           table="_refreshed_catalog" if discover else CATALOG_TABLE)
     staged, rejects = ingest_step(wh, run_id, store, exports, catalog)
+    if discover:
+        catalog = discover_step(wh, run_id, catalog, feed, staged)
     promoted = promote_step(wh, run_id, state.facts, staged, F.lit(run_id), run_time)
     facts = state.facts.select(*FACT_COLUMNS).unionByName(promoted)
     labels = categorize_step(wh, run_id, state.facts, staged, state.labels)
@@ -411,6 +425,12 @@ def remove_replayed_facts(spark: SparkSession, base: str) -> DataFrame:
     return stored(spark, FACT_VERSIONS, first_loads(read_table(spark, base, ORDER_HISTORY)))
 
 
+def newest_records(store: DataFrame, exports: DataFrame) -> DataFrame:
+    """The newest raw record of every order; files sent again under a new name are left out."""
+    resent = broadcast_if_small(resent_export_files(exports).select("file_name"))
+    return baskets.newest_orders(baskets.raw_orders(store, exports.join(resent, "file_name", "left_anti")))
+
+
 def replace_orders_step(wh: Warehouse, facts: DataFrame, store: DataFrame, exports: DataFrame,
                         catalog: DataFrame, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Load the newest version of every order in place of its stored lines.
@@ -419,9 +439,7 @@ def replace_orders_step(wh: Warehouse, facts: DataFrame, store: DataFrame, expor
     version has no good line keeps its stored lines.
     """
     run_id = wh.new_run_id()
-    resent = broadcast_if_small(resent_export_files(exports).select("file_name"))
-    raw = baskets.raw_orders(store, exports.join(resent, "file_name", "left_anti"))
-    staged, _ = ingest_raw(wh, run_id, baskets.newest_orders(raw), catalog)
+    staged, _ = ingest_raw(wh, run_id, newest_records(store, exports), catalog)
     replaced = staged.select(strip_ws("order_id").alias("id")).distinct()
     kept = facts.join(replaced, strip_ws(facts["order_id"]) == replaced["id"], "left_anti")
     added = (assign_file_keys(staged, FACT_KEY, last_key(wh, facts))
@@ -440,6 +458,33 @@ def merge_orders_into_facts(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, PRODUCT_CATALOG))
 
 
+def restock_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Per product, the days until customers buy it again, new orders included."""
+    return returning.restock_intervals(merge_orders_into_facts(spark, base))
+
+
+def audit_orders_step(wh: Warehouse, facts: DataFrame, store: DataFrame, exports: DataFrame,
+                      catalog: DataFrame) -> DataFrame:
+    """Stage every order's newest record and compare it with the order's facts."""
+    run_id = wh.new_run_id()
+    staged, _ = ingest_raw(wh, run_id, newest_records(store, exports), catalog)
+    return order_load_status(wh.written("_classified_items", run_id), staged, first_loads(facts))
+
+
+def order_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Which orders the facts hold as they now stand, which are outdated, and which are missing."""
+    return audit_orders_step(
+        _fresh_warehouse(spark, "audit"), read_table(spark, base, ORDER_HISTORY),
+        read_table(spark, base, STORE_ORDERS), read_table(spark, base, ORDER_EXPORTS),
+        refresh_catalog(spark, base))
+
+
+def restate_departments(spark: SparkSession, base: str) -> DataFrame:
+    """The facts with every product in the department that the newest feed gives it, as a new version."""
+    return stored(spark, FACT_VERSIONS, feeds.restate_departments(
+        read_table(spark, base, ORDER_HISTORY), read_table(spark, base, CATALOG_FEED)))
+
+
 def promote_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after appending this batch's staged lines."""
     wh = _fresh_warehouse(spark, "promote")
@@ -488,6 +533,16 @@ def incremental_load(spark: SparkSession, base: str) -> DataFrame:
     return out["labels"]
 
 
+def load_with_discovery(spark: SparkSession, base: str) -> DataFrame:
+    """One full batch run that also adds products only its orders name; returns the final catalog."""
+    wh = _fresh_warehouse(spark, "discovery")
+    out = incremental_load_run(spark, wh, initial_state(spark, base),
+                               read_table(spark, base, CATALOG_FEED),
+                               read_table(spark, base, STORE_ORDERS),
+                               read_table(spark, base, ORDER_EXPORTS), discover=True)
+    return out["catalog"]
+
+
 def replay_safe_load(spark: SparkSession, base: str) -> DataFrame:
     """Load every batch exactly once; a second run over the same input adds nothing."""
     wh = _fresh_warehouse(spark, "replay")

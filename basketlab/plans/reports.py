@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlab.operators import reports as rep
+from basketlab.operators import reports as rep, returning
 from basketlab.functions.text import strip_ws
 from basketlab.plans.sqltext import BAND, strip
 from basketlab.sources.tables import ORDER_HISTORY, STORE_ORDERS, read_table
@@ -69,6 +69,11 @@ def heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
     return rep.heavy_hitter_products(_facts(spark, base))
 
 
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of each week's new customers, how many order again in each later week."""
+    return returning.customer_retention(_facts(spark, base))
+
+
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """Null, blank and distinct counts per column of the order sources and facts."""
     return rep.data_quality_profile({
@@ -151,6 +156,18 @@ SELECT {_DK} AS department_key, count(*) AS lines, count(DISTINCT order_id) AS o
 FROM order_history GROUP BY 1
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', first_load) AS DATE) AS week
+  FROM (SELECT user_id, order_id, min(loaded_at) AS first_load FROM order_history
+        WHERE user_id IS NOT NULL AND order_id IS NOT NULL GROUP BY ALL)),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS customers,
+       count(*) / any_value(size) AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL
+"""
+
 DUPLICATE_FACT_LINES_SQL = """
 SELECT order_id, user_id, order_number, order_dow, order_hour_of_day, days_since_prior_order,
        product, aisle, department, add_to_cart_order, count(*) AS copies,

@@ -9,7 +9,7 @@ from basketlab.session import scratch_path
 from basketlab.sources.tables import (ORDER_EXPORTS, ORDER_HISTORY, PRODUCT_CATALOG, STORE_ORDERS,
                                       USER_CATEGORIES, read_table, table_glob)
 from basketlab.sources.warehouse import Warehouse
-from basketlab.streaming import jobs as sj
+from basketlab.streaming import jobs as sj, segments as live
 
 
 def _setup(spark: SparkSession, name: str) -> tuple[Warehouse, str]:
@@ -58,3 +58,10 @@ def stream_user_categories(spark: SparkSession, base: str,
         spark, f"{wh.path(LINE_STAGING)}/run_id={run_id}", staged.schema,
         read_table(spark, base, ORDER_HISTORY), read_table(spark, base, USER_CATEGORIES), wh, ckpt,
         max_files_per_trigger)
+
+
+def stream_user_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's segments, kept current while fact lines are appended."""
+    wh, ckpt = _setup(spark, "stream-segments")
+    schema = read_table(spark, base, ORDER_HISTORY).schema
+    return live.stream_user_segments(spark, table_glob(base, ORDER_HISTORY), schema, wh, ckpt)

@@ -45,15 +45,15 @@ def run_id(batch_id: int) -> str:
     return f"batch-{batch_id + 1:012d}"
 
 
-def _landed(spark: SparkSession, source: str, schema: StructType,
-            max_files_per_trigger: int | None) -> DataFrame:
+def landed_rows(spark: SparkSession, source: str, schema: StructType,
+                max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_landed(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process every file that has landed, then stop."""
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -109,7 +109,7 @@ def stream_weekday_hour_counts(spark: SparkSession, source: str, schema: StructT
     seen are Spark state, so no batch reads earlier lines again.
     """
     keys = ["order_dow", "order_hour_of_day"]
-    landed = _landed(spark, source, schema, max_files_per_trigger)
+    landed = landed_rows(spark, source, schema, max_files_per_trigger)
 
     def keep_lines(totals: DataFrame, batch_id: int) -> None:
         wh.write_snapshot(totals, LINE_COUNTS, run_id(batch_id))
@@ -128,8 +128,8 @@ def stream_weekday_hour_counts(spark: SparkSession, source: str, schema: StructT
         F.count(F.lit(1)).alias("lines"),
         F.sum("add_to_cart_order").cast("decimal(38,2)").alias("quantity"))
     orders = landed.filter(F.col("order_id").isNotNull()).select(*keys, "order_id").dropDuplicates()
-    _run(lines, keep_lines, f"{checkpoint}/lines", "complete")
-    _run(orders, add_orders, f"{checkpoint}/orders")
+    run_landed(lines, keep_lines, f"{checkpoint}/lines", "complete")
+    run_landed(orders, add_orders, f"{checkpoint}/orders")
     total, seen = wh.snapshot(LINE_COUNTS), wh.snapshot(ORDER_COUNTS)
     return (_null_safe_join(total, seen, keys, "left")
             .select(*[total[k] for k in keys], F.coalesce("orders", F.lit(0)).alias("orders"),
@@ -153,7 +153,7 @@ def stream_store_orders_cdc(spark: SparkSession, source: str, schema: StructType
         newest = versions.latest_store_orders
         _keep_newest(wh, newest(batch), LATEST, batch_id, newest)
 
-    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
+    run_landed(landed_rows(spark, source, schema, max_files_per_trigger), handle, checkpoint)
     return versions.latest_store_orders(kept_rows(wh, LATEST))
 
 
@@ -203,7 +203,7 @@ def stream_export_ingest(spark: SparkSession, source: str, schema: StructType,
         wh.append(result.rejects, REJECTS, rid)
         wh.commit(rid, [(STAGED, None), (REJECTS, None), (HEADERS, None), (WAITING, None)])
 
-    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
+    run_landed(landed_rows(spark, source, schema, max_files_per_trigger), handle, checkpoint)
     return wh.appended(STAGED)
 
 
@@ -240,7 +240,7 @@ def stream_reject_monitor(spark: SparkSession, source: str, schema: StructType,
         wh.write_snapshot(counts, REJECT_COUNTS, rid)
         wh.commit(rid, [(REJECT_COUNTS, None), (HEADERS, None), (WAITING, None)])
 
-    _run(_landed(spark, source, schema, max_files_per_trigger), handle, checkpoint)
+    run_landed(landed_rows(spark, source, schema, max_files_per_trigger), handle, checkpoint)
     return (wh.snapshot(REJECT_COUNTS).unionByName(per_day(waiting_rejects(wh)))
             .groupBy(*keys).agg(F.sum("rejects").alias("rejects")))
 
@@ -286,8 +286,8 @@ def stream_user_categories(spark: SparkSession, source: str, schema: StructType,
         changed = _relabelled(current, labels).withColumn("batch", F.lit(batch_id).cast("bigint"))
         _keep_newest(wh, changed, LABELS, batch_id, _newest_labels)
 
-    sums = categories.user_bucket_totals(_landed(spark, source, schema, max_files_per_trigger))
-    _run(sums, handle, checkpoint, "update")
+    sums = categories.user_bucket_totals(landed_rows(spark, source, schema, max_files_per_trigger))
+    run_landed(sums, handle, checkpoint, "update")
     return current_labels(wh).select("user_category_key", "user_id", "user_category")
 
 

@@ -30,6 +30,7 @@ CASES = [
     (reports.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (reports.days_gap_histogram, reports.DAYS_GAP_HISTOGRAM_SQL),
     (reports.department_quantity_totals, reports.DEPARTMENT_QUANTITY_TOTALS_SQL),
+    (reports.customer_retention, reports.CUSTOMER_RETENTION_SQL),
     (reports.duplicate_fact_lines, reports.DUPLICATE_FACT_LINES_SQL),
 ]
 
