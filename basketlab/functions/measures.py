@@ -13,8 +13,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketlab.functions.text import strip_ws
-
 # Text that stands for a missing value, compared lower-cased after stripping.
 MISSING_TOKENS = ("", "na", "n/a", "null", "nan")
 
@@ -22,16 +20,16 @@ MISSING_TOKENS = ("", "na", "n/a", "null", "nan")
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def is_missing(text: Column) -> Column:
-    """True when the text is NULL or one of the missing tokens."""
-    t = F.lower(strip_ws(text))
-    return text.isNull() | t.isin(*MISSING_TOKENS)
+def stripped_number(text: str) -> Column:
+    """The absolute value of a stripped text column as a double, NULL when missing or bad."""
+    t = F.col(text)
+    return F.when(t.rlike(NUMBER_PATTERN), F.abs(t.try_cast("double")))
 
 
-def is_bad_number(text: Column) -> Column:
-    """True when the text is neither missing nor a number."""
-    t = strip_ws(text)
-    return ~is_missing(text) & ~t.rlike(NUMBER_PATTERN)
+def is_bad_stripped(text: str, number: str) -> Column:
+    """True when a stripped text column, read as column ``number``, is neither missing nor a number."""
+    t = F.col(text)
+    return t.isNotNull() & F.col(number).isNull() & ~F.lower(t).isin(*MISSING_TOKENS)
 
 
 def wall_time(t: dt.datetime | None) -> Column:
@@ -39,17 +37,9 @@ def wall_time(t: dt.datetime | None) -> Column:
     return F.lit(None if t is None else t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def parse_number(text: Column) -> Column:
-    """The absolute value of the text as a double, NULL when missing or bad."""
-    t = strip_ws(text)
-    return F.when(is_missing(text) | ~t.rlike(NUMBER_PATTERN), F.lit(None)).otherwise(
-        F.abs(t.try_cast("double"))
-    )
-
-
-def does_not_fit(text: Column, limit: float) -> Column:
-    """True when the text is a number whose rounded absolute value reaches ``limit``."""
-    return F.coalesce(F.round(parse_number(text), 2) >= limit, F.lit(False))
+def reaches(number: Column, limit: float) -> Column:
+    """True when the number, rounded to two places, is at least ``limit``."""
+    return F.coalesce(F.round(number, 2) >= limit, F.lit(False))
 
 
 def round_int(value: Column) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.measures import (does_not_fit, is_bad_number, parse_number, round_int,
-                                         round_quantity)
+from basketlab.functions.measures import (is_bad_stripped, reaches, round_int, round_quantity,
+                                         stripped_number)
 from basketlab.functions.text import char_len, strip_ws
 from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY, STORE_SOURCE
 from basketlab.sources.exports import EXPORT_FIELDS, export_records
@@ -91,44 +91,50 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
     """One row per rejected unit or basket item, with ``reason`` NULL for good lines."""
     detail = F.col("order_detail")
     empty_basket = detail.isNull() | (strip_ws(detail) == "")
-    unit_reason = (F.when(F.col("malformed"), F.lit(MALFORMED_LINE))
-                   .when(empty_basket, F.lit(NULL_BASKET)))
-    items = F.when(unit_reason.isNull(),
-                   F.split(detail, _regex_quote(item_sep), -1))
-    exploded = raw.select(
-        "*", unit_reason.alias("unit_reason"),
-        F.posexplode_outer(items).alias("item_pos", "item"))
-
-    parts = F.split(F.col("item"), _regex_quote(field_sep), -1)
-    product = strip_ws(F.get(parts, 0))
-    aisle = strip_ws(F.get(parts, 1))
-    qty_text = F.get(parts, 2)
-    qty = round_quantity(parse_number(qty_text))
-    too_long = ((char_len(product) > MAX_PRODUCT_LEN) | (char_len(aisle) > MAX_AISLE_LEN)
-                | (F.greatest(*[F.coalesce(char_len(c), F.lit(0))
-                                for c in ("order_id", "user_id", "order_number", "order_dow")])
-                   > MAX_ID_LEN))
+    # What holds for the whole order is worked out before its items are unpacked.
+    orders = (raw.withColumns({"hour_text": strip_ws("hour"), "gap_text": strip_ws("gap")})
+              .withColumns({"hour": stripped_number("hour_text"), "gap": stripped_number("gap_text")})
+              .select("source", "order_id", "user_id", "order_number", "order_dow", "landed_at",
+                      "line_text", "order_detail",
+                      F.when(F.col("malformed"), F.lit(MALFORMED_LINE))
+                      .when(empty_basket, F.lit(NULL_BASKET)).alias("unit_reason"),
+                      round_int(F.col("hour")).alias("order_hour_of_day"),
+                      round_int(F.col("gap")).alias("days_since_prior_order"),
+                      (is_bad_stripped("hour_text", "hour") | is_bad_stripped("gap_text", "gap")
+                       | reaches(F.col("hour"), 2**31 - 0.5)
+                       | reaches(F.col("gap"), 2**31 - 0.5)).alias("bad_time"),
+                      (F.greatest(*[F.coalesce(char_len(c), F.lit(0))
+                                    for c in ("order_id", "user_id", "order_number", "order_dow")])
+                       > MAX_ID_LEN).alias("long_id")))
+    items = F.when(F.col("unit_reason").isNull(), F.split(detail, _regex_quote(item_sep), -1))
+    parts = (orders.select("*", F.posexplode_outer(items).alias("item_pos", "item"))
+             .withColumn("parts", F.split(F.col("item"), _regex_quote(field_sep), -1))
+             .withColumns({"product": strip_ws(F.get("parts", F.lit(0))),
+                           "aisle": strip_ws(F.get("parts", F.lit(1))),
+                           "qty_text": strip_ws(F.get("parts", F.lit(2)))})
+             .withColumn("qty", stripped_number("qty_text")))
+
+    product, aisle = F.col("product"), F.col("aisle")
+    too_long = (char_len(product) > MAX_PRODUCT_LEN) | (char_len(aisle) > MAX_AISLE_LEN) | F.col("long_id")
     reason = (F.when(F.col("unit_reason").isNotNull(), F.col("unit_reason"))
               .when(product.isNull() | (product == ""), F.lit(EMPTY_PRODUCT))
-              .when(is_bad_number(F.col("hour")) | is_bad_number(F.col("gap"))
-                    | is_bad_number(qty_text) | does_not_fit(F.col("hour"), 2**31 - 0.5)
-                    | does_not_fit(F.col("gap"), 2**31 - 0.5), F.lit(BAD_NUMBER))
-              .when(does_not_fit(qty_text, MAX_QUANTITY), F.lit(TOO_LARGE))
+              .when(F.col("bad_time") | is_bad_stripped("qty_text", "qty"), F.lit(BAD_NUMBER))
+              .when(reaches(F.col("qty"), MAX_QUANTITY), F.lit(TOO_LARGE))
               .when(F.coalesce(too_long, F.lit(False)), F.lit(TOO_LONG)))
     raw_text = (F.when(F.col("unit_reason") == MALFORMED_LINE, F.col("line_text"))
                 .when(F.col("unit_reason") == NULL_BASKET, detail)
                 .otherwise(F.col("item")))
-    return exploded.select(
+    # As an exploded column the reason is worked out once an item. A plain column
+    # would be again, with all that it needs, in every filter on it.
+    return parts.select("*", F.explode(F.array(reason)).alias("reason")).select(
         "source",
         F.when(F.col("unit_reason") == MALFORMED_LINE, F.lit(None).cast("string"))
         .otherwise(F.col("order_id")).alias("order_id"),
-        "user_id", "order_number", "order_dow",
-        round_int(parse_number(F.col("hour"))).alias("order_hour_of_day"),
-        round_int(parse_number(F.col("gap"))).alias("days_since_prior_order"),
+        "user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order",
         F.when(F.col("unit_reason").isNull(), F.col("item_pos").cast("int")).alias("item_pos"),
-        product.alias("product"), aisle.alias("aisle"),
-        qty.try_cast("decimal(6,2)").alias("add_to_cart_order"),
-        reason.alias("reason"), raw_text.alias("raw"), "landed_at")
+        "product", "aisle",
+        round_quantity(F.col("qty")).try_cast("decimal(6,2)").alias("add_to_cart_order"),
+        "reason", raw_text.alias("raw"), "landed_at")
 
 
 def _regex_quote(sep: str) -> str:

@@ -133,3 +133,16 @@ def test_exact_enrichment_multiplies_by_catalog_rows(spark):
         "prod_product_details_key long, product_name string, aisle string, department string")
     out = sorted((r.aisle, r.department) for r in cat.enrich_exact(lines, catalog).collect())
     assert out == [("nuts", "bulk"), ("nuts", "snacks")]
+
+
+def test_items_are_parsed_once_not_again_by_filters(spark):
+    raw = spark.createDataFrame([("f", "1", "2", "3", "4", "5", "6", "a|b|1~c|d|x", False, None, None)],
+                                "source string, order_id string, user_id string, order_number string, "
+                                "order_dow string, hour string, gap string, order_detail string, "
+                                "malformed boolean, line_text string, landed_at timestamp_ntz")
+    lines = baskets.order_lines(baskets.classify_items(raw))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+    assert plan.count("RLIKE") == 3     # the hour, the day gap and the quantity
+    assert [r["product"] for r in lines.collect()] == ["a"]
