@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -115,13 +117,20 @@ def department_quantity_totals(facts: DataFrame) -> DataFrame:
         F.sum(QTY).cast(DEC).alias("quantity"))
 
 
+# Fact lines that one task groups when nearly every line is a group.
+GROUPED_LINES = 500_000
 FACT_COLUMNS = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
                 "days_since_prior_order", "product", "aisle", "department", QTY]
 
 
 def duplicate_fact_lines(facts: DataFrame) -> DataFrame:
-    """Groups of fact lines equal in every column but key and load time."""
-    return (facts.groupBy(*FACT_COLUMNS)
+    """Groups of fact lines equal in every column but key and load time.
+
+    Nearly every line is a group of its own, so the lines are dealt to as many
+    tasks as keep the groups that one of them holds in memory few.
+    """
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(facts.count() / GROUPED_LINES))
+    return (facts.repartition(tasks, *FACT_COLUMNS).groupBy(*FACT_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("loaded_at").alias("first_loaded"),
                  F.max("loaded_at").alias("last_loaded"))

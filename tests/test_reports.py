@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketlab.operators import reports as report_operators
 from basketlab.plans import categories, jobs, reports, segments
 from tests.oracle import assert_same
 
@@ -108,3 +109,14 @@ def test_heavy_hitters_are_exact_sums(spark, odd_dir):
     got = {r.product_key: r.quantity for r in reports.heavy_hitter_products(spark, odd_dir)
            .collect()}
     assert set(got) == {k for k, q in per.items() if q >= 0.01 * total}
+
+
+def test_grouping_of_duplicates_gets_tasks_by_the_number_of_lines(spark, small_dir, monkeypatch):
+    facts = spark.read.parquet(f"{small_dir}/order_history.parquet")
+    lines = facts.count()
+    monkeypatch.setattr(report_operators, "GROUPED_LINES", lines // 40, raising=False)
+    found = report_operators.duplicate_fact_lines(facts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # No line is grouped before it is dealt, and one exchange deals them all.
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert f", {-(-lines // (lines // 40))}), REPARTITION_BY_NUM" in plan
