@@ -56,6 +56,16 @@ class CandidateIndex:
         at = np.arange(len(row))
         fresh = np.append(True, (row[1:] != row[:-1]) | (chars[1:] != chars[:-1]))[:len(row)]
         use = at - np.maximum.accumulate(np.where(fresh, at, 0))
+        # For each character and name, a bit for every place (of the first 64) it is at.
+        place = order - self.starts[row]
+        bits = np.where(place < 64, np.uint64(1) << (place % 64).astype(np.uint64), np.uint64(0))
+        groups = np.flatnonzero(fresh)
+        if len(groups):
+            bits = np.bitwise_or.reduceat(bits, groups)
+        by_char = np.lexsort((row[groups], chars[groups]))
+        self.masks = bits[by_char]
+        present, first = np.unique(chars[groups][by_char], return_index=True)
+        self.mask_starts = dict(zip(present.tolist(), first.tolist()))
         order = np.lexsort((row, use, chars))
         self.rows, chars, use = row[order], chars[order], use[order]
         first = np.flatnonzero(np.append(True, (chars[1:] != chars[:-1]) | (use[1:] != use[:-1]))[:len(use)])
@@ -70,11 +80,13 @@ class CandidateIndex:
     def _shared(self, name: str, start: int, stop: int) -> np.ndarray:
         """Characters that each candidate from ``start`` to ``stop`` shares with the name."""
         found = [np.zeros(0, np.int32)]
+        ends = np.array([start, stop], np.int32)    # of the lists' type, or each list would be converted
         for ch, n in Counter(name).items():
             for use in range(n):
                 a, b = self.lists.get((ord(ch), use), (0, 0))
                 rows = self.rows[a:b]
-                found.append(rows[np.searchsorted(rows, start):np.searchsorted(rows, stop)])
+                i, j = rows.searchsorted(ends)
+                found.append(rows[i:j])
         return np.bincount(np.concatenate(found) - start, minlength=stop - start)
 
     def _build_postings(self) -> None:
@@ -132,21 +144,21 @@ class CandidateIndex:
         short = np.flatnonzero(self.lengths[rows] <= 64)
         m = self.lengths[rows[short]]
         # Bit masks of the positions of the name's characters in these candidates.
-        alphabet = np.unique(np.frombuffer(name.encode("utf-32-le"), dtype="<u4"))
-        owner = np.repeat(np.arange(len(short)), m)
-        position = np.arange(len(owner)) - np.repeat(np.cumsum(m) - m, m)
-        chars = self.chars[np.repeat(self.starts[rows[short]], m) + position]
-        code = np.minimum(np.searchsorted(alphabet, chars), max(len(alphabet) - 1, 0))
-        known = np.flatnonzero(alphabet[code] == chars) if len(alphabet) else np.zeros(0, np.int64)
-        masks = np.zeros((max(len(alphabet), 1), len(short)), dtype=np.uint64)
-        np.bitwise_or.at(masks, (code[known], owner[known]), np.uint64(1) << position[known].astype(np.uint64))
+        lo, hi = (int(rows[short[0]]), int(rows[short[-1]]) + 1) if len(short) else (0, 0)
+        ends, masks = np.array([lo, hi], np.int32), {}
+        for ch in set(name):
+            a, b = self.lists.get((ord(ch), 0), (0, 0))
+            held = self.rows[a:b]
+            i, j = held.searchsorted(ends)
+            places, at = np.zeros(hi - lo, np.uint64), self.mask_starts.get(ord(ch), 0)
+            places[held[i:j] - lo] = self.masks[at + i:at + j]
+            masks[ch] = places[rows[short] - lo]
         full = np.where(m == 64, np.uint64(0xFFFFFFFFFFFFFFFF),
                         (np.uint64(1) << (m % 64).astype(np.uint64)) - np.uint64(1))
         v = full.copy()
-        column = {chr(c): i for i, c in enumerate(alphabet.tolist())}
         with np.errstate(over="ignore"):
             for ch in name:
-                u = v & masks[column[ch]]
+                u = v & masks[ch]
                 v = ((v + u) | (v - u)) & full
         out[short] = m - np.bitwise_count(v)
         return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from difflib import SequenceMatcher
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 
 from basketlab.functions.similarity import CandidateIndex, ratio
@@ -130,3 +131,18 @@ def test_shortlisted_matches_are_exact(name, candidates):
     full = dict(idx.matches(name, 0.6))
     short = dict(idx.matches(name, 0.6, idx.shortlist(name, 0.4, 1)))
     assert all(full[c] == s for c, s in short.items())
+
+
+def test_common_subsequences_from_the_index_are_exact():
+    names = ["", "a", "Salted Caramel", "caramel, salted", "é" * 64, "ab" * 32, "x" * 65]
+    index = CandidateIndex(names)
+    for name in ["", "camel salt", "abba" * 20, "é", "zzz"]:
+        rows = np.arange(len(index))
+        got = index._common_subsequence(name, rows).tolist()
+        for candidate, length in zip(index.names, got):
+            row = [0] * (len(name) + 1)
+            for c in candidate:
+                row, last = [0], row
+                for i, d in enumerate(name):
+                    row.append(last[i] + 1 if c == d else max(row[i], last[i + 1]))
+            assert length == (row[-1] if len(candidate) <= 64 else np.iinfo(np.int64).max), (candidate, name)
