@@ -20,7 +20,8 @@ from __future__ import annotations
 import math
 import sys
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -48,6 +49,8 @@ INDEX_BROADCAST_MAX_CHARS = 64 * 1024 * 1024
 GRID_NAMES_PER_BUCKET = 5_000
 GRID_CANDIDATES_PER_SHARD = 50_000
 
+FRAME_ROWS = 100_000    # pairs that a task holds before it passes them on
+
 _INDEX_CACHE: dict[str, CandidateIndex] = {}
 
 
@@ -55,11 +58,12 @@ _INDEX_CACHE: dict[str, CandidateIndex] = {}
 Search = Callable[[CandidateIndex, str], Iterable[tuple[str, float]]]
 
 
-def _score_frame(names: pd.Series, index: CandidateIndex, search: Search) -> pd.DataFrame:
-    found = [(name, candidate, score) for name in names if name is not None
-             for candidate, score in search(index, name)]
-    return pd.DataFrame(found, columns=["name", "candidate", "score"]).astype(
-        {"name": object, "candidate": object, "score": "float64"})
+def _score_frames(names: Iterable[str], index: CandidateIndex, search: Search) -> Iterator[pd.DataFrame]:
+    """What the search finds for the names, in frames of bounded size."""
+    found = ((name, candidate, score) for name in names if name is not None
+             for candidate, score in search(index, name))
+    while part := list(islice(found, FRAME_ROWS)):
+        yield pd.DataFrame(part, columns=["name", "candidate", "score"])
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -129,7 +133,7 @@ def _broadcast_index_plan(names: DataFrame, candidates: DataFrame, search: Searc
             _INDEX_CACHE.clear()
             index = _INDEX_CACHE[bid] = CandidateIndex(shared.value)
         for batch in batches:
-            yield _score_frame(batch["name"], index, search)
+            yield from _score_frames(batch["name"], index, search)
 
     spread = names.select("name").repartition(_parallelism(names), "name")
     return spread.mapInPandas(score, CANDIDATE_SCHEMA)
@@ -147,7 +151,9 @@ def _grid_plan(names: DataFrame, candidates: DataFrame, search: Search, n_candid
              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
 
     def score_cell(left_pdf: pd.DataFrame, right_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_frame(left_pdf["name"], CandidateIndex(right_pdf["candidate"].tolist()), search)
+        index = CandidateIndex(right_pdf["candidate"].tolist())
+        found = list(_score_frames(left_pdf["name"], index, search))
+        return pd.concat(found) if found else pd.DataFrame(columns=CANDIDATE_SCHEMA.names)
 
     return (left.groupBy("bucket", "shard")
             .cogroup(right.groupBy("bucket", "shard"))

@@ -57,6 +57,13 @@ def test_best_first_search_scores_few_candidates():
     assert best.scored * 5 < every.scored
 
 
+def test_a_task_passes_on_pairs_in_small_frames(monkeypatch):
+    monkeypatch.setattr(fuzzy, "FRAME_ROWS", 3)
+    frames = fuzzy._score_frames(["aaaa", None, "aaab"], CandidateIndex(["aaaa", "aaab", "aaac", "zzzz"]),
+                                 lambda index, name: index.matches(name, 0.6))
+    assert [len(f) for f in frames] == [3, 3]
+
+
 def test_names_of_200_characters_start_no_block_with_common_ones():
     # The name repeats four characters 50 times each; only "xyz" is rare enough to start a block.
     name = "abcd" * 49 + "xyzd"
