@@ -106,7 +106,9 @@ def fuzzy_best_match(spark: SparkSession, base: str) -> DataFrame:
 def enrich_repaired(spark: SparkSession, base: str) -> DataFrame:
     """Unmatched lines repaired to their best candidate, with its department."""
     catalog, unmatched, names = _fuzzy_parts(spark, base)
-    return cat.enrich_repaired(unmatched, fuzzy.best_matches(*names), catalog)
+    # Searched once: the join first measures the matches, then reads them.
+    best = materialize(fuzzy.best_matches(*names))
+    return cat.enrich_repaired(unmatched, best, catalog)
 
 
 def ingest_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -57,6 +57,19 @@ def test_best_first_search_scores_few_candidates():
     assert best.scored * 5 < every.scored
 
 
+def test_near_matches_are_found_without_looking_at_all_candidates():
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefghijkl", k=rng.randrange(15, 30))) for _ in range(4_000)]
+    index, looked_at = CandidateIndex(names), []
+    bound = index._common_subsequence
+    index._common_subsequence = lambda name, rows: looked_at.append(len(rows)) or bound(name, rows)
+    index._bounded = None       # the search that reads the lists of every character
+    for name in [n for n in names if len(n) > 24][:50]:
+        typo = name[:9] + name[10:]
+        assert index.best(typo, 0.6) == (name, ratio(name, typo))
+    assert sum(looked_at) < 50 * 10
+
+
 def test_a_task_passes_on_pairs_in_small_frames(monkeypatch):
     monkeypatch.setattr(fuzzy, "FRAME_ROWS", 3)
     frames = fuzzy._score_frames(["aaaa", None, "aaab"], CandidateIndex(["aaaa", "aaab", "aaac", "zzzz"]),
@@ -120,6 +133,15 @@ def test_plan_candidates_match_difflib_on_small_tables(spark, small_dir):
     assert sorted(tuple(r) for r in candidates.collect()) == want
 
 
+def test_repairs_search_every_name_once(spark, small_dir, monkeypatch):
+    from basketlab.plans import ingest
+
+    given = []
+    monkeypatch.setattr(ingest.cat, "enrich_repaired", lambda lines, best, catalog: given.append(best))
+    ingest.enrich_repaired(spark, small_dir)
+    assert "MapInPandas" not in given[0]._jdf.queryExecution().toString()
+
+
 def test_shortlist_never_invents_pairs(spark, small_dir):
     from basketlab.plans import ingest
 
