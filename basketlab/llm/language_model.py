@@ -11,10 +11,13 @@ follows each context. These counts are taken over every training text, so each
 update is a full gradient over the whole corpus: the contexts are spread over
 the cluster, and every partition returns its share of the gradient.
 
-Word pairs are learned on top. All pairs of the corpus are counted, and the most
-frequent ones correct the model: after a word that starts such pairs, part of the
-probability goes to the words seen after it, by how often they were, and the rest
-to the class model's guess. That part grows with the evidence, up to PAIR_SHARE.
+Word pairs are learned on top: after each word, part of the probability goes to
+the words seen after it, by how often they were, and the rest to the class model's
+guess. That part grows with the evidence, up to PAIR_SHARE after frequent words.
+
+Every pair of the corpus counts. Tasks hold the most frequent pairs. All other
+places in the texts are dealt by their pair (by their word, if it is rare), counted
+where equal ones meet, and what they add to each text's score is sent back.
 """
 
 from __future__ import annotations
@@ -24,12 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.labelled import held_out
-from basketlab.llm.words import blocks, lower, word_hashes, word_spans
+from basketlab.llm.words import blocks, lower, mix, word_hashes, word_spans
 from basketlab.session import materialize
 
 FOLDS = 10
@@ -40,10 +44,18 @@ UPDATES = 15
 RATE = 0.6              # of each update
 PRIOR = 5.0             # observations that speak for a weight of zero
 SMOOTHING = 0.1
-CARRIED = 200_000       # most frequent tokens whose counts every task holds; others are joined
-PAIRS = 300_000         # most frequent pairs of these tokens, seen twice at least, that every task holds
-PAIR_SHARE = 0.6        # most of a word's probability that pairs decide
+CARRIED = 200_000       # most frequent tokens whose counts every task holds; others are counted where they meet
+PAIRED = 1_000          # most frequent tokens whose pairs may be held by every task
+PAIRS = 300_000         # most frequent pairs of these that every task holds; others are counted where they meet
+PAIR_SHARE = 0.6        # most of a word's probability that pairs decide after a carried word
 PAIR_PRIOR = 20.0       # pairs seen after a word at which they decide half of that
+TOGETHER = 2_000_000    # tokens that are counted together, about
+
+# a place in a text whose pair, or whose word and pair, are counted elsewhere
+_PAIR = np.dtype([("pair", "<u8"), ("text", "<u4"), ("weight", "<f4"), ("learn", "?")])
+_RARE = np.dtype([("word", "<u8"), *((n, _PAIR[n]) for n in _PAIR.names)])
+# what some places add to a text
+_SUMS = np.dtype([("text", "<u4"), ("tokens", "<u4"), ("known", "<u4"), ("counts", "<f8"), ("factor", "<f8")])
 
 _END = np.uint64(0x0123456789ABCDEF)    # the token that ends each text
 
@@ -218,6 +230,128 @@ def train_classes(counts: DataFrame, updates: int = UPDATES) -> np.ndarray:
     return weights
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """The bytes of a structured array field by field, which compress far better than row by row."""
+    return b"".join(rows[name].tobytes() for name in rows.dtype.names)
+
+
+def unpacked(data: list[bytes], kind: np.dtype) -> list[np.ndarray]:
+    """The structured arrays that were ``packed``."""
+    out = []
+    for d in data:
+        rows, at = np.empty(len(d) // kind.itemsize, kind), 0
+        for name in kind.names:
+            rows[name] = np.frombuffer(d, kind[name], len(rows), at)
+            at += rows[name].nbytes
+        out.append(rows)
+    return out
+
+
+def _score_known(model: Broadcast, groups: int):
+    """Sums of each text over what the task knows, and the places to be counted elsewhere.
+
+    Each block of texts gives one row of sums, with its ids and a ``part`` of its
+    own below 0, and rows of places: pairs of carried words in the parts up to
+    ``groups``, rare words in as many parts after them.
+    """
+    share, prior = PAIR_SHARE, PAIR_PRIOR
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        singles, ahead, known, n, codes, times = model.value
+        log_n, log_rest = np.log10(n + SMOOTHING), np.log10(1 - share * n / (n + prior))
+        # how much a pair seen once weighs after each word, against the class model; after a rare word: the last
+        odds = np.append(share / ((1 - share) * n + prior), share / prior)
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            learn = batch.column(2).to_numpy(zero_copy_only=False)
+            for row, hashes, tails, first in tokens(batch.column(1)):
+                own, at = classes(hashes, tails, singles), places(hashes, known)
+                found, before = at >= 0, np.roll(at, 1)
+                factor = ahead[contexts(own, first), own]
+                count = np.zeros(len(hashes))
+                count[found] = log_n[at[found]]
+                weight = odds[before] / 10 ** (count + factor)
+                factor[found] += log_rest[at[found]]    # every token of a text comes before one, its end before the first
+                pair = places(pair_codes(at), codes)
+                held = pair >= 0
+                factor[held] += np.log10(1 + weight[held] * times[pair[held]])
+
+                sums = np.zeros(len(first) - 1, _SUMS)
+                sums["text"], sums["tokens"] = np.arange(len(sums)), np.diff(first)
+                for name, values in (("known", found.astype(np.int64)), ("counts", count), ("factor", factor)):
+                    sums[name] = np.add.reduceat(values, first[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([-1 - block]), pa.array([block]),
+                     pa.ListArray.from_arrays(pa.array([0, len(sums)], pa.int32()),
+                                              batch.column(0).slice(row, len(sums))),
+                     pa.array([packed(sums)])], names=["part", "block", "doc_id", "data"])
+
+                both = mix(np.roll(hashes, 1) * np.uint64(0x9E3779B97F4A7C15) + hashes)
+                text = np.repeat(np.arange(len(sums)), np.diff(first))
+                for kind, which, key, start in ((_PAIR, found & ~held, both, 0), (_RARE, ~found, hashes, groups)):
+                    which = np.flatnonzero(which)
+                    part = (mix(key[which]) % np.uint64(groups)).astype(np.int64)
+                    by_part = np.argsort(part, kind="stable")
+                    which, part = which[by_part], part[by_part]
+                    away = np.zeros(len(which), kind)
+                    away["pair"], away["text"], away["weight"] = both[which], text[which], weight[which]
+                    away["learn"] = learn[row + text[which]]
+                    if kind is _RARE:
+                        away["word"] = hashes[which]
+                    parts, starts = np.unique(part, return_index=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(parts + start), pa.array(np.full(len(parts), block)),
+                         pa.nulls(len(parts), pa.list_(pa.int64())),
+                         pa.array([packed(a) for a in np.split(away, starts[1:])][:len(parts)], pa.binary())],
+                        names=["part", "block", "doc_id", "data"])
+                block += 1
+    return run
+
+
+def seen(keys: np.ndarray, learn: np.ndarray) -> np.ndarray:
+    """For each key, how many equal ones are in training texts."""
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, learn)[at]
+
+
+def _count_places(groups: int, share: float, prior: float):
+    """Counts the pairs (and rare words) of one part and sums what they add to each text."""
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.select(["block", "doc_id", "data"])
+        part = key[0].as_py()
+        if part < 0:
+            return rows
+        held = unpacked(rows["data"].to_pylist(), _PAIR if part < groups else _RARE)
+        of_row, place = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)
+        adds = np.zeros(len(place), _SUMS)
+        weight = place["weight"].astype(np.float64)
+        if part >= groups:
+            n = seen(place["word"], place["learn"])
+            adds["known"], adds["counts"] = n > 0, np.log10(n + SMOOTHING)
+            adds["factor"] = np.log10(prior / (share * n + prior))
+            weight /= n + SMOOTHING
+        adds["factor"] += np.log10(1 + weight * seen(place["pair"], place["learn"]))
+        # the places of a text are next to each other in each row
+        new = np.flatnonzero(np.diff(of_row, prepend=-1) | np.diff(place["text"].astype(np.int64), prepend=-1))
+        sums = np.zeros(len(new), _SUMS)
+        sums["text"] = place["text"][new]
+        for name in ("known", "counts", "factor"):
+            sums[name] = np.add.reduceat(adds[name], new)
+        split = np.split(sums, np.searchsorted(of_row[new], np.arange(1, len(held))))
+        return rows.set_column(2, "data", pa.array([packed(s) for s in split], pa.binary()))
+    return run
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The texts of one block with all their sums."""
+    ids = pc.list_flatten(rows["doc_id"]).combine_chunks()
+    sums = np.concatenate(unpacked(rows["data"].to_pylist(), _SUMS))
+    total = {name: np.bincount(sums["text"], sums[name], len(ids)) for name in _SUMS.names[1:]}
+    return pa.table({"doc_id": ids, "n_tokens": total["tokens"].astype(np.int64),
+                     "n_known": total["known"].astype(np.int64),
+                     "counts": total["counts"], "factor": total["factor"]})
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Log10 probability of every text, by the model and by smoothed token counts.
 
@@ -251,56 +385,26 @@ def score_documents(documents: DataFrame) -> DataFrame:
     every = np.arange((CLASSES + 1) ** 2)
     order = np.argsort(carried["word"].to_numpy(np.int64).view(np.uint64))
     known = carried["word"].to_numpy(np.int64).view(np.uint64)[order]
-    repeated = materialize(train.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known)), "pair long, n long")
-                           .groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") > 1))
-    pairs = most_frequent(repeated, PAIRS).sort_values("pair")
-    codes, times = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.float64)
-    followed = np.bincount(codes >> 32, times, len(known))
-    # what pairs decide after each word, and each pair's part of it
-    share = PAIR_SHARE * followed / (followed + PAIR_PRIOR)
-    part = share[codes >> 32] * times / followed[codes >> 32]
+    n = carried["n"].to_numpy(np.float64)[order]
+    paired = np.sort(order.argsort()[:PAIRED])      # places of the most frequent tokens in ``known``
+    often = materialize(train.mapInArrow(_count_pairs(spark.sparkContext.broadcast(known[paired])), "pair long, n long")
+                        .groupBy("pair").agg(F.sum("n").alias("n")))
+    pairs = most_frequent(often, PAIRS).sort_values("pair")
+    codes = pairs["pair"].to_numpy(np.int64)
+    codes = (paired[codes >> 32] << 32) | paired[codes & 0xFFFFFFFF] if len(codes) else codes
     model = spark.sparkContext.broadcast((
-        top, np.log10(class_probabilities(weights, every)).astype(np.float32),
-        known, carried["n"].to_numpy(np.float64)[order],
-        codes, part, share))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, ahead, known, n, codes, part_of_pair, share = model.value
-        for batch in batches:
-            for row, hashes, tails, first in tokens(batch.column(1)):
-                own = classes(hashes, tails, singles)
-                factor = ahead[contexts(own, first), own] - rest_class[own]
-                at = places(hashes, known)
-                found = at >= 0
-                count = np.zeros(len(hashes))
-                count[found] = np.log10(n[at[found]] + SMOOTHING)
-                pair = places(pair_codes(at), codes)
-                seen_pair, before = np.flatnonzero(pair >= 0), np.roll(at, 1)
-                factor = factor.astype(np.float64)
-                factor[before >= 0] += np.log10(1 - share[before[before >= 0]])
-                rest = 10 ** (count + factor)[seen_pair]
-                factor[seen_pair] += np.log10(1 + part_of_pair[pair[seen_pair]] / rest)
-                starts = first[:-1]
-                seen = np.add.reduceat(found.astype(np.int64), starts)
-                part = np.add.reduceat(count, starts)
-                rare = np.concatenate([[0], np.cumsum(np.diff(first) - seen)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(starts)), pa.array(np.diff(first)), pa.array(seen),
-                     pa.array(part), pa.array(np.add.reduceat(factor, starts, dtype=np.float64)),
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~found].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "n_known", "counts", "factor", "rare"])
-
-    scored = materialize(docs.mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, counts double, factor double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word")
-            .agg(F.count("*").alias("times")).join(words.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more_known"),
-                                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more")))
-    counted = F.col("counts") + F.coalesce("more", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", held_out(folds=FOLDS).alias("held_out"), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        top, np.log10(class_probabilities(weights, every)).astype(np.float32) - rest_class,
+        known, n, codes, pairs["n"].to_numpy(np.float64)))
+
+    groups = 1 + all_n // TOGETHER
+    dealt = (docs.select("doc_id", "text", (~held_out(folds=FOLDS)).alias("learn"))
+             .mapInArrow(_score_known(model, groups), "part long, block long, doc_id array<long>, data binary"))
+    added = dealt.groupBy("part").applyInArrow(_count_places(groups, PAIR_SHARE, PAIR_PRIOR),
+                                               "block long, doc_id array<long>, data binary")
+    scored = added.groupBy("block").applyInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, counts double, factor double")
+    return scored.select(
+        "doc_id", held_out(folds=FOLDS).alias("held_out"), "n_tokens", "n_known",
         F.lit(all_n).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * rest_base).alias("base_score"),
-        (counted + F.col("factor")).alias("score"))
+        (F.col("counts") - F.col("n_tokens") * rest_base).alias("base_score"),
+        (F.col("counts") + F.col("factor")).alias("score"))
