@@ -98,9 +98,11 @@ def dedupe_feed(items: DataFrame) -> DataFrame:
     """Stage each document's items: first per case-insensitive triple, stripped, repeats dropped.
 
     Both steps are aggregations keyed by document and triple; ``min`` of a
-    struct led by the position picks the first item without a sort.
+    struct led by the position picks the first item without a sort. A document
+    holds the whole catalog in one row, which one task reads, so its items are
+    dealt out before their keys are worked out.
     """
-    first = (items.groupBy("feed_id", match_key("product_name").alias("u1"),
+    first = (items.repartition("pos").groupBy("feed_id", match_key("product_name").alias("u1"),
                            match_key("aisle").alias("u2"), match_key("department").alias("u3"))
              .agg(F.min(F.struct("pos", "product_name", "aisle", "department")).alias("it"))
              .select("feed_id", "it.*"))

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from basketlab.operators import catalog as cat
 from basketlab.operators.joins import broadcast_if_small, lookup_join
 from basketlab.operators.keys import assign_ordered_keys
+from basketlab.session import materialize
 from basketlab.sources.feed import catalog_feed_scan
 
 TRIPLE = ["product_name", "aisle", "department"]
@@ -123,7 +124,8 @@ def refresh(catalog: DataFrame, feed: DataFrame, max_key: int | None = None,
     Returns the final ``catalog`` (with ``is_new`` and ``idx``, the document
     that inserted the row), the loadable ``staged`` rows and the ``rejects``.
     """
-    staged_all = staged_feed(feed)
+    # Staged once: the keys, the surviving rows, the rejects and the staging table all need it.
+    staged_all = materialize(staged_feed(feed))
     staged, rejects = cat.split_over_long(staged_all)
     if ordered is not None:
         last_idx = feed.count() - 1

@@ -127,3 +127,12 @@ def test_merge_catalog_keys_new_rows_in_feed_order(spark):
                   for r in out) == [
         (4, "Tea", "beverages", False), (11, "Tea", "pantry", True),
         (12, "Bread", "bakery", True), (13, "Milk", None, True)]
+
+
+def test_items_of_one_document_are_dealt_to_several_tasks(spark, capsys):
+    items = [{"product_name": f"P{i}", "aisle": "x", "department": None} for i in range(9)]
+    feed = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), [{"items": items}])], FEED_SCHEMA)
+    staged = cat.dedupe_feed(catalog_feed_scan(feed))
+    staged.explain()
+    assert "hashpartitioning(pos" in capsys.readouterr().out
+    assert staged.count() == len(items)
