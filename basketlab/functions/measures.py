@@ -39,7 +39,8 @@ def wall_time(t: dt.datetime | None) -> Column:
 
 def reaches(number: Column, limit: float) -> Column:
     """True when the number, rounded to two places, is at least ``limit``."""
-    return F.coalesce(F.round(number, 2) >= limit, F.lit(False))
+    # Rounding goes through text, so numbers far below the limit are passed over first.
+    return F.coalesce((number > limit - 1) & (F.round(number, 2) >= limit), F.lit(False))
 
 
 def round_int(value: Column) -> Column:
@@ -49,4 +50,6 @@ def round_int(value: Column) -> Column:
 
 def round_quantity(value: Column) -> Column:
     """Round a non-negative double half up to two places, as decimal(38,2)."""
-    return F.round(value, 2).try_cast("decimal(38,2)")
+    whole = value.try_cast("int")       # most quantities are whole and need no rounding
+    return F.when(whole == value, whole.cast("decimal(38,2)")).otherwise(
+        F.round(value, 2).try_cast("decimal(38,2)"))

@@ -24,6 +24,22 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+def has_text(c: Column | str) -> Column:
+    """True when there is anything but white space; only the start is looked at."""
+    return F.ltrim(_col(c), F.lit(WHITESPACE)) != ""
+
+
+def has_padding(c: Column | str, *separators: str) -> Column:
+    """True wherever white space borders an end of the text or one of the separators (patterns).
+
+    Looking once at a whole text costs less than stripping each of its fields.
+    Some control characters count too: few ranges are tested faster than the exact list.
+    """
+    blank = r"[\x00-\x20\x7f-\xa0\u1680-\u3000]"
+    after = "|".join(f"{s}{blank}" for s in ("^", *separators))
+    return F.regexp_instr(_col(c), F.lit(f"{blank}(?:(?={'|'.join(separators)}|\\z)|(?<={after}))")) > 0
+
+
 def match_key(c: Column | str) -> Column:
     """Case-insensitive match key: full Unicode upper case, as stored (not stripped)."""
     return F.upper(_col(c).cast("string"))

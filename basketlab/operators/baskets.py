@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.measures import (is_bad_stripped, reaches, round_int, round_quantity,
                                          stripped_number)
-from basketlab.functions.text import char_len, strip_ws
+from basketlab.functions.text import char_len, has_padding, has_text, strip_ws
 from basketlab.rules import MAX_AISLE_LEN, MAX_ID_LEN, MAX_PRODUCT_LEN, MAX_QUANTITY, STORE_SOURCE
 from basketlab.sources.exports import EXPORT_FIELDS, export_records
 from basketlab.sources.store import store_orders_scan
@@ -90,7 +90,8 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
                    field_sep: str = FIELD_SEP) -> DataFrame:
     """One row per rejected unit or basket item, with ``reason`` NULL for good lines."""
     detail = F.col("order_detail")
-    empty_basket = detail.isNull() | (strip_ws(detail) == "")
+    separators = _regex_quote(item_sep), _regex_quote(field_sep)
+    empty_basket = detail.isNull() | ~has_text(detail)
     # What holds for the whole order is worked out before its items are unpacked.
     orders = (raw.withColumns({"hour_text": strip_ws("hour"), "gap_text": strip_ws("gap")})
               .withColumns({"hour": stripped_number("hour_text"), "gap": stripped_number("gap_text")})
@@ -98,6 +99,7 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
                       "line_text", "order_detail",
                       F.when(F.col("malformed"), F.lit(MALFORMED_LINE))
                       .when(empty_basket, F.lit(NULL_BASKET)).alias("unit_reason"),
+                      has_padding(detail, *separators).alias("padded"),
                       round_int(F.col("hour")).alias("order_hour_of_day"),
                       round_int(F.col("gap")).alias("days_since_prior_order"),
                       (is_bad_stripped("hour_text", "hour") | is_bad_stripped("gap_text", "gap")
@@ -106,12 +108,15 @@ def classify_items(raw: DataFrame, item_sep: str = ITEM_SEP,
                       (F.greatest(*[F.coalesce(char_len(c), F.lit(0))
                                     for c in ("order_id", "user_id", "order_number", "order_dow")])
                        > MAX_ID_LEN).alias("long_id")))
-    items = F.when(F.col("unit_reason").isNull(), F.split(detail, _regex_quote(item_sep), -1))
+    items = F.when(F.col("unit_reason").isNull(), F.split(detail, separators[0], -1))
+
+    def field(n: int) -> F.Column:
+        text = F.get("parts", F.lit(n))
+        return F.when(F.col("padded"), strip_ws(text)).otherwise(text)
+
     parts = (orders.select("*", F.posexplode_outer(items).alias("item_pos", "item"))
-             .withColumn("parts", F.split(F.col("item"), _regex_quote(field_sep), -1))
-             .withColumns({"product": strip_ws(F.get("parts", F.lit(0))),
-                           "aisle": strip_ws(F.get("parts", F.lit(1))),
-                           "qty_text": strip_ws(F.get("parts", F.lit(2)))})
+             .withColumn("parts", F.split(F.col("item"), separators[1], -1))
+             .withColumns({"product": field(0), "aisle": field(1), "qty_text": field(2)})
              .withColumn("qty", stripped_number("qty_text")))
 
     product, aisle = F.col("product"), F.col("aisle")

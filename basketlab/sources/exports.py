@@ -74,7 +74,9 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_cp1252(raw: Column) -> Column:
     """Decode windows-1252 bytes to text, inside the JVM."""
-    return F.translate(F.decode(raw, "ISO-8859-1"), _C1_SRC, _C1_DST)
+    text = F.decode(raw, "ISO-8859-1")
+    # Few lines hold such a character, and finding one costs less than translating them all.
+    return F.when(text.rlike("[\\x80-\\x9f]"), F.translate(text, _C1_SRC, _C1_DST)).otherwise(text)
 
 
 def split_csv_line(line: Column) -> Column:
@@ -86,7 +88,7 @@ def split_csv_line(line: Column) -> Column:
         inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(fields, unquote)
+    return F.when(F.contains(line, F.lit('"')), F.transform(fields, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def decoded_export_lines(exports: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from basketlab.functions.measures import round_quantity, stripped_number
+from basketlab.functions.text import has_padding
 from basketlab.operators import baskets, catalog as cat
 from basketlab.plans import ingest, jobs
 from basketlab.sources.exports import decode_cp1252, export_records, split_csv_line
@@ -146,3 +148,17 @@ def test_items_are_parsed_once_not_again_by_filters(spark):
     assert filters and not any("RLIKE" in line for line in filters)
     assert plan.count("RLIKE") == 3     # the hour, the day gap and the quantity
     assert [r["product"] for r in lines.collect()] == ["a"]
+
+
+def test_padding_is_found_at_every_border_and_only_there(spark):
+    plain = ["Milk 1 l|dairy|1~Dark Bread|bakery|2", "a"]
+    padded = [text for ws in bf.WS for text in (f"{ws}a|b", f"a{ws}|b", f"a|{ws}b", f"a{ws}~b", f"a~{ws}b", f"a|b{ws}")]
+    rows = spark.createDataFrame([(t,) for t in plain + padded], "t string")
+    found = [r.p for r in rows.select(has_padding("t", r"\~", r"\|").alias("p")).collect()]
+    assert found == [False] * len(plain) + [True] * len(padded)
+
+
+@pytest.mark.parametrize("quantity, want", [("3", "3.00"), ("-2", "2.00"), ("1.005", "1.01"), ("0", "0.00"), ("2.5e1", "25.00")])
+def test_whole_and_broken_quantities_are_rounded_alike(spark, quantity, want):
+    row = spark.createDataFrame([(quantity,)], "q string").select(round_quantity(stripped_number("q")).alias("q")).first()
+    assert str(row.q) == want
